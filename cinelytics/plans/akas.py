@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cinelytics.sources.schemas import duckdb_decoded_views
+
 
 def akas_per_region(akas: DataFrame) -> DataFrame:
     """Localized titles and distinct titles per (region, language); nulls form their own groups."""
@@ -26,3 +28,17 @@ def title_region_coverage(akas: DataFrame) -> DataFrame:
         F.count_distinct("language").alias("languages"),
         F.max("isOriginalTitle").alias("has_original"),
     )
+
+
+# --- reference SQL (DuckDB, over the raw tables) -------------------------------
+
+AKAS_PER_REGION_SQL = duckdb_decoded_views("title_akas") + """
+SELECT region, language, count(*) AS akas, count(DISTINCT titleId) AS titles
+FROM d_title_akas GROUP BY region, language
+"""
+
+TITLE_REGION_COVERAGE_SQL = duckdb_decoded_views("title_akas") + """
+SELECT titleId, count(*) AS akas, count(DISTINCT region) AS regions, count(DISTINCT language) AS languages,
+       bool_or(isOriginalTitle) AS has_original
+FROM d_title_akas GROUP BY titleId
+"""

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinelytics.functions import age_if_living
+from cinelytics.sources.schemas import duckdb_decoded_views
 from cinelytics.operators import (
     collect_sorted,
     contains_any,
@@ -183,3 +184,57 @@ def stats_report(
         log.info("report %s: %d rows", name, rows)
         counts.append((name, rows))
     return spark.createDataFrame(counts, "report string, rows bigint")
+
+
+# --- reference SQL (DuckDB, over the raw tables) -------------------------------
+
+TOP_N_BY_GENRE_SQL = duckdb_decoded_views("title_basics", "title_ratings") + """,
+cand AS (
+  SELECT b.tconst, b.primaryTitle, b.genres, r.averageRating, b.startYear
+  FROM d_title_basics b JOIN d_title_ratings r ON b.tconst = r.tconst
+  WHERE list_contains(b.genres, 'Fantasy') AND r.averageRating IS NOT NULL)
+SELECT tconst, primaryTitle, genres, averageRating, CAST(rk AS INTEGER) AS rank, startYear
+FROM (SELECT *, rank() OVER (ORDER BY averageRating DESC) AS rk,
+             row_number() OVER (ORDER BY averageRating DESC, tconst) AS rn FROM cand)
+WHERE rn <= 114
+ORDER BY averageRating DESC, tconst
+"""
+
+AVG_RATING_BY_GENRE_SQL = duckdb_decoded_views("title_basics", "title_ratings") + """
+SELECT genre, CAST(avg(averageRating) AS DOUBLE) AS AvgRatingByGenre
+FROM (SELECT unnest(b.genres) AS genre, r.averageRating
+      FROM d_title_basics b JOIN d_title_ratings r ON b.tconst = r.tconst
+      WHERE r.averageRating IS NOT NULL)
+GROUP BY genre
+"""
+
+AVG_RATING_BY_ACTOR_SQL = duckdb_decoded_views("title_basics", "title_ratings", "title_principals", "name_basics") + """,
+credits AS (
+  SELECT p.nconst, r.averageRating
+  FROM d_title_principals p JOIN d_title_ratings r ON p.tconst = r.tconst
+  WHERE (contains(p.category, 'actor') OR contains(p.category, 'self'))
+    AND r.averageRating IS NOT NULL
+    AND p.tconst IN (SELECT tconst FROM d_title_basics)),
+per AS (SELECT nconst, CAST(avg(averageRating) AS DOUBLE) AS AvgRating FROM credits GROUP BY nconst)
+SELECT per.nconst, n.primaryName, per.AvgRating FROM per JOIN d_name_basics n ON per.nconst = n.nconst
+"""
+
+RATING_BUCKETS_SQL = duckdb_decoded_views("title_ratings") + """
+SELECT CAST(bucket AS INTEGER) AS bucket, count(*) AS TitlesCount, CAST(avg(averageRating) AS DOUBLE) AS AvgRating
+FROM (SELECT averageRating, ntile(5) OVER (ORDER BY averageRating DESC, tconst) AS bucket
+      FROM d_title_ratings WHERE averageRating IS NOT NULL)
+GROUP BY bucket
+"""
+
+LIVING_PERSONS_SQL = duckdb_decoded_views("name_basics") + """
+SELECT nconst, primaryName, birthYear, deathYear, primaryProfession, knownForTitles,
+       CAST(year(current_date) - birthYear AS INTEGER) AS im_alive
+FROM d_name_basics WHERE birthYear IS NOT NULL AND deathYear IS NULL
+"""
+
+SERIES_EPISODE_NAMES_SQL = duckdb_decoded_views("title_basics", "title_episode") + """,
+named AS (SELECT e.parentTconst, b.primaryTitle FROM d_title_episode e JOIN d_title_basics b ON e.tconst = b.tconst)
+SELECT n.parentTconst AS EpisodeParentTconst, list_sort(list(n.primaryTitle)) AS EpisodeNames, p.primaryTitle AS SeriesName
+FROM named n JOIN d_title_basics p ON n.parentTconst = p.tconst
+GROUP BY n.parentTconst, p.primaryTitle
+"""

@@ -45,3 +45,10 @@ def partition_profile(principals: DataFrame, partitions: int = PROFILE_PARTITION
     return principals.sparkSession.createDataFrame(
         [(r["stage"], r["partitions"], r["rows"]) for r in rows], "stage string, partitions int, rows bigint"
     )
+
+
+# --- reference SQL (DuckDB, over the raw tables) -------------------------------
+
+CREDITS_PER_TITLE_SQL = """
+SELECT tconst, count(*) AS count FROM title_principals GROUP BY tconst
+"""

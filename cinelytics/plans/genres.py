@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from cinelytics.operators import equal_count_buckets, exact_mean, first_n_per_group, histogram_offsets
 from cinelytics.plans.analytics import rated_titles
+from cinelytics.sources.schemas import duckdb_decoded_views
 
 
 def rated_genres(basics: DataFrame, ratings: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
@@ -167,3 +168,69 @@ def approx_median_runtime_by_genre(basics: DataFrame, accuracy: int = 10_000) ->
         F.count(F.lit(1)).alias("titles"),
         F.percentile_approx("runtimeMinutes", 0.5, accuracy).cast("int").alias("median_runtime"),
     )
+
+
+# --- reference SQL (DuckDB, over the raw tables) -------------------------------
+
+_RATED_GENRES_SQL = duckdb_decoded_views("title_basics", "title_ratings") + """,
+g AS (SELECT unnest(list_distinct(b.genres)) AS genre, b.tconst, b.primaryTitle, r.averageRating, r.numVotes
+      FROM d_title_basics b JOIN d_title_ratings r ON b.tconst = r.tconst
+      WHERE r.averageRating IS NOT NULL)
+"""
+
+GENRE_RATING_SUMMARY_SQL = _RATED_GENRES_SQL + """
+SELECT genre, count(*) AS titles, CAST(avg(averageRating) AS DOUBLE) AS mean_rating,
+       min(averageRating) AS min_rating, max(averageRating) AS max_rating,
+       CAST(sum(numVotes) AS BIGINT) AS total_votes
+FROM g GROUP BY genre
+"""
+
+WEIGHTED_RATING_BY_GENRE_SQL = _RATED_GENRES_SQL + """
+SELECT genre, CAST(sum(numVotes) AS BIGINT) AS votes,
+       CAST(sum(averageRating * numVotes) AS DOUBLE) / sum(numVotes) AS weighted_rating
+FROM g WHERE numVotes > 0 GROUP BY genre
+"""
+
+RATING_BUCKETS_BY_GENRE_SQL = _RATED_GENRES_SQL + """
+SELECT genre, CAST(bucket AS INTEGER) AS bucket, count(*) AS TitlesCount, CAST(avg(averageRating) AS DOUBLE) AS AvgRating
+FROM (SELECT genre, averageRating, ntile(5) OVER (PARTITION BY genre ORDER BY averageRating DESC, tconst) AS bucket FROM g)
+GROUP BY genre, bucket
+"""
+
+TOP_N_EVERY_GENRE_SQL = _RATED_GENRES_SQL + """
+SELECT genre, CAST(position AS INTEGER) AS position, tconst, primaryTitle, averageRating, CAST(rk AS INTEGER) AS rank
+FROM (SELECT genre, tconst, primaryTitle, averageRating,
+             row_number() OVER (PARTITION BY genre ORDER BY averageRating DESC, tconst) AS position,
+             rank() OVER (PARTITION BY genre ORDER BY averageRating DESC) AS rk
+      FROM g)
+WHERE position <= 10
+"""
+
+GENRE_COOCCURRENCE_SQL = duckdb_decoded_views("title_basics") + """,
+g AS (SELECT DISTINCT tconst, unnest(genres) AS genre FROM d_title_basics)
+SELECT a.genre AS genre_a, b.genre AS genre_b, count(*) AS titles
+FROM g a JOIN g b ON a.tconst = b.tconst AND a.genre < b.genre
+GROUP BY a.genre, b.genre
+"""
+
+TITLES_PER_YEAR_AND_TYPE_SQL = duckdb_decoded_views("title_basics") + """
+SELECT startYear, titleType, count(*) AS titles FROM d_title_basics GROUP BY startYear, titleType
+"""
+
+DECADE_GENRE_TREND_SQL = duckdb_decoded_views("title_basics", "title_ratings") + """,
+t AS (SELECT b.startYear - b.startYear % 10 AS decade, b.genres, r.averageRating
+      FROM d_title_basics b
+      LEFT JOIN (SELECT tconst, averageRating FROM d_title_ratings WHERE averageRating IS NOT NULL) r ON b.tconst = r.tconst
+      WHERE b.startYear IS NOT NULL),
+g AS (SELECT decade, unnest(list_distinct(genres)) AS genre, averageRating FROM t)
+SELECT CAST(decade AS INTEGER) AS decade, genre, count(*) AS titles, count(averageRating) AS rated,
+       CAST(avg(averageRating) AS DOUBLE) AS mean_rating
+FROM g GROUP BY decade, genre
+"""
+
+RUNTIME_BY_TITLE_TYPE_SQL = duckdb_decoded_views("title_basics") + """
+SELECT titleType, count(*) AS titles, count(runtimeMinutes) AS with_runtime,
+       CAST(avg(runtimeMinutes) AS DOUBLE) AS mean_runtime,
+       CAST(quantile_cont(runtimeMinutes, 0.5) AS DOUBLE) AS median_runtime
+FROM d_title_basics GROUP BY titleType
+"""

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from cinelytics.operators import exact_mean, first_n_per_group, semi_join, top_k
 from cinelytics.plans.analytics import rated_titles
+from cinelytics.sources.schemas import duckdb_decoded_views
 
 #: Credit categories that count as acting, compared as exact text.
 ACTING_CATEGORIES = ("actor", "actress", "self")
@@ -173,3 +174,85 @@ def cast_list_bracketed(principals: DataFrame, names: DataFrame) -> DataFrame:
     names_arr = F.filter(F.transform("__e", lambda s: s["v"]), lambda v: v.isNotNull())
     text = F.concat(F.lit("["), F.array_join(names_arr, ","), F.lit("]"))
     return per_title.select("tconst", text.alias("names"))
+
+
+# --- reference SQL (DuckDB, over the raw tables) -------------------------------
+
+_NAMES_ONCE_SQL = "(SELECT DISTINCT nconst, primaryName FROM d_name_basics)"
+
+PROFESSION_COUNTS_SQL = duckdb_decoded_views("name_basics") + """,
+p AS (SELECT DISTINCT * FROM d_name_basics),
+g AS (SELECT unnest(list_distinct(primaryProfession)) AS profession,
+             birthYear IS NOT NULL AND deathYear IS NULL AS alive FROM p)
+SELECT profession, count(*) AS people, count(*) FILTER (WHERE alive) AS living FROM g GROUP BY profession
+"""
+
+LIFESPAN_BY_BIRTH_DECADE_SQL = duckdb_decoded_views("name_basics") + """,
+p AS (SELECT DISTINCT * FROM d_name_basics)
+SELECT CAST(birthYear - birthYear % 10 AS INTEGER) AS birth_decade, count(*) AS people,
+       CAST(avg(deathYear - birthYear) AS DOUBLE) AS mean_lifespan,
+       CAST(max(deathYear - birthYear) AS INTEGER) AS max_lifespan
+FROM p WHERE birthYear IS NOT NULL AND deathYear IS NOT NULL AND deathYear >= birthYear
+GROUP BY 1
+"""
+
+PEOPLE_WITHOUT_CREDITS_SQL = duckdb_decoded_views("name_basics", "title_principals", "title_crew") + """,
+refs AS (SELECT nconst AS id FROM d_title_principals
+         UNION ALL SELECT unnest(directors) FROM d_title_crew
+         UNION ALL SELECT unnest(writers) FROM d_title_crew)
+SELECT DISTINCT nconst, primaryName FROM d_name_basics
+WHERE nconst NOT IN (SELECT id FROM refs WHERE id IS NOT NULL)
+"""
+
+KNOWN_FOR_TITLES_RESOLVED_SQL = duckdb_decoded_views("name_basics", "title_basics") + """,
+k AS (SELECT DISTINCT nconst, unnest(knownForTitles) AS tconst FROM d_name_basics)
+SELECT k.nconst, k.tconst, b.primaryTitle, b.titleType, b.startYear
+FROM k LEFT JOIN d_title_basics b ON k.tconst = b.tconst
+"""
+
+CREDITS_PER_PERSON_SQL = duckdb_decoded_views("title_principals") + """
+SELECT nconst, category, count(*) AS credits, count(DISTINCT tconst) AS titles
+FROM d_title_principals GROUP BY nconst, category
+"""
+
+TOP_CREDITED_PEOPLE_SQL = duckdb_decoded_views("title_principals", "name_basics") + f""",
+t AS (SELECT nconst, count(DISTINCT tconst) AS titles FROM d_title_principals GROUP BY nconst),
+top AS (SELECT CAST(row_number() OVER (ORDER BY titles DESC, nconst) AS INTEGER) AS position, nconst, titles
+        FROM t QUALIFY position <= 100)
+SELECT top.position, top.nconst, top.titles, n.primaryName
+FROM top LEFT JOIN {_NAMES_ONCE_SQL} n ON top.nconst = n.nconst
+"""
+
+PERSON_GENRE_COUNTS_SQL = duckdb_decoded_views("title_principals", "title_basics") + """,
+c AS (SELECT DISTINCT nconst, tconst FROM d_title_principals WHERE category IN ('actor', 'actress', 'self')),
+g AS (SELECT tconst, unnest(list_distinct(genres)) AS genre FROM d_title_basics)
+SELECT c.nconst, g.genre, count(DISTINCT c.tconst) AS titles FROM c JOIN g ON c.tconst = g.tconst GROUP BY c.nconst, g.genre
+"""
+
+
+def _crew_rating_sql(role: str) -> str:
+    return duckdb_decoded_views("title_crew", "title_ratings", "name_basics") + f""",
+m AS (SELECT DISTINCT tconst, unnest({role}) AS nconst FROM d_title_crew),
+j AS (SELECT m.nconst, r.averageRating FROM m JOIN d_title_ratings r ON m.tconst = r.tconst
+      WHERE r.averageRating IS NOT NULL),
+a AS (SELECT nconst, count(*) AS titles, CAST(avg(averageRating) AS DOUBLE) AS mean_rating FROM j GROUP BY nconst)
+SELECT a.nconst, n.primaryName, a.titles, a.mean_rating FROM a LEFT JOIN {_NAMES_ONCE_SQL} n ON a.nconst = n.nconst
+"""
+
+
+AVG_RATING_BY_DIRECTOR_SQL = _crew_rating_sql("directors")
+AVG_RATING_BY_WRITER_SQL = _crew_rating_sql("writers")
+
+TOP_BILLED_CAST_SQL = duckdb_decoded_views("title_principals", "name_basics") + f""",
+c AS (SELECT DISTINCT tconst, ordering, nconst, category FROM d_title_principals
+      WHERE category IN ('actor', 'actress', 'self')),
+t AS (SELECT *, row_number() OVER (PARTITION BY tconst ORDER BY ordering ASC NULLS LAST, nconst) AS position FROM c)
+SELECT t.tconst, CAST(t.position AS INTEGER) AS position, t.nconst, t.ordering, t.category, n.primaryName
+FROM t LEFT JOIN {_NAMES_ONCE_SQL} n ON t.nconst = n.nconst WHERE t.position <= 3
+"""
+
+CAST_LIST_BRACKETED_SQL = duckdb_decoded_views("title_principals", "name_basics") + f"""
+SELECT p.tconst, '[' || coalesce(string_agg(n.primaryName, ',' ORDER BY p.ordering, p.nconst), '') || ']' AS names
+FROM d_title_principals p LEFT JOIN {_NAMES_ONCE_SQL} n ON p.nconst = n.nconst
+GROUP BY p.tconst
+"""

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from cinelytics.functions import NULL_MARKER, parse_int, parse_rating
 from cinelytics.operators import union_all
 from cinelytics.sources import DUMPS
-from cinelytics.sources.schemas import FLAG, RATING, WHOLE
+from cinelytics.sources.schemas import FLAG, RATING, WHOLE, duckdb_decoded_views
 
 log = logging.getLogger(__name__)
 
@@ -171,3 +171,63 @@ def quarantine_malformed_values(raw_tables: Mapping[str, DataFrame], quarantine_
             df.where(any_bad).write.mode("errorifexists").parquet(path)
             log.info("quarantined malformed rows of %s to %s", table, path)
     return union_all(*frames)
+
+
+# --- reference SQL (DuckDB, over the raw tables) -------------------------------
+# Written out per table and column from the dump specs.
+
+
+def _q(c: str) -> str:
+    return '"' + c + '"'
+
+
+NULL_MARKER_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, count(*) AS rows, "
+    f"count(*) FILTER (WHERE {_q(c)} IS NULL) AS nulls, "
+    f"count(*) FILTER (WHERE {_q(c)} = '\\N') AS markers, "
+    f"count(*) FILTER (WHERE {_q(c)} = '') AS empties FROM {t}"
+    for t, spec in DUMPS.items()
+    for c in spec.column_names
+)
+
+DUPLICATE_KEY_REPORT_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, (SELECT count(*) FROM {t}) AS rows, "
+    f"(SELECT count(*) FROM (SELECT DISTINCT {', '.join(map(_q, spec.key))} FROM {t})) AS keys, "
+    f"(SELECT count(*) FROM (SELECT 1 FROM {t} GROUP BY {', '.join(map(_q, spec.key))} HAVING count(*) >= 2)) AS repeated_keys, "
+    f"(SELECT count(*) FROM {t}) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {t})) AS exact_repeats"
+    for t, spec in DUMPS.items()
+)
+
+_REFERENCES = (
+    ("ratings_title", "SELECT tconst AS id FROM d_title_ratings", "d_title_basics", "tconst"),
+    ("episode_title", "SELECT tconst AS id FROM d_title_episode", "d_title_basics", "tconst"),
+    ("episode_parent", "SELECT parentTconst AS id FROM d_title_episode", "d_title_basics", "tconst"),
+    ("principals_title", "SELECT tconst AS id FROM d_title_principals", "d_title_basics", "tconst"),
+    ("principals_person", "SELECT nconst AS id FROM d_title_principals", "d_name_basics", "nconst"),
+    ("akas_title", "SELECT titleId AS id FROM d_title_akas", "d_title_basics", "tconst"),
+    ("crew_director", "SELECT unnest(directors) AS id FROM d_title_crew", "d_name_basics", "nconst"),
+    ("crew_writer", "SELECT unnest(writers) AS id FROM d_title_crew", "d_name_basics", "nconst"),
+    ("known_for_title", "SELECT unnest(knownForTitles) AS id FROM d_name_basics", "d_title_basics", "tconst"),
+)
+
+REFERENTIAL_INTEGRITY_REPORT_SQL = duckdb_decoded_views(*DUMPS) + "\nUNION ALL\n".join(
+    f"SELECT '{rel}' AS relation, count(*) AS \"references\", count(*) FILTER (WHERE t.id IS NULL) AS missing, "
+    f"count(DISTINCT r.id) FILTER (WHERE t.id IS NULL) AS distinct_missing "
+    f"FROM ({refs}) r LEFT JOIN (SELECT DISTINCT {key} AS id FROM {target}) t ON r.id = t.id"
+    for rel, refs, target, key in _REFERENCES
+)
+
+_DUCKDB_PARSE = {
+    WHOLE: "CASE WHEN regexp_full_match({c}, '[+-]?[0-9]+') THEN TRY_CAST({c} AS INTEGER) END",
+    FLAG: "CASE WHEN regexp_full_match({c}, '[+-]?[0-9]+') THEN TRY_CAST({c} AS INTEGER) END",
+    RATING: "CASE WHEN regexp_full_match({c}, '[0-9]+(\\.[0-9])?') THEN TRY_CAST({c} AS DECIMAL(3,1)) END",
+}
+
+QUARANTINE_MALFORMED_VALUES_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, {_q(c)} AS raw_value, count(*) AS rows FROM {t} "
+    f"WHERE {_q(c)} IS NOT NULL AND {_q(c)} <> '\\N' AND {_q(c)} <> '' "
+    f"AND ({_DUCKDB_PARSE[kind].format(c=_q(c))}) IS NULL GROUP BY {_q(c)}"
+    for t, spec in DUMPS.items()
+    for c, kind in spec.columns
+    if kind in _DUCKDB_PARSE
+)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from cinelytics.operators import bucket_of_position, global_positions, rank_from_histogram
 from cinelytics.plans.analytics import rated_titles
+from cinelytics.sources.schemas import duckdb_decoded_views
 
 #: Distinct values a non-negative ``decimal(3,1)`` can take: a proven histogram bound.
 RATING_DOMAIN = 1000
@@ -84,3 +85,23 @@ def approx_rating_quantiles(
         F.element_at(lookup, F.col("i") + 1).alias("probability"),
         F.col("value").cast("double").alias("value"),
     )
+
+
+# --- reference SQL (DuckDB, over the raw tables) -------------------------------
+
+RANK_ALL_TITLES_SQL = duckdb_decoded_views("title_ratings") + """
+SELECT tconst, averageRating,
+       CAST(rank() OVER (ORDER BY averageRating DESC) AS INTEGER) AS rank,
+       CAST(row_number() OVER (ORDER BY averageRating DESC, tconst) AS INTEGER) AS position
+FROM d_title_ratings WHERE averageRating IS NOT NULL
+"""
+
+RATING_BUCKET_PER_TITLE_SQL = duckdb_decoded_views("title_ratings") + """
+SELECT tconst, averageRating, CAST(ntile(5) OVER (ORDER BY averageRating DESC, tconst) AS INTEGER) AS bucket
+FROM d_title_ratings WHERE averageRating IS NOT NULL
+"""
+
+RATING_HISTOGRAM_SQL = duckdb_decoded_views("title_ratings") + """
+SELECT averageRating, count(*) AS titles, CAST(coalesce(sum(numVotes), 0) AS BIGINT) AS votes
+FROM d_title_ratings WHERE averageRating IS NOT NULL GROUP BY averageRating
+"""

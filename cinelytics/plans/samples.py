@@ -19,8 +19,16 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cinelytics.operators import filter_not_contains, first_n_per_group, sample_capped, semi_join, union_all
+from cinelytics.operators import (
+    filter_not_contains,
+    first_n_per_group,
+    sample_capped,
+    sample_threshold,
+    semi_join,
+    union_all,
+)
 from cinelytics.sources import DUMPS, write_delimited
+from cinelytics.sources.schemas import duckdb_decoded_views
 
 log = logging.getLogger(__name__)
 
@@ -128,3 +136,30 @@ def export_samples(catalog, out_dir: str, fraction=DEFAULT_FRACTION, seed=DEFAUL
         finally:
             kept.unpersist()
     return spark.createDataFrame(manifest, "table string, format string, rows bigint")
+
+
+# --- reference SQL (DuckDB, over the raw tables), with the default parameters --
+
+_THRESHOLD = sample_threshold(DEFAULT_FRACTION)
+_SAMPLE_VIEWS = duckdb_decoded_views("title_ratings", "title_basics", "title_principals", "name_basics", "title_episode") + f""",
+s_ratings AS (SELECT * FROM d_title_ratings WHERE substr(md5('{DEFAULT_SEED}:' || tconst), 1, 8) < '{_THRESHOLD}'
+              ORDER BY tconst LIMIT {DEFAULT_CAP}),
+s_titles AS (SELECT * FROM d_title_basics WHERE NOT contains(titleType, 'tvEpisode')
+             AND tconst IN (SELECT tconst FROM s_ratings)),
+s_credits AS (SELECT tconst, ordering, nconst, category, job, characters FROM (
+                SELECT *, row_number() OVER (PARTITION BY tconst ORDER BY nconst, ordering) AS rn
+                FROM d_title_principals WHERE tconst IN (SELECT tconst FROM s_titles)) WHERE rn <= {CREDITS_PER_TITLE}),
+s_episodes AS (SELECT * FROM d_title_episode WHERE substr(md5('{DEFAULT_SEED}:' || tconst), 1, 8) < '{_THRESHOLD}'
+               ORDER BY tconst LIMIT {DEFAULT_CAP})
+"""
+
+SAMPLE_RATINGS_SQL = _SAMPLE_VIEWS + "SELECT * FROM s_ratings"
+SAMPLE_RATED_TITLES_SQL = _SAMPLE_VIEWS + "SELECT * FROM s_titles"
+SAMPLE_PRINCIPALS_SQL = _SAMPLE_VIEWS + "SELECT * FROM s_credits"
+SAMPLE_NAMES_SQL = _SAMPLE_VIEWS + "SELECT * FROM d_name_basics WHERE nconst IN (SELECT nconst FROM s_credits)"
+SAMPLE_EPISODES_SQL = _SAMPLE_VIEWS + "SELECT * FROM s_episodes"
+SAMPLE_SERIES_TITLES_SQL = _SAMPLE_VIEWS + """
+SELECT * FROM d_title_basics WHERE tconst IN (SELECT tconst FROM s_episodes)
+UNION ALL
+SELECT * FROM d_title_basics WHERE tconst IN (SELECT parentTconst FROM s_episodes)
+"""

@@ -16,10 +16,9 @@ CHECKPOINT_DIR_CONF = "spark.checkpoint.dir"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``; an error when unset."""
-    root = spark.sparkContext.getConf().get(CHECKPOINT_DIR_CONF, None)
-    if not root:
-        root = spark.conf.get(CHECKPOINT_DIR_CONF, None)
+    """The session's shared checkpoint folder (``spark.checkpoint.dir``); an error when unset."""
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir() or sc.getConf().get(CHECKPOINT_DIR_CONF, None)
     if not root:
         raise RuntimeError(
             f"{CHECKPOINT_DIR_CONF} is not set; point it at a folder on shared storage "

@@ -189,3 +189,54 @@ DUMPS: dict[str, DumpSpec] = {
         NAME_BASICS,
     )
 }
+
+
+# --- the same decoding as DuckDB SQL -----------------------------------------
+#
+# Reference SQL for the queries states their results over the raw tables.  It
+# starts from these views, which decode a dump with DuckDB's own functions
+# following the same rules as the column expressions above.
+
+_DUCKDB_DECODERS: dict[str, str] = {
+    TEXT: "{c}",
+    OPTIONAL: "nullif(replace({c}, '\\N', ''), '')",
+    WHOLE: "CASE WHEN regexp_full_match({c}, '[+-]?[0-9]+') THEN TRY_CAST({c} AS INTEGER) END",
+    RATING: "CASE WHEN regexp_full_match({c}, '[0-9]+(\\.[0-9])?') THEN TRY_CAST({c} AS DECIMAL(3,1)) END",
+    FLAG: "(CASE WHEN regexp_full_match({c}, '[+-]?[0-9]+') THEN TRY_CAST({c} AS INTEGER) END) > 0",
+    LIST: "list_filter(string_split(regexp_replace(coalesce({c}, ''), '[\\[\\]]|\\\\N', '', 'g'), ','), lambda x: x <> '')",
+}
+
+
+def duckdb_decoded_views(*names: str) -> str:
+    """``WITH d_<name> AS (SELECT <decoded columns> FROM <name>), ...`` for DuckDB."""
+    views = []
+    for name in names:
+        spec = DUMPS[name]
+        cols = ", ".join(
+            f'{_DUCKDB_DECODERS[kind].format(c=chr(34) + c + chr(34))} AS "{c}"' for c, kind in spec.columns
+        )
+        views.append(f"d_{name} AS (SELECT {cols} FROM {name})")
+    return "WITH " + ",\n".join(views) + "\n"
+
+
+# Reference SQL of the loaders: each dump decoded, one row per input row.
+LOAD_TITLE_BASICS_SQL = duckdb_decoded_views("title_basics") + "SELECT * FROM d_title_basics"
+LOAD_TITLE_RATINGS_SQL = duckdb_decoded_views("title_ratings") + "SELECT * FROM d_title_ratings"
+LOAD_TITLE_PRINCIPALS_SQL = duckdb_decoded_views("title_principals") + "SELECT * FROM d_title_principals"
+LOAD_TITLE_EPISODE_SQL = duckdb_decoded_views("title_episode") + "SELECT * FROM d_title_episode"
+LOAD_NAME_BASICS_SQL = duckdb_decoded_views("name_basics") + "SELECT * FROM d_name_basics"
+LOAD_TITLE_AKAS_SQL = duckdb_decoded_views("title_akas") + "SELECT * FROM d_title_akas"
+LOAD_TITLE_CREW_SQL = duckdb_decoded_views("title_crew") + "SELECT * FROM d_title_crew"
+
+# Reference SQL of the encoders back to wire form.
+ENCODE_TITLE_BASICS_SQL = duckdb_decoded_views("title_basics") + """
+SELECT tconst, titleType, primaryTitle, originalTitle, CAST(isAdult AS INTEGER) AS isAdult,
+       startYear, endYear, runtimeMinutes, array_to_string(genres, ',') AS genres
+FROM d_title_basics
+"""
+ENCODE_NAME_BASICS_SQL = duckdb_decoded_views("name_basics") + """
+SELECT nconst, primaryName, birthYear, deathYear,
+       array_to_string(primaryProfession, ',') AS primaryProfession,
+       array_to_string(knownForTitles, ',') AS knownForTitles
+FROM d_name_basics
+"""
