@@ -23,7 +23,8 @@ import sys
 from pyspark.sql import DataFrame, SparkSession
 
 from cinelytics.plans import akas as akas_plans
-from cinelytics.plans import analytics, credits, genres, people, quality, ratings, samples, series
+from cinelytics.plans import analytics, credits, genres, graphs, people, quality, ratings, samples, series, sketches
+from cinelytics import streaming
 from cinelytics.session import fresh_work_dir
 from cinelytics.sources import DUMPS, Catalog
 
@@ -314,6 +315,34 @@ def title_region_coverage(spark, dump_dir, fmt="parquet") -> DataFrame:
     return akas_plans.title_region_coverage(open_catalog(spark, dump_dir, fmt).akas)
 
 
+# --- approximate counts and the co-acting graph -------------------------------
+
+
+def approx_distinct_people_per_category(spark, dump_dir, fmt="parquet") -> DataFrame:
+    """Estimated distinct people per credit category (small ones exact)."""
+    return sketches.approx_distinct_people_per_category(open_catalog(spark, dump_dir, fmt).principals)
+
+
+def approx_top_credited_people(spark, dump_dir, support=0.001, fmt="parquet") -> DataFrame:
+    """People holding more than a tenth of a percent of all credit rows."""
+    return sketches.approx_top_credited_people(open_catalog(spark, dump_dir, fmt).principals, support)
+
+
+def degrees_of_separation(spark, dump_dir, source=None, fmt="parquet") -> DataFrame:
+    """Co-acting distance from one performer to everyone reachable."""
+    return graphs.degrees_of_separation(open_catalog(spark, dump_dir, fmt).principals, source)
+
+
+def collaboration_components(spark, dump_dir, fmt="parquet") -> DataFrame:
+    """Connected groups of performers and their sizes."""
+    return graphs.collaboration_components(open_catalog(spark, dump_dir, fmt).principals)
+
+
+def person_rank(spark, dump_dir, fmt="parquet") -> DataFrame:
+    """Stationary importance score of each linked performer."""
+    return graphs.person_rank(open_catalog(spark, dump_dir, fmt).principals)
+
+
 # --- data quality ------------------------------------------------------------
 
 
@@ -383,12 +412,49 @@ def export_samples(spark, dump_dir, out_dir=None, fraction=samples.DEFAULT_FRACT
     return samples.export_samples(open_catalog(spark, dump_dir, fmt), out_dir, fraction, seed, cap)
 
 
+# --- streaming ---------------------------------------------------------------
+
+
+def stream_source(dump_dir: str, table: str, fmt: str = "parquet") -> str:
+    """Glob matching a dump's files under ``dump_dir``, for a file stream source."""
+    spec = DUMPS[table]
+    root = dump_dir.rstrip("/")
+    if fmt == "parquet":
+        return f"{root}/{spec.name}*.parquet"
+    return f"{root}/{spec.stem}*.{fmt}*"
+
+
+def streaming_load_principals(spark, dump_dir, out_dir=None, fmt="parquet") -> DataFrame:
+    """Stream the credits dump files into a decoded table, restartable from its checkpoint."""
+    out_dir = out_dir or fresh_work_dir(spark, "principals-stream")
+    return streaming.run_load_principals(
+        spark, stream_source(dump_dir, "title_principals", fmt), f"{out_dir}/table", f"{out_dir}/checkpoint", fmt
+    )
+
+
+def streaming_credit_counts(spark, dump_dir, out_dir=None, fmt="parquet") -> DataFrame:
+    """Stream credit rows into running per-person counts, restartable from its checkpoint."""
+    out_dir = out_dir or fresh_work_dir(spark, "credit-counts-stream")
+    return streaming.run_credit_counts(
+        spark, stream_source(dump_dir, "title_principals", fmt), f"{out_dir}/table", f"{out_dir}/checkpoint", fmt
+    )
+
+
+def streaming_genre_ratings(spark, dump_dir, out_dir=None, fmt="parquet") -> DataFrame:
+    """Stream ratings rows into running per-genre means, restartable from its checkpoint."""
+    out_dir = out_dir or fresh_work_dir(spark, "genre-ratings-stream")
+    basics = open_catalog(spark, dump_dir, fmt).basics
+    return streaming.run_genre_ratings(
+        spark, stream_source(dump_dir, "title_ratings", fmt), basics, f"{out_dir}/table", f"{out_dir}/checkpoint", fmt
+    )
+
+
 # --- command line ------------------------------------------------------------
 
 
 def available_jobs() -> dict[str, object]:
     """Every public job of this module by name."""
-    skip = {"open_catalog", "available_jobs", "main"}
+    skip = {"open_catalog", "available_jobs", "main", "stream_source"}
     return {
         name: fn
         for name, fn in globals().items()
