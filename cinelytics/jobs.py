@@ -23,7 +23,20 @@ import sys
 from pyspark.sql import DataFrame, SparkSession
 
 from cinelytics.plans import akas as akas_plans
-from cinelytics.plans import analytics, credits, genres, graphs, people, quality, ratings, samples, series, sketches
+from cinelytics.plans import (
+    analytics,
+    credits,
+    genres,
+    graphs,
+    people,
+    predictor,
+    quality,
+    ratings,
+    samples,
+    series,
+    sketches,
+    snapshots,
+)
 from cinelytics import streaming
 from cinelytics.session import fresh_work_dir
 from cinelytics.sources import DUMPS, Catalog
@@ -412,6 +425,20 @@ def export_samples(spark, dump_dir, out_dir=None, fraction=samples.DEFAULT_FRACT
     return samples.export_samples(open_catalog(spark, dump_dir, fmt), out_dir, fraction, seed, cap)
 
 
+# --- model and snapshots -----------------------------------------------------
+
+
+def rating_predictor(spark, dump_dir, model="linear", fmt="parquet") -> DataFrame:
+    """Predicted ratings of unrated titles from a model trained on rated ones."""
+    c = open_catalog(spark, dump_dir, fmt)
+    return predictor.rating_predictor(c.basics, c.ratings, c.principals, model)
+
+
+def upsert_ratings_snapshot(spark, dump_dir, store_dir, fmt="parquet") -> DataFrame:
+    """Merge the ratings dump under ``dump_dir`` into the versioned store ``store_dir``."""
+    return snapshots.upsert_ratings_snapshot(spark, store_dir, open_catalog(spark, dump_dir, fmt).ratings)
+
+
 # --- streaming ---------------------------------------------------------------
 
 
