@@ -252,7 +252,7 @@ FROM t LEFT JOIN {_NAMES_ONCE_SQL} n ON t.nconst = n.nconst WHERE t.position <=
 """
 
 CAST_LIST_BRACKETED_SQL = duckdb_decoded_views("title_principals", "name_basics") + f"""
-SELECT p.tconst, '[' || coalesce(string_agg(n.primaryName, ',' ORDER BY p.ordering, p.nconst), '') || ']' AS names
+SELECT p.tconst, '[' || coalesce(string_agg(n.primaryName, ',' ORDER BY p.ordering ASC NULLS FIRST, p.nconst ASC NULLS FIRST), '') || ']' AS names
 FROM d_title_principals p LEFT JOIN {_NAMES_ONCE_SQL} n ON p.nconst = n.nconst
 GROUP BY p.tconst
 """

@@ -147,7 +147,7 @@ s_ratings AS (SELECT * FROM d_title_ratings WHERE substr(md5('{DEFAULT_SEED}:' |
 s_titles AS (SELECT * FROM d_title_basics WHERE NOT contains(titleType, 'tvEpisode')
              AND tconst IN (SELECT tconst FROM s_ratings)),
 s_credits AS (SELECT tconst, ordering, nconst, category, job, characters FROM (
-                SELECT *, row_number() OVER (PARTITION BY tconst ORDER BY nconst, ordering) AS rn
+                SELECT *, row_number() OVER (PARTITION BY tconst ORDER BY nconst ASC NULLS FIRST, ordering ASC NULLS FIRST) AS rn
                 FROM d_title_principals WHERE tconst IN (SELECT tconst FROM s_titles)) WHERE rn <= {CREDITS_PER_TITLE}),
 s_episodes AS (SELECT * FROM d_title_episode WHERE substr(md5('{DEFAULT_SEED}:' || tconst), 1, 8) < '{_THRESHOLD}'
                ORDER BY tconst LIMIT {DEFAULT_CAP})

@@ -21,6 +21,8 @@ WRITE_DIALECTS: dict[str, dict[str, str]] = {
         "quote": _NO_QUOTE,
         "escape": _NO_QUOTE,
         "nullValue": NULL_MARKER,
+        # Spark writes an empty string as "" by default; unquoted dumps need it bare.
+        "emptyValue": "",
         "ignoreLeadingWhiteSpace": "false",
         "ignoreTrailingWhiteSpace": "false",
         "encoding": "UTF-8",
