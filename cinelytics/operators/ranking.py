@@ -79,13 +79,16 @@ def rank_from_histogram(
     descending: bool = True,
     rank: str = "rank",
     histogram_bound: int | None = None,
+    source: DataFrame | None = None,
 ) -> DataFrame:
     """``rank`` = 1 + rows of the group with a strictly better value (ties share, gaps follow).
 
     ``histogram_bound`` is a proven bound on the number of distinct
     ``(group, value)`` pairs; when given and small, the histogram is broadcast.
+    ``source`` holds the rows to rank among when ``df`` carries more work
+    than needed for counting (for example ``df`` = ``source`` plus positions).
     """
-    hist = df.groupBy(*group, value).agg(F.count(F.lit(1)).alias("__c"))
+    hist = (df if source is None else source).groupBy(*group, value).agg(F.count(F.lit(1)).alias("__c"))
     order = F.col(value).desc() if descending else F.col(value).asc()
     hist = histogram_offsets(hist, group, order, "__c", "__off", "__n")
     hist = hist.select(*group, value, (F.col("__off") + 1).cast("int").alias(rank))

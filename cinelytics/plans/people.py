@@ -78,8 +78,9 @@ def people_without_credits(names: DataFrame, principals: DataFrame, crew: DataFr
         .unionByName(crew.select(F.explode("directors").alias("nconst")))
         .unionByName(crew.select(F.explode("writers").alias("nconst")))
         .where(F.col("nconst").isNotNull())
+        .distinct()
     )
-    people = names.select("nconst", "primaryName").dropDuplicates()
+    people = names.select("nconst", "primaryName").repartition("nconst").dropDuplicates()
     return people.join(referenced, "nconst", "left_anti")
 
 
@@ -121,7 +122,9 @@ def person_genre_counts(principals: DataFrame, basics: DataFrame) -> DataFrame:
     Acting credits are deduplicated to ``(person, title)`` before the join,
     so several roles in one title count once.
     """
-    credits = acting_credits(principals).select("nconst", "tconst").distinct()
+    credits = acting_credits(principals).select("nconst", "tconst")
+    # Partition by title once: the dedupe and the join to titles both reuse it.
+    credits = credits.repartition("tconst").distinct()
     titled = credits.join(basics.select("tconst", "genres"), "tconst", "inner")
     g = titled.select("nconst", F.explode(F.array_distinct("genres")).alias("genre"), "tconst")
     return g.groupBy("nconst", "genre").agg(F.count(F.lit(1)).alias("titles"))
@@ -153,7 +156,9 @@ def top_billed_cast(principals: DataFrame, names: DataFrame, n: int = 3) -> Data
     Exact repeated credit rows count once.  The per-title limit is applied
     within each task before the shuffle.
     """
-    credits = acting_credits(principals).select("tconst", "ordering", "nconst", "category").dropDuplicates()
+    credits = acting_credits(principals).select("tconst", "ordering", "nconst", "category")
+    # Partition by title once: the dedupe and the per-title window both reuse it.
+    credits = credits.repartition("tconst").dropDuplicates()
     order = [F.col("ordering").asc_nulls_last(), F.col("nconst").asc()]
     top = first_n_per_group(credits, ["tconst"], order, n, "position")
     return top.join(person_names(names), "nconst", "left").select(

@@ -61,24 +61,19 @@ def duplicate_key_report(raw_tables: Mapping[str, DataFrame]) -> DataFrame:
     frames = []
     for table, df in raw_tables.items():
         key = list(DUMPS[table].key)
-        by_key = df.groupBy(*key).agg(F.count(F.lit(1)).alias("c")).agg(
-            F.sum("c").cast("long").alias("rows"),
-            F.count(F.lit(1)).alias("keys"),
-            F.count(F.when(F.col("c") >= 2, F.lit(1))).alias("repeated_keys"),
-        )
-        by_row = df.groupBy(*[F.col(f"`{c}`") for c in df.columns]).agg(F.count(F.lit(1)).alias("c")).agg(
-            F.count(F.lit(1)).alias("distinct_rows")
-        )
-        both = by_key.withColumn("table_name", F.lit(table)).join(
-            by_row.withColumn("table_name", F.lit(table)), "table_name", "inner"
+        # One shuffle by key: whole rows group within their key's partition,
+        # so both counts below reuse the same partitioning.
+        by_row = df.repartition(*key).groupBy(*[F.col(f"`{c}`") for c in df.columns]).agg(
+            F.count(F.lit(1)).alias("c")
         )
+        by_key = by_row.groupBy(*key).agg(F.sum("c").alias("c"), F.count(F.lit(1)).alias("d"))
         frames.append(
-            both.select(
-                "table_name",
-                F.coalesce("rows", F.lit(0)).cast("long").alias("rows"),
-                "keys",
-                "repeated_keys",
-                (F.coalesce("rows", F.lit(0)) - F.col("distinct_rows")).cast("long").alias("exact_repeats"),
+            by_key.agg(
+                F.lit(table).alias("table_name"),
+                F.coalesce(F.sum("c"), F.lit(0)).cast("long").alias("rows"),
+                F.count(F.lit(1)).alias("keys"),
+                F.count(F.when(F.col("c") >= 2, F.lit(1))).alias("repeated_keys"),
+                (F.coalesce(F.sum("c"), F.lit(0)) - F.coalesce(F.sum("d"), F.lit(0))).cast("long").alias("exact_repeats"),
             )
         )
     return union_all(*frames)

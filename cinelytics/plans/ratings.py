@@ -36,7 +36,7 @@ def rank_all_titles(ratings: DataFrame, partitions: int | None = None) -> DataFr
     """
     rated = rated_titles(ratings).select("tconst", "averageRating")
     positioned = global_positions(rated, _rating_order(), "position", partitions)
-    ranked = rank_from_histogram(positioned, [], "averageRating", True, "rank", RATING_DOMAIN)
+    ranked = rank_from_histogram(positioned, [], "averageRating", True, "rank", RATING_DOMAIN, source=rated)
     return ranked.select(
         "tconst",
         "averageRating",
