@@ -11,7 +11,7 @@ a fresh folder inside ``spark.checkpoint.dir`` unless given a folder.
 
 Run one from the command line::
 
-    python -m cinelytics.jobs top_n_by_genre /data/imdb --fmt tsv --show 20
+    python -m cinelytics.jobs top_n_by_genre /data/catalog --fmt tsv --show 20
 """
 
 from __future__ import annotations
