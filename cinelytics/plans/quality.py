@@ -79,42 +79,76 @@ def duplicate_key_report(raw_tables: Mapping[str, DataFrame]) -> DataFrame:
     return union_all(*frames)
 
 
-def _reference_check(relation: str, refs: DataFrame, targets: DataFrame) -> DataFrame:
-    """``relation, references, missing, distinct_missing`` for one id column against target ids.
+def _reference_checks(refs: DataFrame, targets: DataFrame) -> DataFrame:
+    """``relation, references, missing, distinct_missing`` for tagged ids against one target table.
 
-    Referencing ids are counted per id first (map-side), so a very common id
-    crosses the shuffle as one row per task; the join then matches distinct
-    ids against distinct target ids.
+    ``refs`` holds ``relation, id`` rows of every relation pointing at the
+    same target.  Ids are counted per ``(relation, id)`` first (map-side), so
+    a very common id crosses the shuffle as one row per task, and a single
+    join matches them against the distinct target ids.
     """
-    per_id = refs.groupBy("id").agg(F.count(F.lit(1)).alias("c"))
+    per_id = refs.groupBy("relation", "id").agg(F.count(F.lit(1)).alias("c"))
     known = targets.select("id").distinct().withColumn("hit", F.lit(True))
     matched = per_id.join(known, "id", "left")
     miss = F.col("hit").isNull()
-    return matched.agg(
-        F.lit(relation).alias("relation"),
+    return matched.groupBy("relation").agg(
         F.coalesce(F.sum("c"), F.lit(0)).cast("long").alias("references"),
         F.coalesce(F.sum(F.when(miss, F.col("c"))), F.lit(0)).cast("long").alias("missing"),
         F.count(F.when(miss & F.col("id").isNotNull(), F.lit(1))).alias("distinct_missing"),
     )
 
 
+def _tagged(relation: str, ids: DataFrame) -> DataFrame:
+    return ids.select(F.lit(relation).alias("relation"), "id")
+
+
 def referential_integrity_report(catalog) -> DataFrame:
-    """For each documented reference between dumps: references, dangling ones, and distinct dangling ids."""
+    """For each documented reference between dumps: references, dangling ones, and distinct dangling ids.
+
+    The nine relations point at two tables, so they are checked in two
+    joins (one against title ids, one against person ids).  A relation with
+    no referencing rows still gets its row, with zero counts.
+    """
     c = catalog
-    title_ids = c.basics.select(F.col("tconst").alias("id"))
-    person_ids = c.names.select(F.col("nconst").alias("id"))
-    checks = [
-        ("ratings_title", c.ratings.select(F.col("tconst").alias("id")), title_ids),
-        ("episode_title", c.episodes.select(F.col("tconst").alias("id")), title_ids),
-        ("episode_parent", c.episodes.select(F.col("parentTconst").alias("id")), title_ids),
-        ("principals_title", c.principals.select(F.col("tconst").alias("id")), title_ids),
-        ("principals_person", c.principals.select(F.col("nconst").alias("id")), person_ids),
-        ("akas_title", c.akas.select(F.col("titleId").alias("id")), title_ids),
-        ("crew_director", c.crew.select(F.explode("directors").alias("id")), person_ids),
-        ("crew_writer", c.crew.select(F.explode("writers").alias("id")), person_ids),
-        ("known_for_title", c.names.select(F.explode("knownForTitles").alias("id")), title_ids),
-    ]
-    return union_all(*[_reference_check(name, refs, targets) for name, refs, targets in checks])
+    spark = c.spark
+    to_titles = union_all(
+        _tagged("ratings_title", c.ratings.select(F.col("tconst").alias("id"))),
+        _tagged("episode_title", c.episodes.select(F.col("tconst").alias("id"))),
+        _tagged("episode_parent", c.episodes.select(F.col("parentTconst").alias("id"))),
+        _tagged("principals_title", c.principals.select(F.col("tconst").alias("id"))),
+        _tagged("akas_title", c.akas.select(F.col("titleId").alias("id"))),
+        _tagged("known_for_title", c.names.select(F.explode("knownForTitles").alias("id"))),
+    )
+    to_people = union_all(
+        _tagged("principals_person", c.principals.select(F.col("nconst").alias("id"))),
+        _tagged("crew_director", c.crew.select(F.explode("directors").alias("id"))),
+        _tagged("crew_writer", c.crew.select(F.explode("writers").alias("id"))),
+    )
+    found = union_all(
+        _reference_checks(to_titles, c.basics.select(F.col("tconst").alias("id"))),
+        _reference_checks(to_people, c.names.select(F.col("nconst").alias("id"))),
+    )
+    relations = spark.createDataFrame([(r,) for r in REFERENCE_RELATIONS], "relation string")
+    return relations.join(found, "relation", "left").select(
+        "relation",
+        F.coalesce("references", F.lit(0)).cast("long").alias("references"),
+        F.coalesce("missing", F.lit(0)).cast("long").alias("missing"),
+        F.coalesce("distinct_missing", F.lit(0)).cast("long").alias("distinct_missing"),
+    )
+
+
+#: The documented references between dumps, as reported.
+REFERENCE_RELATIONS = (
+    "ratings_title",
+    "episode_title",
+    "episode_parent",
+    "principals_title",
+    "principals_person",
+    "akas_title",
+    "crew_director",
+    "crew_writer",
+    "known_for_title",
+)
 
 
 _PARSERS = {WHOLE: parse_int, FLAG: parse_int, RATING: parse_rating}
