@@ -40,6 +40,7 @@ from cinelytics.operators.relational import (
     semi_join,
     union_all,
 )
+from cinelytics.operators.skew import hot_keys, salted_lookup
 from cinelytics.operators.sampling import sample_capped, sample_condition, sample_seeded, sample_threshold
 
 __all__ = [
@@ -69,6 +70,7 @@ __all__ = [
     "global_positions",
     "group_count_mean",
     "group_mean",
+    "hot_keys",
     "histogram_offsets",
     "join_values",
     "log_partitions",
@@ -76,6 +78,7 @@ __all__ = [
     "project_columns",
     "rank_from_histogram",
     "repartition_table",
+    "salted_lookup",
     "sample_capped",
     "sample_condition",
     "sample_seeded",

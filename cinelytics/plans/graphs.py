@@ -9,7 +9,10 @@ per round is linear in the number of credits.
 
 Each round is a Spark job; its result is checkpointed to the reliable
 checkpoint folder so plans stay short and a lost executor costs at most one
-round.  Rounds stop when nothing changes (or the scores converge).
+round.  Rounds stop when nothing changes (or the scores converge).  The
+joins of edges to per-performer state salt the few performers holding a
+large share of all edges (found once from a sample), so the busiest
+performer's edges are spread over many tasks every round.
 """
 
 from __future__ import annotations
@@ -19,7 +22,7 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cinelytics.operators import top_k, union_all
+from cinelytics.operators import hot_keys, salted_lookup, top_k, union_all
 from cinelytics.operators.iterative import materialize
 from cinelytics.plans.people import acting_credits
 
@@ -55,11 +58,12 @@ def degrees_of_separation(principals: DataFrame, source: str | None = None, max_
         start = spark.createDataFrame([(source,)], "nconst string")
         start = start.join(edges.select("nconst"), "nconst", "left_semi").distinct()
     frontier = materialize(start.select("nconst", F.lit(0).alias("distance")))
+    hot = hot_keys(edges, "nconst")
     levels = [frontier]
     expanded_titles: list[DataFrame] = []
     depth = 0
     while frontier.limit(1).count() > 0 and (max_rounds is None or depth < max_rounds):
-        titles = edges.join(frontier.select("nconst"), "nconst", "left_semi").select("tconst").distinct()
+        titles = salted_lookup(edges, frontier.select("nconst"), "nconst", "left_semi", hot).select("tconst").distinct()
         if expanded_titles:
             titles = titles.join(union_all(*expanded_titles), "tconst", "left_anti")
         titles = materialize(titles)
@@ -84,9 +88,10 @@ def collaboration_components(principals: DataFrame, max_rounds: int | None = Non
     """
     edges = materialize(acting_edges(principals))
     labels = materialize(edges.select("nconst").distinct().withColumn("component", F.col("nconst")))
+    hot = hot_keys(edges, "nconst")
     rounds = 0
     while max_rounds is None or rounds < max_rounds:
-        title_min = edges.join(labels, "nconst").groupBy("tconst").agg(F.min("component").alias("tl"))
+        title_min = salted_lookup(edges, labels, "nconst", "inner", hot).groupBy("tconst").agg(F.min("component").alias("tl"))
         person_min = edges.join(title_min, "tconst").groupBy("nconst").agg(F.min("tl").alias("pl"))
         stepped = labels.join(person_min, "nconst", "left").select(
             "nconst", F.least("component", F.coalesce("pl", "component")).alias("component")
@@ -138,10 +143,12 @@ def person_rank(
     if n == 0:
         return state.select("nconst", "score")
     links = materialize(linked.select("nconst", "tconst"))
+    hot = hot_keys(links, "nconst")
     base = (1.0 - damping) / n
     state = state.withColumn("score", F.lit(1.0 / n))
     for i in range(max_rounds):
-        share = links.join(state.select("nconst", (F.col("score") / F.col("W")).alias("c")), "nconst")
+        contribution = state.select("nconst", (F.col("score") / F.col("W")).alias("c"))
+        share = salted_lookup(links, contribution, "nconst", "inner", hot)
         per_title = share.groupBy("tconst").agg(F.sum("c").alias("S"))
         received = share.join(per_title, "tconst").groupBy("nconst").agg(F.sum(F.col("S") - F.col("c")).alias("r"))
         nxt = state.join(received, "nconst", "left").select(

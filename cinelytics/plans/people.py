@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cinelytics.operators import exact_mean, first_n_per_group, semi_join, top_k
+from cinelytics.operators import exact_mean, first_n_per_group, hot_keys, salted_lookup, semi_join, top_k
 from cinelytics.plans.analytics import rated_titles
 from cinelytics.sources.schemas import duckdb_decoded_views
 
@@ -161,7 +161,10 @@ def top_billed_cast(principals: DataFrame, names: DataFrame, n: int = 3) -> Data
     credits = credits.repartition("tconst").dropDuplicates()
     order = [F.col("ordering").asc_nulls_last(), F.col("nconst").asc()]
     top = first_n_per_group(credits, ["tconst"], order, n, "position")
-    return top.join(person_names(names), "nconst", "left").select(
+    # A host credited on every episode of a daily show tops many titles;
+    # salt that person's rows so the name lookup stays balanced.
+    hot = hot_keys(principals, "nconst")
+    return salted_lookup(top, person_names(names), "nconst", "left", hot).select(
         "tconst", F.col("position").cast("int").alias("position"), "nconst", "ordering", "category", "primaryName"
     )
 
@@ -170,10 +173,13 @@ def cast_list_bracketed(principals: DataFrame, names: DataFrame) -> DataFrame:
     """Per title, its credited people's names as ``[a,b,...]`` in billing order.
 
     Credits without a people row contribute nothing; repeated credits and a
-    person credited twice appear twice.
+    person credited twice appear twice.  The name lookup salts the few
+    people holding a large share of all credits.
     """
     credits = principals.select("tconst", "ordering", "nconst")
-    named = credits.join(person_names(names), "nconst", "left")
+    # One person may hold a tenth of all credits: their rows are salted over
+    # many tasks for the name lookup instead of landing on one.
+    named = salted_lookup(credits, person_names(names), "nconst", "left")
     entry = F.struct(F.col("ordering").alias("o"), F.col("nconst").alias("n"), F.col("primaryName").alias("v"))
     per_title = named.groupBy("tconst").agg(F.sort_array(F.collect_list(entry)).alias("__e"))
     names_arr = F.filter(F.transform("__e", lambda s: s["v"]), lambda v: v.isNotNull())

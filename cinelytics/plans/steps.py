@@ -41,6 +41,7 @@ from cinelytics.operators import (
     repartition_table as repartition_table_op,
     sample_capped as sample_capped_op,
     sample_seeded as sample_seeded_op,
+    salted_lookup,
     sample_threshold,
     semi_join,
     top_k as top_k_op,
@@ -162,7 +163,11 @@ def join_parent_child(spark, dump_dir, fmt="parquet") -> DataFrame:
     titles = c.basics.select("tconst", "primaryTitle")
     episode = titles.select(F.col("tconst"), F.col("primaryTitle").alias("episodeTitle"))
     parent = titles.select(F.col("tconst").alias("parentTconst"), F.col("primaryTitle").alias("seriesTitle"))
-    return c.episodes.select("tconst", "parentTconst").join(episode, "tconst").join(parent, "parentTconst")
+    named = c.episodes.select("tconst", "parentTconst").join(episode, "tconst")
+    # One daily show is the parent of many episodes: salt it for the parent lookup.
+    return salted_lookup(named, parent, "parentTconst", "inner").select(
+        "parentTconst", "tconst", "episodeTitle", "seriesTitle"
+    )
 
 
 def semi_join_broadcast(spark, dump_dir, genre="Fantasy", n=114, fmt="parquet") -> DataFrame:
