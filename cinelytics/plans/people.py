@@ -156,15 +156,16 @@ def top_billed_cast(principals: DataFrame, names: DataFrame, n: int = 3) -> Data
     Exact repeated credit rows count once.  The per-title limit is applied
     within each task before the shuffle.
     """
-    credits = acting_credits(principals).select("tconst", "ordering", "nconst", "category")
-    # Partition by title once: the dedupe and the per-title window both reuse it.
-    credits = credits.repartition("tconst").dropDuplicates()
+    # Partition by title once: the whole-row dedupe and the per-title window both reuse it.
+    credits = acting_credits(principals).repartition("tconst").dropDuplicates()
+    credits = credits.select("tconst", "ordering", "nconst", "category")
     order = [F.col("ordering").asc_nulls_last(), F.col("nconst").asc()]
     top = first_n_per_group(credits, ["tconst"], order, n, "position")
     # A host credited on every episode of a daily show tops many titles;
     # salt that person's rows so the name lookup stays balanced.
     hot = hot_keys(principals, "nconst")
-    return salted_lookup(top, person_names(names), "nconst", "left", hot).select(
+    lookup = names.select("nconst", "primaryName")
+    return salted_lookup(top, lookup, "nconst", "left", hot, dedupe_dim=True).select(
         "tconst", F.col("position").cast("int").alias("position"), "nconst", "ordering", "category", "primaryName"
     )
 
@@ -179,7 +180,7 @@ def cast_list_bracketed(principals: DataFrame, names: DataFrame) -> DataFrame:
     credits = principals.select("tconst", "ordering", "nconst")
     # One person may hold a tenth of all credits: their rows are salted over
     # many tasks for the name lookup instead of landing on one.
-    named = salted_lookup(credits, person_names(names), "nconst", "left")
+    named = salted_lookup(credits, names.select("nconst", "primaryName"), "nconst", "left", dedupe_dim=True)
     entry = F.struct(F.col("ordering").alias("o"), F.col("nconst").alias("n"), F.col("primaryName").alias("v"))
     per_title = named.groupBy("tconst").agg(F.sort_array(F.collect_list(entry)).alias("__e"))
     names_arr = F.filter(F.transform("__e", lambda s: s["v"]), lambda v: v.isNotNull())
@@ -255,8 +256,8 @@ AVG_RATING_BY_DIRECTOR_SQL = _crew_rating_sql("directors")
 AVG_RATING_BY_WRITER_SQL = _crew_rating_sql("writers")
 
 TOP_BILLED_CAST_SQL = duckdb_decoded_views("title_principals", "name_basics") + f""",
-c AS (SELECT DISTINCT tconst, ordering, nconst, category FROM d_title_principals
-      WHERE category IN ('actor', 'actress', 'self')),
+c AS (SELECT tconst, ordering, nconst, category
+      FROM (SELECT DISTINCT * FROM d_title_principals WHERE category IN ('actor', 'actress', 'self'))),
 t AS (SELECT *, row_number() OVER (PARTITION BY tconst ORDER BY ordering ASC NULLS LAST, nconst) AS position FROM c)
 SELECT t.tconst, CAST(t.position AS INTEGER) AS position, t.nconst, t.ordering, t.category, n.primaryName
 FROM t LEFT JOIN {_NAMES_ONCE_SQL} n ON t.nconst = n.nconst WHERE t.position <= 3
