@@ -133,12 +133,8 @@ def series_episode_names(spark, dump_dir, fmt="parquet") -> DataFrame:
 
 
 def stats_report(spark, dump_dir, genre="Fantasy", n=114, as_of_year=None, preview=True, fmt="parquet") -> DataFrame:
-    """Run the six statistics on one shared, cached catalog; return each result's size."""
-    c = open_catalog(spark, dump_dir, fmt, persist=True)
-    try:
-        return analytics.stats_report(c, genre, n, as_of_year, preview)
-    finally:
-        c.release()
+    """Run the six statistics on one shared, cached read of the dumps; return each result's size."""
+    return analytics.stats_report(open_catalog(spark, dump_dir, fmt), genre, n, as_of_year, preview)
 
 
 # --- credits and layout ------------------------------------------------------

@@ -10,6 +10,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -147,16 +148,27 @@ REPORT_PREVIEWS = (
 )
 
 
-def stats_reports(catalog, genre: str = "Fantasy", n: int = 114, as_of_year: int | None = None) -> dict[str, DataFrame]:
-    """The six statistics over one catalog, by report name."""
-    c = catalog
+#: Columns of each decoded table that the six statistics read.
+REPORT_COLUMNS = {
+    "title_basics": ("tconst", "primaryTitle", "genres", "startYear"),
+    "title_ratings": ("tconst", "averageRating"),
+    "title_principals": ("tconst", "nconst", "category"),
+    "title_episode": ("tconst", "parentTconst"),
+    "name_basics": ("nconst", "primaryName", "birthYear", "deathYear", "primaryProfession", "knownForTitles"),
+}
+
+
+def stats_reports(tables: dict[str, DataFrame], genre: str = "Fantasy", n: int = 114, as_of_year: int | None = None) -> dict[str, DataFrame]:
+    """The six statistics over decoded tables keyed by dump name, by report name."""
+    basics, ratings = tables["title_basics"], tables["title_ratings"]
+    principals, episodes, names = tables["title_principals"], tables["title_episode"], tables["name_basics"]
     return {
-        "top_n_by_genre": top_n_by_genre(c.basics, c.ratings, genre, n),
-        "avg_rating_by_genre": avg_rating_by_genre(c.basics, c.ratings),
-        "avg_rating_by_actor": avg_rating_by_actor(c.names, c.principals, c.ratings, c.basics),
-        "rating_buckets": rating_buckets(c.ratings),
-        "living_persons": living_persons(c.names, as_of_year),
-        "series_episode_names": series_episode_names(c.basics, c.episodes),
+        "top_n_by_genre": top_n_by_genre(basics, ratings, genre, n),
+        "avg_rating_by_genre": avg_rating_by_genre(basics, ratings),
+        "avg_rating_by_actor": avg_rating_by_actor(names, principals, ratings, basics),
+        "rating_buckets": rating_buckets(ratings),
+        "living_persons": living_persons(names, as_of_year),
+        "series_episode_names": series_episode_names(basics, episodes),
     }
 
 
@@ -169,20 +181,28 @@ def stats_report(
 ) -> DataFrame:
     """Run the six statistics on one catalog and return ``report, rows``.
 
-    The catalog should be opened with ``persist=True`` so the five dumps are
-    read and decoded once and shared by all reports.  With ``preview`` each
-    report's first rows are shown (500, 500, 100, 500, 20 and 100).  Only
-    the six row counts come back to the driver.
+    The five dumps are read and decoded once: only the columns the reports
+    use are kept, cached (memory, spilling to disk) and shared by all six
+    reports, then released.  With ``preview`` each report's first rows are
+    shown (500, 500, 100, 500, 20 and 100).  Only the six row counts come
+    back to the driver.
     """
     spark = catalog.spark
+    shared = {
+        name: catalog.table(name).select(*cols).persist(StorageLevel.MEMORY_AND_DISK)
+        for name, cols in REPORT_COLUMNS.items()
+    }
     counts = []
-    for name, df in stats_reports(catalog, genre, n, as_of_year).items():
-        if preview:
-            limit = dict(REPORT_PREVIEWS)[name]
-            df.show(limit, truncate=False)
-        rows = df.count()
-        log.info("report %s: %d rows", name, rows)
-        counts.append((name, rows))
+    try:
+        for name, df in stats_reports(shared, genre, n, as_of_year).items():
+            if preview:
+                df.show(dict(REPORT_PREVIEWS)[name], truncate=False)
+            rows = df.count()
+            log.info("report %s: %d rows", name, rows)
+            counts.append((name, rows))
+    finally:
+        for df in shared.values():
+            df.unpersist()
     return spark.createDataFrame(counts, "report string, rows bigint")
 
 

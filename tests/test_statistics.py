@@ -107,3 +107,19 @@ def test_series_episode_names(spark, scratch):
     cat = write_tables(spark, scratch, {"title_basics": basics, "title_episode": episodes})
     rows = {r["EpisodeParentTconst"]: (r["EpisodeNames"], r["SeriesName"]) for r in analytics.series_episode_names(cat.basics, cat.episodes).collect()}
     assert rows == {"tt0000010": (["Finale", "Pilot", "Pilot"], "Title 10")}
+
+
+def test_report_counts_equal_each_query(spark, data_root):
+    from cinelytics import jobs
+
+    tables = f"{data_root}/sf0.01"
+    got = {r["report"]: r["rows"] for r in jobs.stats_report(spark, tables, as_of_year=2024, preview=False).collect()}
+    assert list(got) == [name for name, _ in analytics.REPORT_PREVIEWS]
+    assert got == {
+        "top_n_by_genre": jobs.top_n_by_genre(spark, tables).count(),
+        "avg_rating_by_genre": jobs.avg_rating_by_genre(spark, tables).count(),
+        "avg_rating_by_actor": jobs.avg_rating_by_actor(spark, tables).count(),
+        "rating_buckets": jobs.rating_buckets(spark, tables).count(),
+        "living_persons": jobs.living_persons(spark, tables, as_of_year=2024).count(),
+        "series_episode_names": jobs.series_episode_names(spark, tables).count(),
+    }
