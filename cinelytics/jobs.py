@@ -308,6 +308,11 @@ def episode_number_conflicts(spark, dump_dir, fmt="parquet") -> DataFrame:
     return series.episode_number_conflicts(open_catalog(spark, dump_dir, fmt).episodes)
 
 
+def episode_numbering_gaps(spark, dump_dir, fmt="parquet") -> DataFrame:
+    """Unused episode numbers per series and season."""
+    return series.episode_numbering_gaps(open_catalog(spark, dump_dir, fmt).episodes)
+
+
 def series_titles_joined(spark, dump_dir, series_id=None, fmt="parquet") -> DataFrame:
     """One series' episode titles as one comma-joined text."""
     c = open_catalog(spark, dump_dir, fmt)
