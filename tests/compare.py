@@ -12,11 +12,27 @@ from cinelytics.sources import DUMPS
 TABLES = tuple(DUMPS)
 
 
-def duckdb_rows(sql: str, tables_dir: str) -> tuple[list[str], list[tuple]]:
+# Spark result types and the DuckDB types the reference SQL must produce for them.
+SPARK_TO_DUCKDB = {
+    "bigint": "BIGINT",
+    "int": "INTEGER",
+    "string": "VARCHAR",
+    "double": "DOUBLE",
+    "boolean": "BOOLEAN",
+    "decimal(3,1)": "DECIMAL(3,1)",
+    "array<string>": "VARCHAR[]",
+}
+
+
+def _run(sql: str, tables_dir: str):
     con = duckdb.connect()
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{tables_dir}/{t}.parquet')")
-    rel = con.execute(sql)
+    return con.execute(sql)
+
+
+def duckdb_rows(sql: str, tables_dir: str) -> tuple[list[str], list[tuple]]:
+    rel = _run(sql, tables_dir)
     cols = [d[0] for d in rel.description]
     return cols, rel.fetchall()
 
@@ -52,9 +68,14 @@ def _close(a, b) -> bool:
 
 
 def assert_same_rows(spark_df, sql: str, tables_dir: str) -> int:
-    """Same column names and same multiset of rows (floats to 9 places); returns the row count."""
-    cols, expected = duckdb_rows(sql, tables_dir)
+    """Same column names and types and the same multiset of rows (floats to 9 places); returns the row count."""
+    rel = _run(sql, tables_dir)
+    cols = [d[0] for d in rel.description]
+    duck_types = [str(d[1]) for d in rel.description]
+    expected = rel.fetchall()
     assert list(spark_df.columns) == cols, (spark_df.columns, cols)
+    spark_types = [SPARK_TO_DUCKDB.get(f.dataType.simpleString(), f.dataType.simpleString()) for f in spark_df.schema.fields]
+    assert spark_types == duck_types, list(zip(cols, spark_types, duck_types))
     got = normalise(spark_df.collect())
     exp = normalise(expected)
     assert len(got) == len(exp), (len(got), len(exp))
