@@ -11,12 +11,13 @@ a fresh folder inside ``spark.checkpoint.dir`` unless given a folder.
 
 Run one from the command line::
 
-    python -m cinelytics.jobs top_n_by_genre /data/catalog --fmt tsv --show 20
+    python -m cinelytics.jobs top_n_by_genre /data/catalog --fmt tsv --set genre=Drama --show 20
 """
 
 from __future__ import annotations
 
 import argparse
+import ast
 import inspect
 import sys
 
@@ -490,18 +491,30 @@ def available_jobs() -> dict[str, object]:
     }
 
 
+def _parameter(text: str) -> tuple[str, object]:
+    name, _, value = text.partition("=")
+    try:
+        return name, ast.literal_eval(value)
+    except (ValueError, SyntaxError):
+        return name, value
+
+
 def main(argv: list[str] | None = None) -> int:
-    """``python -m cinelytics.jobs NAME DUMP_DIR [--fmt tsv] [--show N | --out PATH]``."""
+    """``python -m cinelytics.jobs NAME DUMP_DIR [--fmt tsv] [--set k=v ...] [--show N | --out PATH]``."""
     jobs = available_jobs()
     p = argparse.ArgumentParser(prog="cinelytics.jobs", description=__doc__.splitlines()[0])
     p.add_argument("job", choices=sorted(jobs))
     p.add_argument("dump_dir")
     p.add_argument("--fmt", default="parquet", choices=("parquet", "tsv", "csv"))
+    p.add_argument(
+        "--set", action="append", default=[], type=_parameter, metavar="NAME=VALUE",
+        help="job parameter, e.g. --set genre=Drama --set n=50 (values parsed as Python literals when possible)",
+    )
     p.add_argument("--show", type=int, default=20, help="rows to print when --out is not given")
     p.add_argument("--out", help="write the result as parquet to this folder instead of printing")
     args = p.parse_args(argv)
     spark = SparkSession.builder.appName(f"cinelytics-{args.job}").getOrCreate()
-    df = jobs[args.job](spark, args.dump_dir, fmt=args.fmt)
+    df = jobs[args.job](spark, args.dump_dir, fmt=args.fmt, **dict(args.set))
     if args.out:
         df.write.mode("errorifexists").parquet(args.out)
     else:

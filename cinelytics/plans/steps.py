@@ -274,7 +274,7 @@ def union_all(spark, dump_dir, fmt="parquet") -> DataFrame:
 def clean_null_marker_step(spark, dump_dir, fmt="parquet") -> DataFrame:
     """Localized titles' region and language with the missing marker removed."""
     raw = _catalog(spark, dump_dir, fmt).raw("title_akas")
-    return raw.select("titleId", "region", "language").select(
+    return raw.select(
         "titleId", clean_null_marker("region").alias("region"), clean_null_marker("language").alias("language")
     )
 
