@@ -55,7 +55,7 @@ def degrees_of_separation(principals: DataFrame, source: str | None = None, max_
     if source is None:
         start = most_connected_performer(edges)
     else:
-        start = spark.createDataFrame([(source,)], "nconst string")
+        start = spark.range(1).select(F.lit(source).cast("string").alias("nconst"))
         start = start.join(edges.select("nconst"), "nconst", "left_semi").distinct()
     frontier = materialize(start.select("nconst", F.lit(0).alias("distance")))
     hot = hot_keys(edges, "nconst")

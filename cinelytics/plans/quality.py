@@ -128,7 +128,7 @@ def referential_integrity_report(catalog) -> DataFrame:
         _reference_checks(to_titles, c.basics.select(F.col("tconst").alias("id"))),
         _reference_checks(to_people, c.names.select(F.col("nconst").alias("id"))),
     )
-    relations = spark.createDataFrame([(r,) for r in REFERENCE_RELATIONS], "relation string")
+    relations = spark.range(1).select(F.explode(F.array(*[F.lit(r) for r in REFERENCE_RELATIONS])).alias("relation"))
     return relations.join(found, "relation", "left").select(
         "relation",
         F.coalesce("references", F.lit(0)).cast("long").alias("references"),

@@ -22,24 +22,31 @@ def tables(data_root):
     return f"{data_root}/sf0.01"
 
 
-@pytest.mark.parametrize(
-    "name",
-    [
-        "top_n_by_genre",
-        "avg_rating_by_genre",
-        "avg_rating_by_actor",
-        "rating_buckets",
-        "series_episode_names",
-        "rank_all_titles",
-        "top_n_every_genre",
-        "cast_list_bracketed",
-        "null_marker_profile",
-        "referential_integrity_report",
-    ],
-)
+# Jobs that write files or run to completion on their own (streams, model
+# fitting, iterative rounds, reports that collect) are left out; their plans
+# are made of the same operators.
+_ACTIVE = {
+    "stats_report",
+    "partition_profile",
+    "export_samples",
+    "quarantine_malformed_values",
+    "streaming_load_principals",
+    "streaming_credit_counts",
+    "streaming_genre_ratings",
+    "degrees_of_separation",
+    "collaboration_components",
+    "person_rank",
+    "rating_predictor",
+    "upsert_ratings_snapshot",
+}
+LAZY_JOBS = sorted(n for n in jobs.available_jobs() if n not in _ACTIVE)
+
+
+@pytest.mark.parametrize("name", LAZY_JOBS)
 def test_no_python_evaluation(spark, tables, name):
     plan = _plan(getattr(jobs, name)(spark, tables))
-    assert "EvalPython" not in plan and "ArrowEvalPython" not in plan and "PythonUDF" not in plan
+    for node in ("EvalPython", "PythonUDF", "MapInPandas", "FlatMapGroupsInPandas", "applySchemaToPythonRDD"):
+        assert node not in plan, node
 
 
 def test_top_n_is_a_per_task_top_k(spark, tables):
