@@ -103,3 +103,9 @@ def test_rank(principals):
     for u in linked:
         assert abs(got[u] - s[idx[u]]) <= 1e-6 * s[idx[u]]
     assert abs(sum(got.values()) - 1.0) < 1e-9
+
+
+def test_distances_from_a_given_performer(principals):
+    got = {r["nconst"]: r["distance"] for r in graphs.degrees_of_separation(principals, source="nmf").collect()}
+    assert got == {"nmf": 0, "nmg": 1}
+    assert graphs.degrees_of_separation(principals, source="nmunknown").count() == 0

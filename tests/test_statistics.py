@@ -123,3 +123,21 @@ def test_report_counts_equal_each_query(spark, data_root):
         "living_persons": jobs.living_persons(spark, tables, as_of_year=2024).count(),
         "series_episode_names": jobs.series_episode_names(spark, tables).count(),
     }
+
+
+def test_one_series_titles_joined(spark, scratch):
+    from cinelytics.plans import series
+
+    # Made-up series with one missing episode title and a comma inside a title.
+    basics = [
+        ("tt0000030", "tvEpisode", "b, part two", "x", "0", M, M, M, M),
+        ("tt0000031", "tvEpisode", "a", "x", "0", M, M, M, M),
+        ("tt0000032", "tvEpisode", "a", "x", "0", M, M, M, M),
+    ]
+    episodes = [("tt0000030", "tt0000040", "1", "1"), ("tt0000031", "tt0000040", "1", "2"),
+                ("tt0000032", "tt0000040", "1", "3"), ("tt0000033", "tt0000040", "1", "4")]
+    cat = write_tables(spark, scratch, {"title_basics": basics, "title_episode": episodes})
+    got = [tuple(r) for r in series.series_titles_joined(cat.basics, cat.episodes).collect()]
+    assert got == [("tt0000040", "a,a,b, part two")]
+    none = [tuple(r) for r in series.series_titles_joined(cat.basics, cat.episodes, "tt0000099").collect()]
+    assert none == [("tt0000099", "")]
