@@ -5,6 +5,7 @@ from __future__ import annotations
 import gzip
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from cinelytics.sources import DUMPS, Catalog, write_delimited
@@ -70,3 +71,17 @@ def test_write_and_read_back(spark, scratch):
         # A second write overwrites the folder rather than adding to it.
         write_delimited(spec.encode(decoded), f"{out}/title.basics.{fmt}", fmt)
         assert Catalog(spark, out, fmt=fmt).basics.count() == decoded.count()
+
+
+@pytest.mark.parametrize("fmt", ["tsv", "csv"])
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_every_dump_through_text(spark, data_root, scratch, tables, fmt):
+    source = Catalog(spark, f"{data_root}/{tables}")
+    for name, spec in DUMPS.items():
+        # The stored rows, unchanged, in a text form.
+        write_delimited(source.raw(name), f"{scratch}/{tables}/{spec.stem}.{fmt}", fmt, files=None)
+    text = Catalog(spark, f"{scratch}/{tables}", fmt=fmt)
+    for name in DUMPS:
+        got = sorted(map(repr, text.table(name).collect()))
+        want = sorted(map(repr, source.table(name).collect()))
+        assert got == want, name
