@@ -112,7 +112,9 @@ def top_credited_people(principals: DataFrame, names: DataFrame, k: int = 100) -
     # At most k rows remain, so numbering them in one window is cheap.
     position = F.row_number().over(Window.orderBy(F.col("titles").desc(), F.col("nconst").asc()))
     top = top.withColumn("position", position.cast("int"))
-    named = semi_join(person_names(names), top, "nconst", right_row_bound=k)
+    # Narrow the people table to the winners first (a broadcast of at most k
+    # ids), then drop repeated people rows among those few.
+    named = semi_join(names.select("nconst", "primaryName"), top, "nconst", right_row_bound=k).dropDuplicates(["nconst"])
     return top.join(named, "nconst", "left").select("position", "nconst", "titles", "primaryName")
 
 
