@@ -195,6 +195,18 @@ def avg_rating_by_writer(spark, dump_dir, fmt="parquet") -> DataFrame:
 # --- people ------------------------------------------------------------------
 
 
+def career_span(spark, dump_dir, fmt="parquet") -> DataFrame:
+    """Per person: credited titles and the first and last release year among them."""
+    c = open_catalog(spark, dump_dir, fmt)
+    return people.career_span(c.principals, c.basics)
+
+
+def crew_size_by_title_type(spark, dump_dir, fmt="parquet") -> DataFrame:
+    """Mean and largest director and writer list sizes per title type."""
+    c = open_catalog(spark, dump_dir, fmt)
+    return people.crew_size_by_title_type(c.crew, c.basics)
+
+
 def profession_counts(spark, dump_dir, fmt="parquet") -> DataFrame:
     """People and living people per profession."""
     return people.profession_counts(open_catalog(spark, dump_dir, fmt).names)

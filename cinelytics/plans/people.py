@@ -132,6 +132,38 @@ def person_genre_counts(principals: DataFrame, basics: DataFrame) -> DataFrame:
     return g.groupBy("nconst", "genre").agg(F.count(F.lit(1)).alias("titles"))
 
 
+def career_span(principals: DataFrame, basics: DataFrame) -> DataFrame:
+    """Per person: distinct credited titles, and the first and last release year among them.
+
+    Credits are reduced to distinct ``(person, title)`` pairs (partitioned by
+    title, which the join to titles reuses) before the per-person
+    aggregation combines rows map-side.  Titles without a release year count
+    as titles but not towards the years; people whose titles are all missing
+    from the titles dump are absent.
+    """
+    pairs = principals.select("nconst", "tconst").repartition("tconst").distinct()
+    dated = pairs.join(basics.select("tconst", "startYear"), "tconst", "inner")
+    return dated.groupBy("nconst").agg(
+        F.count(F.lit(1)).alias("titles"),
+        F.min("startYear").alias("first_year"),
+        F.max("startYear").alias("last_year"),
+    )
+
+
+def crew_size_by_title_type(crew: DataFrame, basics: DataFrame) -> DataFrame:
+    """Per title type: titles with a crew row, and the mean and largest numbers of directors and writers."""
+    sized = crew.select("tconst", F.size("directors").alias("d"), F.size("writers").alias("w")).join(
+        basics.select("tconst", "titleType"), "tconst", "inner"
+    )
+    return sized.groupBy("titleType").agg(
+        F.count(F.lit(1)).alias("titles"),
+        F.avg(F.col("d").cast("double")).alias("mean_directors"),
+        F.max("d").cast("int").alias("max_directors"),
+        F.avg(F.col("w").cast("double")).alias("mean_writers"),
+        F.max("w").cast("int").alias("max_writers"),
+    )
+
+
 def _rating_by_crew_role(crew: DataFrame, ratings: DataFrame, names: DataFrame, role: str) -> DataFrame:
     rated = rated_titles(ratings).select("tconst", "averageRating")
     members = crew_members(crew, role).join(rated, "tconst", "inner")
@@ -270,3 +302,16 @@ SELECT p.tconst, '[' || coalesce(string_agg(n.primaryName, ',' ORDER BY p.orderi
 FROM d_title_principals p LEFT JOIN {_NAMES_ONCE_SQL} n ON p.nconst = n.nconst
 GROUP BY p.tconst
 """
+
+CAREER_SPAN_SQL = duckdb_decoded_views("title_principals", "title_basics") + """,
+p AS (SELECT DISTINCT nconst, tconst FROM d_title_principals)
+SELECT p.nconst, count(*) AS titles, min(b.startYear) AS first_year, max(b.startYear) AS last_year
+FROM p JOIN d_title_basics b ON p.tconst = b.tconst GROUP BY p.nconst
+"""
+
+CREW_SIZE_BY_TITLE_TYPE_SQL = duckdb_decoded_views("title_crew", "title_basics") + """
+SELECT b.titleType, count(*) AS titles,
+       CAST(avg(len(c.directors)) AS DOUBLE) AS mean_directors, CAST(max(len(c.directors)) AS INTEGER) AS max_directors,
+       CAST(avg(len(c.writers)) AS DOUBLE) AS mean_writers, CAST(max(len(c.writers)) AS INTEGER) AS max_writers
+FROM d_title_crew c JOIN d_title_basics b ON c.tconst = b.tconst GROUP BY b.titleType
+"""
