@@ -10,12 +10,22 @@ the plan and makes the round survive executor loss.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
 from cinelytics.session import checkpoint_root
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the reliable checkpoint folder and continue from the written copy."""
+    """Write ``df`` to the reliable checkpoint folder and continue from the written copy.
+
+    The rows are cached while they are checkpointed: writing checkpoint files
+    is a second pass over the data, which then reads the cache instead of
+    computing the round again.
+    """
     checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return cached.checkpoint(eager=True)
+    finally:
+        cached.unpersist()

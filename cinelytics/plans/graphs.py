@@ -119,6 +119,7 @@ def person_rank(
     damping: float = DAMPING,
     tolerance: float = 1e-5,
     max_rounds: int = 300,
+    check_every: int = 3,
 ) -> DataFrame:
     """Stationary importance of each linked performer in the weighted co-acting graph.
 
@@ -130,9 +131,10 @@ def person_rank(
     Performers with no link are left out.  Iterates
     ``score = (1 - d)/N + d * received`` until the largest relative change of
     a round is below ``tolerance`` (the remaining error is then within about
-    ``tolerance * d / (1 - d)``).  Every round is checkpointed: a round's
-    plan reads the previous scores several times, so without a cut the plan
-    would grow exponentially.
+    ``tolerance * d / (1 - d)``), measured every ``check_every`` rounds.
+    Every round is
+    checkpointed: a round's plan reads the previous scores several times, so
+    without a cut the plan would grow exponentially.
     """
     edges = acting_edges(principals)
     sizes = edges.groupBy("tconst").agg(F.count(F.lit(1)).alias("size"))
@@ -158,8 +160,10 @@ def person_rank(
             F.col("score").alias("previous"),
         )
         nxt = materialize(nxt)
-        delta = nxt.agg(F.max(F.abs(F.col("score") - F.col("previous")) / F.col("previous"))).first()[0]
         state = nxt.drop("previous")
+        if (i + 1) % check_every:
+            continue
+        delta = nxt.agg(F.max(F.abs(F.col("score") - F.col("previous")) / F.col("previous"))).first()[0]
         log.info("rank round %d: largest relative change %.3g", i + 1, delta)
         if delta is not None and delta < tolerance:
             break
