@@ -201,6 +201,12 @@ def career_span(spark, dump_dir, fmt="parquet") -> DataFrame:
     return people.career_span(c.principals, c.basics)
 
 
+def credits_by_decade(spark, dump_dir, fmt="parquet") -> DataFrame:
+    """Credit rows and distinct people per release decade and category."""
+    c = open_catalog(spark, dump_dir, fmt)
+    return people.credits_by_decade(c.principals, c.basics)
+
+
 def crew_size_by_title_type(spark, dump_dir, fmt="parquet") -> DataFrame:
     """Mean and largest director and writer list sizes per title type."""
     c = open_catalog(spark, dump_dir, fmt)

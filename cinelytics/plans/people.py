@@ -150,6 +150,24 @@ def career_span(principals: DataFrame, basics: DataFrame) -> DataFrame:
     )
 
 
+def credits_by_decade(principals: DataFrame, basics: DataFrame) -> DataFrame:
+    """Per release decade and credit category: credit rows and distinct people.
+
+    Credits of titles missing from the titles dump or without a release
+    year are left out.  The distinct count first shuffles on
+    ``(decade, category, person)``, so the few large groups are spread by
+    person before being combined.
+    """
+    dated = basics.where(F.col("startYear").isNotNull()).select(
+        "tconst", (F.col("startYear") - F.col("startYear") % 10).cast("int").alias("decade")
+    )
+    credits = principals.select("tconst", "nconst", "category").join(dated, "tconst", "inner")
+    return credits.groupBy("decade", "category").agg(
+        F.count(F.lit(1)).alias("credits"),
+        F.count_distinct("nconst").alias("people"),
+    )
+
+
 def crew_size_by_title_type(crew: DataFrame, basics: DataFrame) -> DataFrame:
     """Per title type: titles with a crew row, and the mean and largest numbers of directors and writers."""
     sized = crew.select("tconst", F.size("directors").alias("d"), F.size("writers").alias("w")).join(
@@ -315,3 +333,11 @@ SELECT b.titleType, count(*) AS titles,
        CAST(avg(len(c.writers)) AS DOUBLE) AS mean_writers, CAST(max(len(c.writers)) AS INTEGER) AS max_writers
 FROM d_title_crew c JOIN d_title_basics b ON c.tconst = b.tconst GROUP BY b.titleType
 """
+
+CREDITS_BY_DECADE_SQL = duckdb_decoded_views("title_principals", "title_basics") + """
+SELECT CAST(b.startYear - b.startYear % 10 AS INTEGER) AS decade, p.category,
+       count(*) AS credits, count(DISTINCT p.nconst) AS people
+FROM d_title_principals p JOIN d_title_basics b ON p.tconst = b.tconst
+WHERE b.startYear IS NOT NULL
+GROUP BY 1, 2
+"""
