@@ -75,8 +75,7 @@ def people_without_credits(names: DataFrame, principals: DataFrame, crew: DataFr
     """People rows (exact repeats once) whose id occurs in no credit row and no crew list."""
     referenced = (
         principals.select("nconst")
-        .unionByName(crew.select(F.explode("directors").alias("nconst")))
-        .unionByName(crew.select(F.explode("writers").alias("nconst")))
+        .unionByName(crew.select(F.explode(F.concat("directors", "writers")).alias("nconst")))
         .where(F.col("nconst").isNotNull())
         .distinct()
     )

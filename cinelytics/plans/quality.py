@@ -102,6 +102,16 @@ def _tagged(relation: str, ids: DataFrame) -> DataFrame:
     return ids.select(F.lit(relation).alias("relation"), "id")
 
 
+def _tagged_many(df: DataFrame, relations: dict[str, Column]) -> DataFrame:
+    """``relation, id`` rows for several id columns or lists of one table, from a single scan."""
+    def tag(relation: str):
+        return lambda x: F.struct(F.lit(relation).alias("relation"), x.alias("id"))
+
+    tagged = [F.transform(ids, tag(relation)) for relation, ids in relations.items()]
+    row = F.explode(F.flatten(F.array(*tagged))).alias("t")
+    return df.select(row).select("t.relation", "t.id")
+
+
 def referential_integrity_report(catalog) -> DataFrame:
     """For each documented reference between dumps: references, dangling ones, and distinct dangling ids.
 
@@ -113,16 +123,17 @@ def referential_integrity_report(catalog) -> DataFrame:
     spark = c.spark
     to_titles = union_all(
         _tagged("ratings_title", c.ratings.select(F.col("tconst").alias("id"))),
-        _tagged("episode_title", c.episodes.select(F.col("tconst").alias("id"))),
-        _tagged("episode_parent", c.episodes.select(F.col("parentTconst").alias("id"))),
+        _tagged_many(
+            c.episodes,
+            {"episode_title": F.array(F.col("tconst")), "episode_parent": F.array(F.col("parentTconst"))},
+        ),
         _tagged("principals_title", c.principals.select(F.col("tconst").alias("id"))),
         _tagged("akas_title", c.akas.select(F.col("titleId").alias("id"))),
         _tagged("known_for_title", c.names.select(F.explode("knownForTitles").alias("id"))),
     )
     to_people = union_all(
         _tagged("principals_person", c.principals.select(F.col("nconst").alias("id"))),
-        _tagged("crew_director", c.crew.select(F.explode("directors").alias("id"))),
-        _tagged("crew_writer", c.crew.select(F.explode("writers").alias("id"))),
+        _tagged_many(c.crew, {"crew_director": F.col("directors"), "crew_writer": F.col("writers")}),
     )
     found = union_all(
         _reference_checks(to_titles, c.basics.select(F.col("tconst").alias("id"))),
