@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinelytics.llm.text import WORD_BYTES, read_table
+from cinelytics.llm.text import WORD_BYTES, few_rows, read_table, stored
 
 #: Labelled rows that the model is fitted on, at most; which ones depends on a hash of their ids.
 TRAINING_ROWS = 20_000
@@ -27,8 +27,9 @@ MOST_TERMS = 50_000
 #: Lengths of the beginnings of words that are terms.
 STEMS = (4, 5, 6)
 #: Times log-likelihood by which a term must tell toxic texts from others.
-LEAST_EVIDENCE = 9.0
-RIDGE = 0.02
+LEAST_EVIDENCE = 13.0
+#: Pull on every weight towards 0, which leaves terms without a weight that others explain.
+SPARSITY = 0.5
 
 
 def text_words(text: str | None) -> set[str]:
@@ -55,8 +56,11 @@ class SeverityModel:
         return [1 / (1 + float(np.exp(min(50.0, t - score)))) for t in self.thresholds]
 
 
-def fit_cumulative_link(rows: np.ndarray, columns: np.ndarray, grades: np.ndarray, n_terms: int, steps: int = 400) -> tuple[np.ndarray, np.ndarray]:
-    """Weights and thresholds for texts ``rows`` that have the terms ``columns``, by gradient steps with a ridge penalty."""
+def fit_cumulative_link(rows: np.ndarray, columns: np.ndarray, grades: np.ndarray, n_terms: int, steps: int = 600) -> tuple[np.ndarray, np.ndarray]:
+    """Weights and thresholds for texts ``rows`` that have the terms ``columns``, by gradient steps.
+
+    Weights aren't negative: a term can speak for a higher grade or say nothing.
+    """
     n, levels = len(grades), int(grades.max(initial=1))
     weights = np.zeros(n_terms)
     exceeds = grades[:, None] > np.arange(levels)
@@ -68,21 +72,24 @@ def fit_cumulative_link(rows: np.ndarray, columns: np.ndarray, grades: np.ndarra
         # Each threshold is a yes-or-no question about the same score; their losses add up.
         wrong = 1 / (1 + np.exp(np.clip(thresholds - score[:, None], -50, 50))) - exceeds
         slope = np.concatenate(
-            [np.bincount(columns, weights=wrong.sum(axis=1)[rows], minlength=n_terms) + RIDGE * weights, -wrong.sum(axis=0)]
+            [np.bincount(columns, weights=wrong.sum(axis=1)[rows], minlength=n_terms) + SPARSITY, -wrong.sum(axis=0)]
         )
         moments[0] = 0.9 * moments[0] + 0.1 * slope
         moments[1] = 0.999 * moments[1] + 0.001 * slope**2
         move = 0.1 * moments[0] / (1 - 0.9**step) / (np.sqrt(moments[1] / (1 - 0.999**step)) + 1e-8)
-        weights -= move[:n_terms]
+        weights = np.maximum(0.0, weights - move[:n_terms])
         thresholds = np.maximum.accumulate(thresholds - move[n_terms:])
     return weights, thresholds
 
 
 def _word_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        found = [sorted({t for w in text_words(x) for t in terms(w)}) for x in batch.column("text").to_pylist()]
+    for batch in few_rows(batches):
+        found = [text_words(x) for x in batch.column("text").to_pylist()]
+        longest = [max(w, key=lambda x: (len(x), x), default="") for w in found]
+        listed = [sorted({t for x in w for t in terms(x)}) for w in found]
         yield pa.RecordBatch.from_arrays(
-            [batch.column("id"), batch.column("toxic"), pa.array(found, pa.list_(pa.string()))], names=["id", "toxic", "terms"]
+            [batch.column("id"), batch.column("toxic"), pa.array(longest, pa.string()), pa.array(listed, pa.list_(pa.string()))],
+            names=["id", "toxic", "longest", "terms"],
         )
 
 
@@ -92,6 +99,8 @@ def fit_severity(docs: DataFrame, labels: DataFrame, training_rows: int = TRAINI
     The labels say whether a text is toxic, not how much.  Grades for training come from
     the words: terms that stand in toxic texts alone are the evidence, and the half of the
     toxic texts with more distinct pieces of it gets grade 2, the other half grade 1.
+    Copies of a text would make all of its words look telling, so of texts with the same
+    longest word and label one is used.
     Without labels of both kinds nothing can be learned, and every text gets severity 0.
     """
     chosen = (
@@ -99,36 +108,36 @@ def fit_severity(docs: DataFrame, labels: DataFrame, training_rows: int = TRAINI
         .groupBy(F.col("doc_id").alias("id")).agg(F.max("toxic").alias("toxic"))
         .orderBy(F.xxhash64("id"), "id").limit(training_rows)
     )
-    sample = (
+    rows = (
         docs.select("doc_id", "text").join(F.broadcast(chosen), F.col("doc_id") == F.col("id"))
-        .select("id", "toxic", "text").mapInArrow(_word_lists, "id long, toxic int, terms array<string>")
-    ).persist()
+        .select("id", "toxic", "text").mapInArrow(_word_lists, "id long, toxic int, longest string, terms array<string>")
+        .dropDuplicates(["longest", "toxic"])
+    )
+    sample = stored(rows, "labelled")
     n, toxic = sample.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
     if not 0 < toxic < n:
-        sample.unpersist()
         return SeverityModel({}, (50.0, 50.0))
     prior = toxic / n
     evidence = _log_likelihood(F.col("bad"), F.col("n"), prior)
     telling = (
         sample.select("toxic", F.explode("terms").alias("term"))
         .groupBy("term").agg(F.count("*").alias("n"), F.sum("toxic").alias("bad"))
-        .where((evidence >= LEAST_EVIDENCE) & (F.col("bad") > prior * F.col("n")))
+        .where((evidence >= LEAST_EVIDENCE) & (2 * F.col("bad") > F.col("n")))
         .orderBy(F.desc(evidence), "term").limit(MOST_TERMS)
     )
     vocabulary = [(r["term"], i, r["bad"] == r["n"] and "*" not in r["term"]) for i, r in enumerate(telling.collect())]
     known = docs.sparkSession.createDataFrame(vocabulary, "term string, column int, piece boolean")
-    texts = sample.select("id", "toxic").orderBy("id").toPandas()
+    texts = sample.select("id", "toxic").orderBy("id").toArrow()
     pairs = (
         sample.select("id", F.explode("terms").alias("term")).join(F.broadcast(known), "term")
-        .select("id", "column", "piece").toPandas()
+        .select("id", "column", "piece").toArrow()
     )
-    sample.unpersist()
-    rows, columns = texts["id"].searchsorted(pairs["id"]), pairs["column"].to_numpy()
+    rows, columns = np.searchsorted(texts["id"].to_numpy(), pairs["id"].to_numpy()), pairs["column"].to_numpy()
     bad = texts["toxic"].to_numpy()
-    pieces = np.bincount(rows[pairs["piece"]], minlength=len(bad))
+    pieces = np.bincount(rows[pairs["piece"].to_numpy()], minlength=len(bad))
     grades = bad + (bad & (pieces > np.median(pieces[bad == 1])))
     weights, thresholds = fit_cumulative_link(rows, columns, grades, len(vocabulary))
-    return SeverityModel({t: float(weights[i]) for t, i, _ in vocabulary}, tuple(map(float, thresholds)))
+    return SeverityModel({t: float(weights[i]) for t, i, _ in vocabulary if weights[i] > 0}, tuple(map(float, thresholds)))
 
 
 def _log_likelihood(bad: Column, n: Column, prior: float) -> Column:
@@ -149,11 +158,11 @@ def grade(docs: DataFrame, model: SeverityModel) -> DataFrame:
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        @lru_cache(1 << 20)
+        @lru_cache(1 << 18)
         def weight(word: str) -> float:
             return sum(model.weights.get(t, 0.0) for t in terms(word))
 
-        for batch in batches:
+        for batch in few_rows(batches):
             found = [text_words(x) for x in batch.column("text").to_pylist()]
             above = [model.above(sum(map(weight, sorted(w)))) if w else [0.0] for w in found]
             yield pa.RecordBatch.from_arrays(

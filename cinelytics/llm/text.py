@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
@@ -26,6 +29,13 @@ def words(utf8: bytes) -> list[bytes]:
     return utf8.translate(WORD_BYTES).split()
 
 
+def few_rows(batches: Iterable[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of ``rows`` at most, so that what is derived from their texts stays small."""
+    for batch in batches:
+        for first in range(0, batch.num_rows, rows):
+            yield batch.slice(first, rows)
+
+
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` to a fresh folder on the cluster's shared storage and continue from the written copy.
 
