@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinelytics.llm.components import connected_components
-from cinelytics.llm.text import read_table, stored
+from cinelytics.llm.text import few_rows, read_table, stored
 
 #: Pairs with a similarity of 0.8 miss every band with a probability of about 1e-7.
 BANDS = 40
@@ -39,6 +39,7 @@ PIVOTS = 32
 _LOWER = bytes(b + 32 if 0x41 <= b <= 0x5A else b for b in range(256))
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _FOLD = np.uint64(0xD6E8FEB86659FD93)
+_UNFILLED = np.uint64(2**64 - 1)
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -49,7 +50,7 @@ def _mixed(x: np.ndarray) -> np.ndarray:
 
 class _WordHashes(dict):
     def __missing__(self, word: bytes) -> int:
-        if len(self) > 1 << 20:
+        if len(self) > 1 << 18:
             self.clear()
         self[word] = value = xxhash.xxh3_64_intdigest(word)
         return value
@@ -70,28 +71,30 @@ def shingle_set(utf8: bytes | None, size: int, hashes: dict[bytes, int]) -> np.n
 
 def sketch(shingles: np.ndarray, places: int) -> np.ndarray:
     """Fast similarity sketch of a set that isn't empty: one hash for each place."""
-    filled = np.zeros(places, dtype=np.uint64)
-    empty = np.ones(places, dtype=bool)
+    smallest = np.full(places, _UNFILLED)
     for turn in range(2 * places):
         drawn = _mixed(shingles ^ _mixed(np.array([turn + 1], dtype=np.uint64)))
-        # In the later rounds all shingles aim at one place, which therefore can't stay empty.
-        place = drawn % np.uint64(places) if turn < places else np.full(len(drawn), turn - places, dtype=np.uint64)
-        keyed = np.sort((place << np.uint64(48)) | (_mixed(drawn) >> np.uint64(16)))
-        place = (keyed >> np.uint64(48)).astype(np.intp)
-        first = np.flatnonzero(np.diff(place, prepend=-1))
-        first = first[empty[place[first]]]
-        filled[place[first]] = keyed[first] + np.uint64(turn)
-        empty[place[first]] = False
-        if not empty.any():
+        if turn < places:
+            place = ((drawn >> np.uint64(32)) * np.uint64(places) >> np.uint64(32)).astype(np.intp)
+            if turn:
+                aimed = smallest[place] == _UNFILLED
+                place, drawn = place[aimed], drawn[aimed]
+        else:
+            # In the later rounds all shingles aim at one place, which therefore can't stay empty.
+            place = np.full(len(drawn), turn - places)
+            drawn = drawn[smallest[place] == _UNFILLED]
+            place = place[: len(drawn)]
+        np.minimum.at(smallest, place, drawn)
+        if not (smallest == _UNFILLED).any():
             break
-    return filled
+    return smallest
 
 
 def _sketches(size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = _WordHashes()
         numbers = np.arange(BANDS, dtype=np.uint64)
-        for batch in batches:
+        for batch in few_rows(batches):
             counts, sets, bands = [], [], []
             for text in batch.column("text").to_pylist():
                 shingles = shingle_set(text, size, hashes)
