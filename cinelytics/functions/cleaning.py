@@ -21,9 +21,9 @@ from pyspark.sql import functions as F
 NULL_MARKER = "\\N"
 
 # A whole number: optional sign, then ASCII decimal digits, nothing else.
-_WHOLE_NUMBER = r"^[+-]?[0-9]+$"
+_WHOLE_NUMBER = r"^[+-]?[0-9]+\z"
 # A rating: digits with at most one decimal place.
-_ONE_DECIMAL = r"^[0-9]+(\.[0-9])?$"
+_ONE_DECIMAL = r"^[0-9]+(\.[0-9])?\z"
 # What a list cleaner deletes: either bracket, or the two-character marker.
 _LIST_NOISE = r"[\[\]]|\\N"
 

@@ -463,12 +463,16 @@ def upsert_ratings_snapshot(spark, dump_dir, store_dir, fmt="parquet") -> DataFr
 
 
 def stream_source(dump_dir: str, table: str, fmt: str = "parquet") -> str:
-    """Glob matching a dump's files under ``dump_dir``, for a file stream source."""
+    """Glob matching a dump's files under ``dump_dir``, for a file stream source.
+
+    A name may go on after a dot or a hyphen (``title_ratings-2.parquet``), which
+    leaves out other tables whose names begin in the same way.
+    """
     spec = DUMPS[table]
     root = dump_dir.rstrip("/")
     if fmt == "parquet":
-        return f"{root}/{spec.name}*.parquet"
-    return f"{root}/{spec.stem}*.{fmt}*"
+        return f"{root}/{spec.name}{{,[.-]*}}.parquet"
+    return f"{root}/{spec.stem}{{,[.-]*}}.{fmt}{{,.gz}}"
 
 
 def streaming_load_principals(spark, dump_dir, out_dir=None, fmt="parquet") -> DataFrame:

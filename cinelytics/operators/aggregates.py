@@ -24,7 +24,8 @@ def exact_mean(c: Column | str) -> Column:
     accumulation noise and does not depend on how rows are partitioned.
     """
     c = _col(c)
-    return F.sum(c).cast("double") / F.count(c)
+    # The wider type leaves room for the sum of more rows than any table has, within a long.
+    return F.sum(c.cast("decimal(8,1)")).cast("double") / F.count(c)
 
 
 def group_mean(df: DataFrame, keys: Sequence[str], value: str, alias: str) -> DataFrame:

@@ -24,6 +24,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cinelytics.operators.iterative import materialize
 from cinelytics.operators.relational import bounded_broadcast
 
 # Partition id sits in the upper bits of monotonically_increasing_id and the
@@ -160,10 +161,11 @@ def global_positions(
 ) -> DataFrame:
     """Add a 1-based ``position`` over a total order of the whole table.
 
-    The table is range-partitioned on the sort key into a fixed number of
-    partitions (a fixed count keeps the layout identical for both uses
-    below), sorted within each partition, and numbered locally; per-partition
-    row counts (one small row per partition) give each partition's offset.
+    The table is range-partitioned on the sort key, sorted within each
+    partition and numbered locally.  That layout is written once, because
+    Spark draws new range bounds whenever it partitions again; the written
+    rows then give both the positions and, as one small row per partition,
+    each partition's offset.
     Ties of a hot value are split over partitions by the rest of the key, so
     no task receives more than its share of rows.  With ``total`` set, the
     table's row count is added as that column, from the same small table.
@@ -181,6 +183,7 @@ def global_positions(
         "__local",
         F.col("__local") - F.shiftleft(F.col("__pid").cast("long"), _RECORD_BITS),
     )
+    local = materialize(local)
     counts = local.groupBy("__pid").agg(F.count(F.lit(1)).alias("__rows"))
     w = Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(

@@ -105,14 +105,15 @@ def semi_join(
     """Left rows whose key occurs on the right; right duplicates never multiply rows."""
     right_key = right_key or left_key
     keys = right.select(F.col(right_key).alias("__semi_key"))
-    keys = bounded_broadcast(keys, right_row_bound)
+    # A key with very many rows on the right reaches the join as one row.
+    keys = keys.distinct() if right_row_bound is None else bounded_broadcast(keys, right_row_bound)
     return left.join(keys, F.col(left_key) == F.col("__semi_key"), "left_semi")
 
 
 def anti_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str | None = None) -> DataFrame:
     """Left rows whose key occurs nowhere on the right (null keys never match)."""
     right_key = right_key or left_key
-    keys = right.select(F.col(right_key).alias("__anti_key")).where(F.col("__anti_key").isNotNull())
+    keys = right.select(F.col(right_key).alias("__anti_key")).where(F.col("__anti_key").isNotNull()).distinct()
     return left.join(keys, F.col(left_key) == F.col("__anti_key"), "left_anti")
 
 

@@ -166,5 +166,5 @@ def person_rank(
         delta = nxt.agg(F.max(F.abs(F.col("score") - F.col("previous")) / F.col("previous"))).first()[0]
         log.info("rank round %d: largest relative change %.3g", i + 1, delta)
         if delta is not None and delta < tolerance:
-            break
-    return state.select("nconst", "score")
+            return state.select("nconst", "score")
+    raise RuntimeError(f"scores still change by more than {tolerance} after {max_rounds} rounds")

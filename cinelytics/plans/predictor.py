@@ -37,9 +37,6 @@ CREDIT_CATEGORIES = (
     "archive_sound",
 )
 
-#: Longest runtime, in minutes, a feature takes at face value.
-MAX_RUNTIME = 1440
-
 _NUMERIC = ["startYear", "runtimeMinutes", "credits", "people"] + [f"n_{c}" for c in CREDIT_CATEGORIES]
 
 
@@ -54,8 +51,8 @@ def title_features(basics: DataFrame, principals: DataFrame) -> DataFrame:
         "tconst",
         F.coalesce("titleType", F.lit("unknown")).alias("titleType"),
         F.col("startYear").cast("double").alias("startYear"),
-        # Runtimes beyond a day are data errors; capping keeps them from dominating.
-        F.least(F.col("runtimeMinutes"), F.lit(MAX_RUNTIME)).cast("double").alias("runtimeMinutes"),
+        # On a log scale, a runtime of weeks doesn't dominate.
+        F.log1p(F.col("runtimeMinutes").cast("double")).alias("runtimeMinutes"),
         F.coalesce(F.col("isAdult").cast("double"), F.lit(0.0)).alias("adult"),
         F.col("startYear").isNull().cast("double").alias("year_missing"),
         F.col("runtimeMinutes").isNull().cast("double").alias("runtime_missing"),

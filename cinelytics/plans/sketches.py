@@ -1,8 +1,7 @@
 """Approximate counting over credits, with exactness where the answer is small.
 
-Spark's HyperLogLog++ sketch gives mergeable distinct-count estimates in one
-pass and fixed memory per group.  Small groups are then recounted exactly,
-restricted to just those groups, so small answers carry no sketch error.
+Theta sketches give mergeable distinct counts in one pass and fixed memory per
+group.  A sketch that has not filled up holds every value, so its count is exact.
 """
 
 from __future__ import annotations
@@ -10,32 +9,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Estimates below this are recounted exactly.  Far above 100, the largest
-#: count that must be exact, so sketch error cannot hide a small group.
-EXACT_RECOUNT_BELOW = 1_000
+#: A sketch keeps up to two to this power values; beyond, its relative error is about 0.4%.
+SKETCH_BITS = 16
 
 
-def approx_distinct_people_per_category(
-    principals: DataFrame, relative_error: float = 0.01, exact_below: int = EXACT_RECOUNT_BELOW
-) -> DataFrame:
-    """Estimated distinct people per credit category; small categories counted exactly.
-
-    One sketch aggregation per category (relative standard error
-    ``relative_error``), then an exact distinct count over only the
-    categories whose estimate is below ``exact_below``.
-    """
-    est = principals.groupBy("category").agg(
-        F.approx_count_distinct("nconst", rsd=relative_error).alias("estimate")
-    )
-    small = est.where(F.col("estimate") < exact_below).select("category")
-    exact = (
-        principals.join(small, "category", "left_semi")
-        .groupBy("category")
-        .agg(F.count_distinct("nconst").alias("exact"))
-    )
-    return est.join(exact, "category", "left").select(
-        "category", F.coalesce(F.col("exact"), F.col("estimate")).cast("long").alias("people")
-    )
+def approx_distinct_people_per_category(principals: DataFrame, sketch_bits: int = SKETCH_BITS) -> DataFrame:
+    """Distinct people per credit category, exact up to ``2 ** sketch_bits`` of them and estimated beyond."""
+    people = F.theta_sketch_estimate(F.theta_sketch_agg("nconst", sketch_bits))
+    return principals.groupBy("category").agg(F.coalesce(people, F.lit(0)).cast("long").alias("people"))
 
 
 def approx_top_credited_people(principals: DataFrame, support: float = 0.001) -> DataFrame:

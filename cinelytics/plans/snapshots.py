@@ -1,10 +1,11 @@
 """Merging daily refreshes of the ratings dump into a stored, versioned ratings table.
 
 The store keeps every merged snapshot as its own immutable folder
-``{store}/data/version=<n>`` plus a one-row manifest entry per version.  A
+under ``{store}/data`` plus a one-row manifest entry that names it.  A
 merge reads the latest snapshot, full-outer-joins it with the refresh on the
 title id (one shuffle of each side), and writes a new version; readers only
-ever see complete versions, and a failed merge leaves the store unchanged.
+ever see complete versions.  Each attempt writes a folder of its own, so a merge
+that failed at any point leaves the store as it was and the next one succeeds.
 Titles missing from a refresh are kept, new titles are inserted and titles
 whose rating or votes changed are updated.
 """
@@ -12,22 +13,23 @@ whose rating or votes changed are updated.
 from __future__ import annotations
 
 import logging
+import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cinelytics.session import path_exists
+
 log = logging.getLogger(__name__)
 
 SNAPSHOT_COLUMNS = ("tconst", "averageRating", "numVotes")
-_MANIFEST_SCHEMA = "version int, rows bigint, inserted bigint, updated bigint, unchanged bigint, retained bigint"
+_MANIFEST_SCHEMA = "version int, rows bigint, inserted bigint, updated bigint, unchanged bigint, retained bigint, folder string"
 
 
 def _manifest(spark: SparkSession, store: str) -> DataFrame:
-    try:
-        return spark.read.schema(_MANIFEST_SCHEMA).parquet(f"{store}/manifest")
-    except AnalysisException:
+    if not path_exists(spark, f"{store}/manifest"):
         return spark.createDataFrame([], _MANIFEST_SCHEMA)
+    return spark.read.schema(_MANIFEST_SCHEMA).parquet(f"{store}/manifest")
 
 
 def latest_version(spark: SparkSession, store: str) -> int | None:
@@ -40,7 +42,10 @@ def read_snapshot(spark: SparkSession, store: str, version: int | None = None) -
     version = latest_version(spark, store) if version is None else version
     if version is None:
         return spark.createDataFrame([], "tconst string, averageRating decimal(3,1), numVotes int")
-    return spark.read.parquet(f"{store}/data/version={version}")
+    entry = _manifest(spark, store).where(F.col("version") == version).first()
+    if entry is None:
+        raise ValueError(f"{store} has no version {version}")
+    return spark.read.parquet(f"{store}/data/{entry['folder'] or f'version={version}'}")
 
 
 def merge_ratings(current: DataFrame, refresh: DataFrame) -> DataFrame:
@@ -79,12 +84,13 @@ def upsert_ratings_snapshot(spark: SparkSession, store: str, refresh: DataFrame)
     previous = latest_version(spark, store)
     version = 1 if previous is None else previous + 1
     merged = merge_ratings(read_snapshot(spark, store, previous), refresh.select(*SNAPSHOT_COLUMNS))
-    path = f"{store}/data/version={version}"
+    folder = f"version={version}-{uuid.uuid4().hex}"
+    path = f"{store}/data/{folder}"
     merged.write.mode("errorifexists").parquet(path)
     written = spark.read.parquet(path)
     counts = written.groupBy("change").count().collect()
     by = {r["change"]: r["count"] for r in counts}
-    entry = [(version, sum(by.values()), by.get("inserted", 0), by.get("updated", 0), by.get("unchanged", 0), by.get("retained", 0))]
+    entry = [(version, sum(by.values()), by.get("inserted", 0), by.get("updated", 0), by.get("unchanged", 0), by.get("retained", 0), folder)]
     spark.createDataFrame(entry, _MANIFEST_SCHEMA).write.mode("append").parquet(f"{store}/manifest")
     log.info("ratings snapshot version %d: %s", version, by)
     return written

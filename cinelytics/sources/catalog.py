@@ -26,6 +26,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cinelytics.session import path_exists
 from cinelytics.sources.schemas import DUMPS, DumpSpec
 
 # Spark's CSV reader needs *some* null text; this one never occurs in a dump, so
@@ -66,19 +67,23 @@ def dump_path(root: str, spec: DumpSpec, fmt: str, suffix: str = "") -> str:
     """Where a dump lives under ``root``.
 
     Parquet copies are ``{name}.parquet`` (``title_basics.parquet``); text dumps
-    are ``{stem}{suffix}.{fmt}`` plus an optional ``.gz`` (``title.basics.tsv.gz``),
-    matched with a glob so a file, a gzipped file or a folder of parts all work.
+    are ``{stem}{suffix}.{fmt}`` (a file or a folder of parts); :func:`read_raw` also
+    finds a file with a further ``.gz``.
     """
     root = root.rstrip("/")
     if fmt == "parquet":
         return f"{root}/{spec.name}{suffix}.parquet"
     if fmt in TEXT_DIALECTS:
-        return f"{root}/{spec.stem}{suffix}.{fmt}*"
+        return f"{root}/{spec.stem}{suffix}.{fmt}"
     raise ValueError(f"unknown format {fmt!r}; expected one of {FORMATS}")
 
 
 def read_raw(spark: SparkSession, path: str, spec: DumpSpec, fmt: str) -> DataFrame:
-    """Wire rows of one dump, every column text and named by position."""
+    """Wire rows of one dump, every column text and named by position.
+
+    A text dump may be stored plain or gzipped (``path`` plus ``.gz``), but not both,
+    since it would be unclear which one counts.
+    """
     if fmt == "parquet":
         df = spark.read.parquet(path)
         present = df.columns
@@ -88,8 +93,11 @@ def read_raw(spark: SparkSession, path: str, spec: DumpSpec, fmt: str) -> DataFr
             src = F.col(f"`{present[i]}`") if i < len(present) else F.lit(None)
             cols.append(src.cast("string").alias(name))
         return df.select(cols)
+    forms = [p for p in (path, f"{path}.gz") if path_exists(spark, p)]
+    if len(forms) > 1:
+        raise ValueError(f"{forms[0]} and {forms[1]} both exist; keep one of them")
     options = TEXT_DIALECTS[fmt]
-    return spark.read.schema(spec.wire_schema).options(**options).csv(path)
+    return spark.read.schema(spec.wire_schema).options(**options).csv(forms[0] if forms else path)
 
 
 class Catalog:
