@@ -36,6 +36,8 @@ WINDOW_BYTES = 200
 ANCHOR_BYTES = 32
 #: Windows of a long text that are looked at together.
 BLOCK = 1 << 22
+#: Fragments that a task holds to bring equal ones together before they are shuffled.
+HELD_FRAGMENTS = 1 << 17
 #: Text whose suffixes a task sorts at a time.
 SORTED_BYTES = 1 << 21
 #: An anchor with more different fragments has its windows dealt out one by one.
@@ -80,28 +82,39 @@ def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _fragments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Fragments of the texts; equal ones that a task meets together are one row with all their places."""
     unpack, digest = zstandard.ZstdDecompressor().decompress, xxhash.xxh3_64_intdigest
-    names = ("row", "anchor", "fragment", "first", "lead", "windows")
+    held: list[np.ndarray] = []
+    size = 0
+
+    def grouped() -> pa.RecordBatch:
+        anchor, fragment, lead, windows, row, first = np.concatenate(held, axis=1)
+        order = np.lexsort((fragment, anchor))
+        new = np.ones(len(order), dtype=bool)
+        new[1:] = (np.diff(anchor[order]) != 0) | (np.diff(fragment[order]) != 0)
+        starts = np.flatnonzero(new)
+        places = pa.StructArray.from_arrays([pa.array(row[order]), pa.array(first[order])], names=["row", "first"])
+        lists = pa.ListArray.from_arrays(pa.array(np.append(starts, len(order)), pa.int32()), places)
+        one = order[starts]
+        return pa.RecordBatch.from_arrays(
+            [*(pa.array(c[one]) for c in (anchor, fragment, lead, windows)), lists],
+            names=["anchor", "fragment", "lead", "windows", "places"],
+        )
+
     for batch in batches:
         for row, packed in zip(batch.column("row").to_pylist(), batch.column("packed").to_pylist()):
             raw = unpack(packed)
             for anchor, position, first, n in anchored_runs(raw):
                 digests = [digest(raw[a:b]) for a, b in zip(first.tolist(), (first + n + WINDOW_BYTES - 1).tolist())]
-                columns = (np.full(len(n), row), anchor, np.array(digests, dtype=np.uint64).view(np.int64), first, position - first, n)
-                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=names)
-
-
-def _joined(batches: Iterator[pa.RecordBatch], rows: int = 100_000) -> Iterator[pa.RecordBatch]:
-    """The same rows in larger batches."""
-    held, n = [], 0
-    for batch in batches:
-        held.append(batch)
-        n += batch.num_rows
-        if n >= rows:
-            yield from pa.Table.from_batches(held).combine_chunks().to_batches()
-            held, n = [], 0
+                fragment = np.array(digests, dtype=np.uint64).view(np.int64)
+                held.append(np.stack([anchor, fragment, position - first, n, np.full(len(n), row), first]))
+                size += len(n)
+            if size > HELD_FRAGMENTS:
+                yield grouped()
+                held.clear()
+                size = 0
     if held:
-        yield from pa.Table.from_batches(held).combine_chunks().to_batches()
+        yield grouped()
 
 
 def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -231,24 +244,26 @@ def find_repeated_text(docs: DataFrame) -> DataFrame:
     """
     rows = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", F.col("text").cast("binary").alias("text"))
     texts = stored(rows.mapInArrow(_packed, "row long, doc_id long, packed binary"), "texts")
-    kind = "row long, anchor long, fragment long, first long, lead long, windows long"
-    found = texts.select("row", "packed").mapInArrow(lambda x: _joined(_fragments(x)), kind)
+    kind = "anchor long, fragment long, lead long, windows long, places array<struct<row:bigint,first:bigint>>"
+    found = texts.select("row", "packed").mapInArrow(_fragments, kind)
 
     equal = W.partitionBy("anchor", "fragment")
     shared = stored(
-        found.withColumn("equal", F.count("*").over(equal))
-        .withColumn("nth", F.row_number().over(equal.orderBy("row", "first")))
-        .withColumn("all", F.count("*").over(W.partitionBy("anchor")))
+        found.withColumn("equal", F.sum(F.size("places")).over(equal))
+        .withColumn("nth", F.row_number().over(equal.orderBy(F.col("places")[0])))
+        .withColumn("all", F.sum(F.size("places")).over(W.partitionBy("anchor")))
         .where("all > 1"),
         "fragments",
     )
-    whole = shared.where("equal > 1").select("row", F.col("first").alias("start"), (F.col("first") + F.col("windows") + WINDOW_BYTES - 1).alias("end"))
+    whole = shared.where("equal > 1").select("windows", F.explode("places").alias("place")).select(
+        "place.row", F.col("place.first").alias("start"), (F.col("place.first") + F.col("windows") + WINDOW_BYTES - 1).alias("end")
+    )
 
     # Of equal fragments, one stands for all.
-    partly = shared.where("equal < all and nth = 1")
+    partly = shared.where("equal < all and nth = 1").select("anchor", "lead", "windows", F.col("places")[0].alias("place"))
     crowded = F.count("*").over(W.partitionBy("anchor")) > MOST_FRAGMENTS
-    wanted = partly.withColumn("crowded", crowded).groupBy("row").agg(
-        F.collect_list(F.struct("anchor", "first", "lead", "windows", "crowded")).alias("wanted")
+    wanted = partly.withColumn("crowded", crowded).groupBy("place.row").agg(
+        F.collect_list(F.struct("anchor", "place.first", "lead", "windows", "crowded")).alias("wanted")
     )
     compared = (
         texts.select("row", "packed").join(wanted, "row")
