@@ -59,4 +59,6 @@ def test_per_genre_top_n_limits_before_the_shuffle(spark, tables):
 
 def test_ranks_read_only_needed_columns(spark, tables):
     plan = _plan(jobs.rank_all_titles(spark, tables))
-    assert "ReadSchema: struct<tconst:string,averageRating:string>" in plan
+    # Positions come from rows written before; the ranks' histogram needs the rating alone.
+    assert "ReadSchema: struct<averageRating:string>" in plan
+    assert "numVotes" not in plan
