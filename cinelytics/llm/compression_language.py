@@ -41,12 +41,13 @@ def fit_dictionaries(docs: DataFrame) -> dict[str, bytes]:
     Texts give equal parts of a dictionary, so that no single long one fills it.  Rows
     without text or language are left out.
     """
-    order = W.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id", F.xxhash64("text"))
+    order = W.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id", "tie")
     share = DICTIONARY_BYTES // TEXTS_PER_LANGUAGE * 4
     sample = (
-        docs.where("lang is not null and length(text) > 0").select("lang", "doc_id", "text")
+        docs.where("lang is not null and length(text) > 0")
+        .select("lang", "doc_id", F.xxhash64("text").alias("tie"), F.substring("text", 1, share).alias("text"))
         .withColumn("place", F.row_number().over(order)).where(F.col("place") <= TEXTS_PER_LANGUAGE)
-        .groupBy("lang").agg(F.array_sort(F.collect_list(F.struct("place", F.substring("text", 1, share).alias("text")))).alias("texts"))
+        .groupBy("lang").agg(F.array_sort(F.collect_list(F.struct("place", "text"))).alias("texts"))
     )
     return {
         r["lang"]: b" ".join(_normal(x["text"]) for x in r["texts"])[:DICTIONARY_BYTES] for r in sample.collect()
