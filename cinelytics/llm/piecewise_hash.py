@@ -140,7 +140,7 @@ def _compare_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
     for batch in batches:
         rows = []
         for doc_id, text, part, guest in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text", "part", "guest"))):
-            print_ = fingerprint(text)
+            current_print = fingerprint(text)
             if before is not None and before[2] == part:
                 last_id, last, _, last_print = before
                 edited = spliced(last, text)
@@ -148,10 +148,10 @@ def _compare_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
                 rows.append(
                     (
                         last_id, len(last), hashlib.sha256(edited.encode()).hexdigest(), last_print, edited_print,
-                        likeness(last_print, edited_print), likeness(last_print, print_),
+                        likeness(last_print, edited_print), likeness(last_print, current_print),
                     )
                 )
-            before = None if guest else (doc_id, text, part, print_)
+            before = None if guest else (doc_id, text, part, current_print)
         if rows:
             yield pa.RecordBatch.from_arrays(
                 [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int64(), *[pa.string()] * 3, *[pa.float64()] * 2))],
