@@ -5,7 +5,9 @@ plan would contain every earlier round and grow without bound; a lost
 executor would also force recomputing from the first round.  Each round's
 result is therefore checkpointed to the session's reliable checkpoint
 folder (``spark.checkpoint.dir`` on shared storage), which both truncates
-the plan and makes the round survive executor loss.
+the plan and makes the round survive executor loss.  Spark deletes the files
+of rounds that are no longer used if the session is created with
+``spark.cleaner.referenceTracking.cleanCheckpoints=true``.
 """
 
 from __future__ import annotations

@@ -24,8 +24,8 @@ def title_region_coverage(akas: DataFrame) -> DataFrame:
     """
     return akas.groupBy("titleId").agg(
         F.count(F.lit(1)).alias("akas"),
-        F.count_distinct("region").alias("regions"),
-        F.count_distinct("language").alias("languages"),
+        F.size(F.collect_set("region")).cast("long").alias("regions"),
+        F.size(F.collect_set("language")).cast("long").alias("languages"),
         F.max("isOriginalTitle").alias("has_original"),
     )
 

@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from cinelytics.functions import age_if_living
 from cinelytics.sources.schemas import duckdb_decoded_views
@@ -172,6 +173,13 @@ def stats_reports(tables: dict[str, DataFrame], genre: str = "Fantasy", n: int =
     }
 
 
+def short_lists(df: DataFrame, most: int = 10) -> DataFrame:
+    """``df`` with the first ``most`` elements of its lists, for display: one series may have very many episodes."""
+    return df.select(
+        *[F.slice(f.name, 1, most).alias(f.name) if isinstance(f.dataType, ArrayType) else F.col(f.name) for f in df.schema]
+    )
+
+
 def stats_report(
     catalog,
     genre: str = "Fantasy",
@@ -184,8 +192,8 @@ def stats_report(
     The five dumps are read and decoded once: only the columns the reports
     use are kept, cached (memory, spilling to disk) and shared by all six
     reports, then released.  With ``preview`` each report's first rows are
-    shown (500, 500, 100, 500, 20 and 100).  Only the six row counts come
-    back to the driver.
+    shown (500, 500, 100, 500, 20 and 100), lists by their first elements; the
+    report is then kept until it is shown, so that it runs once.
     """
     spark = catalog.spark
     shared = {
@@ -196,8 +204,11 @@ def stats_report(
     try:
         for name, df in stats_reports(shared, genre, n, as_of_year).items():
             if preview:
-                df.show(dict(REPORT_PREVIEWS)[name], truncate=False)
+                df = df.persist(StorageLevel.MEMORY_AND_DISK)
             rows = df.count()
+            if preview:
+                short_lists(df).show(dict(REPORT_PREVIEWS)[name], truncate=False)
+                df.unpersist()
             log.info("report %s: %d rows", name, rows)
             counts.append((name, rows))
     finally:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
 from cinelytics.operators import count_by_key, log_partitions, partition_spread, repartition_table
@@ -25,9 +26,10 @@ def partition_profile(principals: DataFrame, partitions: int = PROFILE_PARTITION
     Three rows ``(stage, partitions, rows)``; ``partitions`` counts the
     partitions holding at least one row, so it depends on the cluster except
     that ``repartitioned`` has at most ``partitions``.  The planned partition
-    counts and the number of distinct titles are logged.
+    counts and the number of distinct titles are logged.  Credits are counted
+    once, and the counts kept until all three stages are profiled.
     """
-    counts = credits_per_title(principals)
+    counts = credits_per_title(principals).persist(StorageLevel.MEMORY_AND_DISK)
     spread = repartition_table(counts, partitions)
     log_partitions(principals, "after scan")
     log_partitions(counts, "after count by title")
@@ -38,6 +40,7 @@ def partition_profile(principals: DataFrame, partitions: int = PROFILE_PARTITION
         .unionByName(partition_spread(spread, "repartitioned"))
     )
     rows = profile.collect()
+    counts.unpersist()
     for r in rows:
         log.info("stage %s: %d rows over %d partitions", r["stage"], r["rows"], r["partitions"])
     titles = next(r["rows"] for r in rows if r["stage"] == "count_by_key")

@@ -19,7 +19,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinelytics.operators import hot_keys, salted_lookup, top_k, union_all
@@ -48,7 +48,8 @@ def degrees_of_separation(principals: DataFrame, source: str | None = None, max_
     Breadth-first search level by level: the titles of the current frontier
     that were not expanded before, then their performers not reached before.
     Each level is checkpointed; the visited set is the union of the levels.
-    ``source`` defaults to the performer on the most titles.
+    ``source`` defaults to the performer on the most titles.  ``max_rounds``
+    asks only for performers within that many links.
     """
     spark = principals.sparkSession
     edges = materialize(acting_edges(principals))
@@ -77,41 +78,36 @@ def degrees_of_separation(principals: DataFrame, source: str | None = None, max_
     return union_all(*levels).select("nconst", F.col("distance").cast("int").alias("distance"))
 
 
-def collaboration_components(principals: DataFrame, max_rounds: int | None = None) -> DataFrame:
+def collaboration_components(principals: DataFrame) -> DataFrame:
     """Connected groups of performers, labelled by their smallest id, with group sizes.
 
     Minimum-label propagation over the bipartite graph: a title takes the
     smallest label of its performers, a performer the smallest label of its
     titles.  After each round labels are shortcut (a performer takes its
     label's label), which collapses long chains quickly.  Labels only ever
-    decrease, and the loop stops when a round changes none.
+    decrease, and the loop stops when a round changes none.  Most performers
+    may end up with one label, so joins on labels spread such a label's rows.
     """
     edges = materialize(acting_edges(principals))
     labels = materialize(edges.select("nconst").distinct().withColumn("component", F.col("nconst")))
     hot = hot_keys(edges, "nconst")
-    rounds = 0
-    while max_rounds is None or rounds < max_rounds:
-        title_min = salted_lookup(edges, labels, "nconst", "inner", hot).groupBy("tconst").agg(F.min("component").alias("tl"))
-        person_min = edges.join(title_min, "tconst").groupBy("nconst").agg(F.min("tl").alias("pl"))
-        stepped = labels.join(person_min, "nconst", "left").select(
-            "nconst", F.least("component", F.coalesce("pl", "component")).alias("component")
+    of_title = Window.partitionBy("tconst")
+    changed = True
+    while changed:
+        # A performer is on each of their titles, so a title's smallest label is never above their own.
+        labelled = salted_lookup(edges, labels, "nconst", "inner", hot)
+        stepped = materialize(
+            labelled.withColumn("lowest", F.min("component").over(of_title))
+            .groupBy("nconst")
+            .agg(F.min("lowest").alias("component"), F.min("component").alias("old"))
         )
-        stepped = materialize(stepped)
         hop = stepped.select(F.col("nconst").alias("component"), F.col("component").alias("hop"))
-        shortcut = stepped.join(hop, "component", "left").select(
-            "nconst", F.least("component", F.coalesce("hop", "component")).alias("component")
-        )
+        shortcut = salted_lookup(stepped, hop, "component", "inner").select("nconst", F.col("hop").alias("component"), "old")
         shortcut = materialize(shortcut)
-        changed = shortcut.join(labels.withColumnRenamed("component", "old"), "nconst").where(
-            F.col("component") != F.col("old")
-        )
-        rounds += 1
-        labels = shortcut
-        if changed.limit(1).count() == 0:
-            break
-        log.info("component round %d", rounds)
+        changed = not shortcut.where(F.col("component") != F.col("old")).isEmpty()
+        labels = shortcut.drop("old")
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
-    return labels.join(sizes, "component").select("nconst", "component", "component_size")
+    return salted_lookup(labels, sizes, "component", "inner").select("nconst", "component", "component_size")
 
 
 def person_rank(
@@ -136,23 +132,23 @@ def person_rank(
     checkpointed: a round's plan reads the previous scores several times, so
     without a cut the plan would grow exponentially.
     """
-    edges = acting_edges(principals)
-    sizes = edges.groupBy("tconst").agg(F.count(F.lit(1)).alias("size"))
-    linked = edges.join(sizes, "tconst").where(F.col("size") >= 2)
-    weights = linked.groupBy("nconst").agg(F.sum(F.col("size") - 1).cast("double").alias("W"))
+    of_title = Window.partitionBy("tconst")
+    sized = acting_edges(principals).withColumn("size", F.count(F.lit(1)).over(of_title))
+    links = materialize(sized.where(F.col("size") >= 2))
+    weights = links.groupBy("nconst").agg(F.sum(F.col("size") - 1).cast("double").alias("W"))
     state = materialize(weights.withColumn("score", F.lit(None).cast("double")))
     n = state.count()
     if n == 0:
         return state.select("nconst", "score")
-    links = materialize(linked.select("nconst", "tconst"))
+    links = links.select("nconst", "tconst")
     hot = hot_keys(links, "nconst")
     base = (1.0 - damping) / n
     state = state.withColumn("score", F.lit(1.0 / n))
     for i in range(max_rounds):
         contribution = state.select("nconst", (F.col("score") / F.col("W")).alias("c"))
         share = salted_lookup(links, contribution, "nconst", "inner", hot)
-        per_title = share.groupBy("tconst").agg(F.sum("c").alias("S"))
-        received = share.join(per_title, "tconst").groupBy("nconst").agg(F.sum(F.col("S") - F.col("c")).alias("r"))
+        passed = share.withColumn("r", F.sum("c").over(of_title) - F.col("c"))
+        received = passed.groupBy("nconst").agg(F.sum("r").alias("r"))
         nxt = state.join(received, "nconst", "left").select(
             "nconst",
             "W",

@@ -204,12 +204,11 @@ def avg_rating_by_writer(crew: DataFrame, ratings: DataFrame, names: DataFrame)
 def top_billed_cast(principals: DataFrame, names: DataFrame, n: int = 3) -> DataFrame:
     """Each title's first ``n`` acting credits by billing order, with performer names.
 
-    Exact repeated credit rows count once.  The per-title limit is applied
-    within each task before the shuffle.
+    Repeated credits count once.  Credits move between tasks once, by title.
     """
-    # Partition by title once: the whole-row dedupe and the per-title window both reuse it.
-    credits = acting_credits(principals).repartition("tconst").dropDuplicates()
-    credits = credits.select("tconst", "ordering", "nconst", "category")
+    # Partition by title once: dropping repeats and the per-title window both reuse it.
+    credits = acting_credits(principals).select("tconst", "ordering", "nconst", "category")
+    credits = credits.repartition("tconst").dropDuplicates()
     order = [F.col("ordering").asc_nulls_last(), F.col("nconst").asc()]
     top = first_n_per_group(credits, ["tconst"], order, n, "position")
     # A host credited on every episode of a daily show tops many titles;

@@ -184,13 +184,22 @@ def quarantine_malformed_values(raw_tables: Mapping[str, DataFrame], quarantine_
     Returns one row per ``(table_name, column_name, raw_value)`` with the
     number of rows holding it.  With ``quarantine_dir`` every raw row with at
     least one malformed field is written unchanged, as parquet, to
-    ``{quarantine_dir}/{table}``.
+    ``{quarantine_dir}/{table}``, and the report counts the written rows, so
+    that every dump is read once.
     """
     frames = []
     for table, df in raw_tables.items():
         fields = checked_fields(table)
         if not fields:
             continue
+        if quarantine_dir is not None:
+            any_bad = F.lit(False)
+            for c in fields:
+                any_bad = any_bad | malformed(table, c)
+            path = f"{quarantine_dir.rstrip('/')}/{table}"
+            df.where(any_bad).write.mode("errorifexists").parquet(path)
+            log.info("quarantined malformed rows of %s to %s", table, path)
+            df = df.sparkSession.read.schema(df.schema).parquet(path)
         bad = F.array(
             *[
                 F.when(malformed(table, c), F.struct(F.lit(c).alias("column_name"), F.col(c).alias("raw_value")))
@@ -203,13 +212,6 @@ def quarantine_malformed_values(raw_tables: Mapping[str, DataFrame], quarantine_
                 F.count(F.lit(1)).alias("rows")
             )
         )
-        if quarantine_dir is not None:
-            any_bad = F.lit(False)
-            for c in fields:
-                any_bad = any_bad | malformed(table, c)
-            path = f"{quarantine_dir.rstrip('/')}/{table}"
-            df.where(any_bad).write.mode("errorifexists").parquet(path)
-            log.info("quarantined malformed rows of %s to %s", table, path)
     return union_all(*frames)
 
 

@@ -117,24 +117,27 @@ def export_samples(catalog, out_dir: str, fraction=DEFAULT_FRACTION, seed=DEFAUL
     Each folder is overwritten and holds one part file with a header line.
     Flags are written as 1/0, lists as comma-joined text and nulls as
     ``\\N``, so the dump loaders read the files back into the same rows.
-    The samples are materialised once (they are at most a few times ``cap``
-    rows) and released after writing.  Returns one ``table, format, rows``
-    row per written folder.
+    All samples are kept until the last is written (they are at most a few
+    times ``cap`` rows), since each is cut from the ones before it.  Returns
+    one ``table, format, rows`` row per written folder.
     """
     spark = catalog.spark
     manifest = []
-    for table, sample in film_and_series_samples(catalog, fraction, seed, cap).items():
-        kept = sample.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            rows = kept.count()
-            wire = _EXPORT_SPECS[table].encode(kept)
+    samples = film_and_series_samples(catalog, fraction, seed, cap)
+    for sample in samples.values():
+        sample.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        for table, sample in samples.items():
+            rows = sample.count()
+            wire = _EXPORT_SPECS[table].encode(sample)
             for fmt in EXPORT_FORMATS:
                 path = f"{out_dir.rstrip('/')}/samples/{table}.sample.{fmt}"
                 write_delimited(wire, path, fmt, files=1)
                 log.info("wrote %d rows to %s", rows, path)
                 manifest.append((table, fmt, rows))
-        finally:
-            kept.unpersist()
+    finally:
+        for sample in samples.values():
+            sample.unpersist()
     return spark.createDataFrame(manifest, "table string, format string, rows bigint")
 
 

@@ -35,6 +35,7 @@ from cinelytics.operators import (
     global_positions,
     group_count_mean as group_count_mean_op,
     group_mean as group_mean_op,
+    hot_keys,
     join_values,
     project_columns as project_columns_op,
     rank_from_histogram,
@@ -165,7 +166,7 @@ def join_parent_child(spark, dump_dir, fmt="parquet") -> DataFrame:
     parent = titles.select(F.col("tconst").alias("parentTconst"), F.col("primaryTitle").alias("seriesTitle"))
     named = c.episodes.select("tconst", "parentTconst").join(episode, "tconst")
     # One daily show is the parent of many episodes: salt it for the parent lookup.
-    return salted_lookup(named, parent, "parentTconst", "inner").select(
+    return salted_lookup(named, parent, "parentTconst", "inner", hot_keys(c.episodes, "parentTconst")).select(
         "parentTconst", "tconst", "episodeTitle", "seriesTitle"
     )
 

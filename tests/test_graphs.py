@@ -7,6 +7,7 @@ from collections import defaultdict, deque
 import numpy as np
 import pytest
 
+from cinelytics.operators import skew
 from cinelytics.plans import graphs
 
 # Made-up acting credits: two groups of performers and a loner, with a
@@ -109,3 +110,20 @@ def test_distances_from_a_given_performer(principals):
     got = {r["nconst"]: r["distance"] for r in graphs.degrees_of_separation(principals, source="nmf").collect()}
     assert got == {"nmf": 0, "nmg": 1}
     assert graphs.degrees_of_separation(principals, source="nmunknown").count() == 0
+
+
+def test_one_group_of_nearly_all_performers(spark, monkeypatch):
+    # Made-up chain of 300 performers, so one label's rows are spread over salts.
+    monkeypatch.setattr(skew.hot_keys, "__defaults__", (skew.HOT_SHARE, 1.0, 17, 10))
+    rows = [(f"t{i}", 1, f"nm{i + d:03}", "actor", None, None) for i in range(299) for d in (0, 1)]
+    schema = "tconst string, ordering int, nconst string, category string, job string, characters string"
+    credits = spark.createDataFrame([*rows, ("x", 1, "nmz", "self", None, None)], schema)
+    got = {r["nconst"]: (r["component"], r["component_size"]) for r in graphs.collaboration_components(credits).collect()}
+    assert got == {f"nm{i:03}": ("nm000", 300) for i in range(300)} | {"nmz": ("nmz", 1)}
+
+
+def test_rank_at_the_default_tolerance(principals):
+    got = {r["nconst"]: r["score"] for r in graphs.person_rank(principals).collect()}
+    exact = {r["nconst"]: r["score"] for r in graphs.person_rank(principals, tolerance=1e-12).collect()}
+    assert got.keys() == exact.keys()
+    assert all(abs(got[u] - exact[u]) < 1e-4 * exact[u] for u in exact)

@@ -141,3 +141,8 @@ def test_one_series_titles_joined(spark, scratch):
     assert got == [("tt0000040", "a,a,b, part two")]
     none = [tuple(r) for r in series.series_titles_joined(cat.basics, cat.episodes, "tt0000099").collect()]
     assert none == [("tt0000099", "")]
+
+
+def test_preview_shortens_lists(spark):
+    df = spark.createDataFrame([("s", list(range(50))), ("t", None)], "name string, items array<int>")
+    assert [r["items"] for r in analytics.short_lists(df, 3).collect()] == [[0, 1, 2], None]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from cinelytics.plans.analytics import avg_rating_by_genre
 from cinelytics.sources import DUMPS, Catalog
-from cinelytics.streaming import run_credit_counts, run_genre_ratings, run_load_principals
+from cinelytics.streaming import jobs, run_credit_counts, run_genre_ratings, run_load_principals
 
 
 def _write_part(df, folder, stem, i, parts):
@@ -48,3 +48,30 @@ def test_genre_ratings_stream(spark, data_root, scratch):
     got = {r[0]: r[1] for r in got.collect()}
     assert got.keys() == want.keys()
     assert all(abs(got[k] - want[k]) < 1e-12 for k in want)
+
+
+def test_batch_written_but_not_committed_counts_once(spark, scratch, monkeypatch):
+    monkeypatch.setattr(jobs, "BATCHES_PER_TOTAL", 2)
+    # Made-up credits, one file a micro-batch; totals are written with the second and fourth.
+    schema = DUMPS["title_principals"].wire_schema
+    source, table, progress = (os.path.join(scratch, x) for x in ("in", "table", "progress"))
+
+    def arrive(i):
+        rows = [(f"tt{i}", "1", person, "actor", "\\N", "\\N") for person in ("nm1", f"nm{i}")]
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{source}/part{i}.parquet")
+        return run_credit_counts(spark, f"{source}/*.parquet", table, progress, fmt="parquet")
+
+    for i in range(1, 5):
+        counts = arrive(i)
+    want = {"nm1": 5, "nm2": 1, "nm3": 1, "nm4": 1}
+    assert {r["nconst"]: r["credits"] for r in counts.collect()} == want
+    # As if the stream had stopped between writing the fourth batch and noting that it is done.
+    for name in ("3", ".3.crc"):
+        os.remove(f"{progress}/commits/{name}")
+    counts = run_credit_counts(spark, f"{source}/*.parquet", table, progress, fmt="parquet")
+    assert {r["nconst"]: r["credits"] for r in counts.collect()} == want
+    assert {r["nconst"]: r["credits"] for r in arrive(5).collect()} == want | {"nm1": 6, "nm5": 1}
+
+
+def test_totals_before_anything_arrived(spark, scratch):
+    assert jobs.read_credit_counts(spark, f"{scratch}/none").count() == 0
