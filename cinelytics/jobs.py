@@ -37,6 +37,7 @@ from cinelytics.plans import (
     series,
     sketches,
     snapshots,
+    titles,
 )
 from cinelytics import streaming
 from cinelytics.session import fresh_work_dir
@@ -332,6 +333,12 @@ def episode_numbering_gaps(spark, dump_dir, fmt="parquet") -> DataFrame:
     return series.episode_numbering_gaps(open_catalog(spark, dump_dir, fmt).episodes)
 
 
+def series_episode_guide(spark, dump_dir, fmt="parquet") -> DataFrame:
+    """Episodes in viewing order with their neighbours and the mean rating so far."""
+    c = open_catalog(spark, dump_dir, fmt)
+    return series.series_episode_guide(c.episodes, c.basics, c.ratings)
+
+
 def series_titles_joined(spark, dump_dir, series_id=None, fmt="parquet") -> DataFrame:
     """One series' episode titles as one comma-joined text."""
     c = open_catalog(spark, dump_dir, fmt)
@@ -376,6 +383,40 @@ def person_rank(spark, dump_dir, fmt="parquet") -> DataFrame:
     return graphs.person_rank(open_catalog(spark, dump_dir, fmt).principals)
 
 
+# --- names, filmographies and votes -------------------------------------------
+
+
+def localized_title_differences(spark, dump_dir, fmt="parquet") -> DataFrame:
+    """Per region, localized titles that differ from the primary title, those added later included."""
+    c = open_catalog(spark, dump_dir, fmt)
+    added = Catalog(spark, dump_dir, fmt=fmt, suffix="_added").akas
+    return akas_plans.localized_title_differences(c.basics, c.akas.unionByName(added))
+
+
+def title_pages(spark, dump_dir, fmt="parquet") -> DataFrame:
+    """Every title with all that the dumps say about it."""
+    c = open_catalog(spark, dump_dir, fmt)
+    return titles.title_pages(c.basics, c.ratings, c.episodes, c.principals, c.akas, c.crew, c.names)
+
+
+def title_name_index(spark, dump_dir, fmt="parquet") -> DataFrame:
+    """Word index over all names of all titles."""
+    c = open_catalog(spark, dump_dir, fmt)
+    return akas_plans.title_name_index(c.basics, c.akas)
+
+
+def person_filmography(spark, dump_dir, fmt="parquet") -> DataFrame:
+    """Every person's titles with their jobs and roles there."""
+    c = open_catalog(spark, dump_dir, fmt)
+    return people.person_filmography(c.principals, c.crew, c.names, c.basics, c.ratings)
+
+
+def vote_bands_by_type(spark, dump_dir, fmt="parquet") -> DataFrame:
+    """Rated titles and mean rating per title type and band of vote counts."""
+    c = open_catalog(spark, dump_dir, fmt)
+    return ratings.vote_bands_by_type(c.basics, c.ratings)
+
+
 # --- data quality ------------------------------------------------------------
 
 

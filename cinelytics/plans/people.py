@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinelytics.operators import exact_mean, first_n_per_group, hot_keys, salted_lookup, semi_join, top_k
@@ -238,6 +238,43 @@ def cast_list_bracketed(principals: DataFrame, names: DataFrame) -> DataFrame:
     return per_title.select("tconst", text.alias("names"))
 
 
+def role_names(characters: Column) -> Column:
+    """The strings of a JSON array of strings, escapes resolved; an empty list for anything else."""
+    value = F.try_parse_json(characters)
+    roles = F.when(F.schema_of_variant(value) == "ARRAY<STRING>", value.cast("array<string>"))
+    return F.array_compact(F.coalesce(roles, F.array().cast("array<string>")))
+
+
+def person_filmography(
+    principals: DataFrame, crew: DataFrame, names: DataFrame, basics: DataFrame, ratings: DataFrame
+) -> DataFrame:
+    """One row per person and title, from the credits and the crew lists together.
+
+    ``jobs`` holds the distinct categories, ``characters`` the distinct roles, both sorted.
+    The person's name, the title's name, type and year, and its rating are null where
+    their tables don't have them.
+    """
+    no_roles = F.array().cast("array<string>").alias("roles")
+    work = principals.select("nconst", "tconst", F.col("category").alias("job"), role_names(F.col("characters")).alias("roles"))
+    for role, job in (("directors", "director"), ("writers", "writer")):
+        work = work.unionByName(crew.select(F.explode(role).alias("nconst"), "tconst", F.lit(job).alias("job"), no_roles))
+    # Partitioned by title once, for grouping and for looking titles and ratings up.
+    films = work.where("nconst is not null").repartition("tconst").groupBy("tconst", "nconst").agg(
+        F.sort_array(F.collect_set("job")).alias("jobs"),
+        F.sort_array(F.array_distinct(F.flatten(F.collect_set("roles")))).alias("characters"),
+    )
+    films = films.join(basics.select("tconst", "primaryTitle", "titleType", "startYear"), "tconst", "left")
+    films = films.join(ratings.select("tconst", "averageRating"), "tconst", "left")
+    # A host may hold a tenth of all credits.
+    hot = hot_keys(principals, "nconst")
+    named = salted_lookup(
+        films, names.select("nconst", "primaryName"), "nconst", "left", hot, salt_by=["tconst"], dedupe_dim=True
+    )
+    return named.select(
+        "nconst", "tconst", "primaryName", "primaryTitle", "titleType", "startYear", "averageRating", "jobs", "characters"
+    )
+
+
 # --- reference SQL (DuckDB, over the raw tables) -------------------------------
 
 _NAMES_ONCE_SQL = "(SELECT DISTINCT nconst, primaryName FROM d_name_basics)"
@@ -339,3 +376,20 @@ FROM d_title_principals p JOIN d_title_basics b ON p.tconst = b.tconst
 WHERE b.startYear IS NOT NULL
 GROUP BY 1, 2
 """
+
+PERSON_FILMOGRAPHY_SQL = duckdb_decoded_views(
+    "title_principals", "title_crew", "name_basics", "title_basics", "title_ratings"
+) + f""",
+work AS (
+  SELECT nconst, tconst, category AS job,
+         CASE WHEN json_valid(characters) AND characters LIKE '[%' THEN from_json(characters, '["VARCHAR"]') ELSE [] END AS roles
+  FROM d_title_principals
+  UNION ALL SELECT unnest(directors), tconst, 'director', [] FROM d_title_crew
+  UNION ALL SELECT unnest(writers), tconst, 'writer', [] FROM d_title_crew),
+films AS (
+  SELECT nconst, tconst, list_sort(list_distinct(list(job))) AS jobs, list_sort(list_distinct(flatten(list(roles)))) AS characters
+  FROM work WHERE nconst IS NOT NULL GROUP BY nconst, tconst)
+SELECT f.nconst, f.tconst, primaryName, primaryTitle, titleType, startYear, averageRating, jobs, characters
+FROM films f LEFT JOIN {_NAMES_ONCE_SQL} n ON f.nconst = n.nconst
+LEFT JOIN d_title_basics b ON f.tconst = b.tconst LEFT JOIN d_title_ratings r ON f.tconst = r.tconst
+"""

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cinelytics.operators import bucket_of_position, global_positions, rank_from_histogram
+from cinelytics.operators import bucket_of_position, exact_mean, global_positions, rank_from_histogram
 from cinelytics.plans.analytics import rated_titles
 from cinelytics.sources.schemas import duckdb_decoded_views
 
@@ -26,6 +26,16 @@ def _rating_order():
     return [F.col("averageRating").desc(), F.col("tconst").asc()]
 
 
+def vote_bands_by_type(basics: DataFrame, ratings: DataFrame) -> DataFrame:
+    """Per title type and band of vote counts: rated titles and their mean rating; below 5 votes there is no band."""
+    votes = F.col("numVotes")
+    band = F.when(votes >= 1000, "1000+").when(votes >= 100, "100-999").when(votes >= 10, "10-99").when(votes >= 5, "5-9")
+    banded = rated_titles(ratings).select("tconst", "averageRating", band.alias("band")).where("band is not null")
+    return banded.join(basics.select("tconst", "titleType"), "tconst").groupBy("titleType", "band").agg(
+        F.count(F.lit(1)).alias("titles"), exact_mean("averageRating").alias("mean_rating")
+    )
+
+
 def rank_all_titles(ratings: DataFrame, partitions: int | None = None) -> DataFrame:
     """Rank (ties share, gaps follow) and position (1..n) of every rated title.
 
@@ -105,3 +115,11 @@ RATING_HISTOGRAM_SQL = duckdb_decoded_views("title_ratings") + """
 SELECT averageRating, count(*) AS titles, CAST(coalesce(sum(numVotes), 0) AS BIGINT) AS votes
 FROM d_title_ratings WHERE averageRating IS NOT NULL GROUP BY averageRating
 """
+
+VOTE_BANDS_BY_TYPE_SQL = duckdb_decoded_views("title_basics", "title_ratings") + """
+SELECT titleType, CASE WHEN numVotes < 10 THEN '5-9' WHEN numVotes < 100 THEN '10-99'
+                       WHEN numVotes < 1000 THEN '100-999' ELSE '1000+' END AS band,
+       count(*) AS titles, CAST(avg(averageRating) AS DOUBLE) AS mean_rating
+FROM d_title_ratings JOIN d_title_basics USING (tconst)
+WHERE averageRating IS NOT NULL AND numVotes >= 5 GROUP BY ALL
+"""

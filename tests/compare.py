@@ -9,7 +9,7 @@ import duckdb
 
 from cinelytics.sources import DUMPS
 
-TABLES = tuple(DUMPS)
+TABLES = (*DUMPS, "title_akas_added")
 
 
 # Spark result types and the DuckDB types the reference SQL must produce for them.

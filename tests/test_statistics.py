@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 import pytest
 
 from cinelytics.plans import analytics
@@ -146,3 +148,47 @@ def test_one_series_titles_joined(spark, scratch):
 def test_preview_shortens_lists(spark):
     df = spark.createDataFrame([("s", list(range(50))), ("t", None)], "name string, items array<int>")
     assert [r["items"] for r in analytics.short_lists(df, 3).collect()] == [[0, 1, 2], None]
+
+
+def test_titles_by_hand(spark):
+    """Answers worked out by hand for made-up titles."""
+    from cinelytics.plans import akas, people, ratings, series
+
+    basics = spark.createDataFrame(
+        [("t1", "tvSeries", "Été at Sea", "\\N", 2001), ("t2", "tvEpisode", "At Sea", "At Sea", None)],
+        "tconst string, titleType string, primaryTitle string, originalTitle string, startYear int",
+    )
+    localized = spark.createDataFrame(
+        [("t1", "ÉTÉ AT SEA", "FR"), ("t1", "Été at Sea", "FR"), ("t2", "Zur See!", None), ("t9", "Gone", None)],
+        "titleId string, title string, region string",
+    )
+    rated = spark.createDataFrame(
+        [("t1", Decimal("7.5"), 10), ("t2", Decimal("6.0"), 9), ("t9", Decimal("1.0"), 1000)],
+        "tconst string, averageRating decimal(3,1), numVotes int",
+    )
+    rows = lambda df: sorted(map(tuple, df.collect()), key=repr)
+    assert rows(akas.localized_title_differences(basics, localized)) == [("FR", 2, 1, 1), (None, 1, 1, 0)]
+    assert rows(akas.title_name_index(basics, localized)) == [
+        ("at", "t1", 2, 2), ("at", "t2", 1, 2), ("sea", "t1", 2, 2), ("sea", "t2", 1, 2),
+        ("see", "t2", 1, 1), ("zur", "t2", 1, 1), ("été", "t1", 2, 1),
+    ]
+    assert rows(ratings.vote_bands_by_type(basics, rated)) == [("tvEpisode", "5-9", 1, 6.0), ("tvSeries", "10-99", 1, 7.5)]
+
+    credits = spark.createDataFrame(
+        [("t1", "n1", "self", '["A \\"B\\"", "A"]'), ("t1", "n1", "actor", '["A"]'), ("t2", "n2", "actor", '{"a": 1}')],
+        "tconst string, nconst string, category string, characters string",
+    )
+    crew = spark.createDataFrame([("t1", ["n1", "n1"], None)], "tconst string, directors array<string>, writers array<string>")
+    names = spark.createDataFrame([("n1", "One"), ("n1", "One")], "nconst string, primaryName string")
+    assert rows(people.person_filmography(credits, crew, names, basics, rated)) == [
+        ("n1", "t1", "One", "Été at Sea", "tvSeries", 2001, Decimal("7.5"), ["actor", "director", "self"], ["A", 'A "B"']),
+        ("n2", "t2", None, "At Sea", "tvEpisode", None, Decimal("6.0"), ["actor"], []),
+    ]
+
+    links = [("e", "s", 2, 1), ("t1", "s", 1, 5), ("t2", "s", 1, 2500), ("d", "s", 1, 5), ("x", "s", None, 1), ("y", None, 1, 1)]
+    episodes = spark.createDataFrame(links, "tconst string, parentTconst string, seasonNumber int, episodeNumber int")
+    guide = series.series_episode_guide(episodes, basics, rated)
+    assert rows(guide.select("parentTconst", "position", "tconst", "previous_tconst", "next_tconst", "rating_so_far")) == [
+        ("s", 1, "d", None, "t1", None), ("s", 2, "t1", "d", "t2", 7.5), ("s", 3, "t2", "t1", "e", 6.75),
+        ("s", 4, "e", "t2", None, 6.75), (None, 1, "y", None, None, None),
+    ]
