@@ -8,10 +8,11 @@ go on until all places are filled.  Two sets agree in a place with a probability
 equal to their similarity.  Documents that agree in all places of a band are
 candidates, and candidates are compared by their full sets.
 
-Candidates are compared within the connected groups that the bands give.  Large
-groups are split over tasks: a few members go to every part and tie the parts
-together, and whatever is not tied in then goes to every part as well, so no link
-between different components is missed.
+Candidates are compared within the connected groups that the bands give, if a task
+can hold the group.  Larger groups are first split over tasks, with a few members in
+every part that tie the parts together.  Then the documents that share a band value
+are compared with each other, unless links found so far connect them all, so no
+link between candidates is missed.
 """
 
 from __future__ import annotations
@@ -116,12 +117,19 @@ def _sketches(size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Rec
     return run
 
 
+def _ranges(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The numbers from each start up to its end, one range after the other."""
+    lengths = ends - starts
+    return np.arange(lengths.sum()) + np.repeat(starts - np.cumsum(lengths) + lengths, lengths)
+
+
 def group_labels(sets: list[np.ndarray], labels: np.ndarray, percent: int) -> np.ndarray:
     """Connected components of the sets that are similar by ``percent`` or more; equal ``labels`` are known to be connected.
 
-    One set at a time is compared with all others, first those of the smallest components.
+    One set at a time is compared with others, first those of the smallest components.
     A component all of whose members were compared has no further links, so nothing is left
-    to find once a single component is not done.
+    to find once a single component is not done.  A similar set lacks so few of a set's
+    shingles that it has one of the rarest of them; only sets that do are compared in full.
     """
     sizes = np.array([len(s) for s in sets])
     owner = np.repeat(np.arange(len(sets)), sizes)
@@ -132,18 +140,26 @@ def group_labels(sets: list[np.ndarray], labels: np.ndarray, percent: int) -> np
     bounds = np.concatenate([[0], np.cumsum(sizes)])
     labels = np.unique(labels, return_inverse=True)[1]
     done = np.zeros(len(sets), dtype=bool)
+    in_x = np.zeros(len(values), dtype=bool)
     while True:
         waiting = np.flatnonzero(~done)
         if not len(waiting) or (labels[waiting] == labels[waiting[0]]).all():
             return labels
         x = waiting[np.argmin(np.bincount(labels)[labels[waiting]])]
+        done[x] = True
         own = element[bounds[x] : bounds[x + 1]]
-        lists = ends[own] - starts[own]
-        at = np.arange(lists.sum()) + np.repeat(starts[own] - np.cumsum(lists) + lists, lists)
-        shared = np.bincount(holders[at], minlength=len(sets))
-        linked = 100 * shared >= percent * (sizes + sizes[x] - shared)
+        lacking = len(own) * (100 - percent) // 100
+        rare = own[np.argsort(ends[own] - starts[own], kind="stable")[: lacking + 1]]
+        others = np.unique(holders[_ranges(starts[rare], ends[rare])])
+        others = others[labels[others] != labels[x]]
+        if not len(others):
+            continue
+        in_x[own] = True
+        first = np.cumsum(sizes[others]) - sizes[others]
+        shared = np.add.reduceat(in_x[element[_ranges(bounds[others], bounds[others + 1])]], first, dtype=np.int64)
+        in_x[own] = False
+        linked = others[100 * shared >= percent * (sizes[others] + sizes[x] - shared)]
         labels[np.isin(labels, labels[linked])] = labels[x]
-        done[x] = True
 
 
 def _compare(size: int, percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -192,8 +208,8 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     place = F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "tie")
     classes = rows.where("n_shingles > 0").groupBy("shingles", "n_shingles").agg(F.min(place).alias("head"))
     classes = stored(classes.withColumn("node", F.monotonically_increasing_id()), "classes")
-    groups = _candidate_groups(rows, classes)
-    links = _verified_links(texts, classes, groups, size, percent)
+    buckets = _buckets(rows, classes)
+    links = _verified_links(texts, classes, buckets, size, percent)
     roots = connected_components(links)
     heads = roots.join(classes, "node").groupBy("root").agg(F.min("head").alias("top"))
     tops = roots.join(heads, "root").select("node", "top")
@@ -206,49 +222,66 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     )
 
 
-def _candidate_groups(rows: DataFrame, classes: DataFrame) -> DataFrame:
-    """Sets that agree in a band, directly or through others: ``node``, ``group``."""
+def _buckets(rows: DataFrame, classes: DataFrame) -> DataFrame:
+    """Sets that agree in a band with others: ``band``, ``node`` and ``first``, the smallest node of that band value."""
     heads = classes.select("node", "head.doc_id", "head.tie")
     sketched = rows.where("n_shingles > 0").dropDuplicates(["doc_id", "tie"]).alias("r").join(
         heads.alias("h"), F.col("r.doc_id").eqNullSafe(F.col("h.doc_id")) & (F.col("r.tie") == F.col("h.tie"))
     )
     members = stored(sketched.select("node", F.explode("bands").alias("band")), "bands")
-    shared = members.groupBy("band").agg(F.min("node").alias("b"), F.max("node").alias("top")).where("b < top").select("band", "b")
-    return connected_components(members.join(shared, "band").select(F.col("node").alias("a"), "b")).withColumnRenamed("root", "group")
+    shared = members.groupBy("band").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first < last")
+    return stored(members.join(shared.drop("last"), "band"), "buckets")
 
 
-def _verified_links(texts: DataFrame, classes: DataFrame, groups: DataFrame, size: int, percent: int) -> DataFrame:
-    """Links (``a``, ``b``) between sets of the same group whose full sets are similar enough."""
+def _verified_links(texts: DataFrame, classes: DataFrame, buckets: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links (``a``, ``b``) between sets that share a band value and whose full sets are similar enough."""
+    groups = connected_components(buckets.select(F.col("node").alias("a"), F.col("first").alias("b"))).withColumnRenamed("root", "group")
     known = groups.join(classes, "node")
     parts = F.ceil(F.sum("n_shingles") / PART_SHINGLES).cast("int").alias("parts")
     split = known.groupBy("group").agg(parts, F.count("*").alias("members"))
-    heads = known.join(split, "group").select("group", "parts", "members", "node", "head.doc_id", "head.tie")
+    heads = known.join(split, "group").select("group", "parts", "members", "node", "n_shingles", "head.doc_id", "head.tie")
     found = texts.alias("t").join(
         heads.alias("h"), F.col("t.doc_id").eqNullSafe(F.col("h.doc_id")) & (F.col("t.tie") == F.col("h.tie"))
     )
-    members = stored(found.select("group", "parts", "members", "node", "text"), "candidates")
-    part = F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")
-    everywhere = F.sequence(F.lit(0), F.col("parts") - 1)
+    members = stored(found.select("group", "parts", "members", "node", "n_shingles", "text"), "candidates")
 
-    def compared(rows: DataFrame, to_all: str) -> DataFrame:
+    def compared(rows: DataFrame) -> DataFrame:
         return (
-            rows.withColumn("part", F.explode(F.when(F.expr(to_all), everywhere).otherwise(F.array(part))))
-            .select("group", "part", "node", "root", "text")
+            rows.select("group", "part", "node", "root", "text")
             .repartition("group", "part")
             .sortWithinPartitions("group", "part")
             .mapInArrow(_compare(size, percent), "a long, b long")
         )
 
-    pivot = f"parts > 1 and pmod(xxhash64(node, 1), greatest(1, members div {PIVOTS})) = 0"
-    links = stored(compared(members.withColumn("root", F.col("node")), pivot), "links")
+    pivot = F.expr(f"parts > 1 and pmod(xxhash64(node, 1), greatest(1, members div {PIVOTS})) = 0")
+    own = F.array(F.pmod(F.xxhash64("node"), F.col("parts")).cast("int"))
+    everywhere = F.sequence(F.lit(0), F.col("parts") - 1)
+    dealt = members.withColumn("root", F.col("node")).withColumn("part", F.explode(F.when(pivot, everywhere).otherwise(own)))
+    links = stored(compared(dealt), "links")
     large = members.where("parts > 1")
     if large.isEmpty():
         return links
-    # What the pivots did not tie to the largest component of its group meets every part.
     roots = connected_components(links)
-    tied = large.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    largest = tied.groupBy("group", "root").count().groupBy("group").agg(F.max_by("root", F.struct("count", "root")).alias("main"))
-    return links.union(compared(tied.join(largest, "group"), "root <> main"))
+    tied = large.select("node", "n_shingles").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    return links.union(compared(_unsettled(buckets, tied).join(large.select("node", "text"), "node")))
+
+
+def _unsettled(buckets: DataFrame, tied: DataFrame) -> DataFrame:
+    """Members of the band values that hold sets of several components: ``group`` (the band value), ``part``, ``node``, ``root``.
+
+    A large one is cut into blocks, and each two blocks are a part, so that any two members meet.
+    """
+    members = stored(buckets.select("band", "node").join(tied, "node"), "tied")
+    blocks = F.ceil(2 * F.sum("n_shingles") / PART_SHINGLES).cast("int").alias("blocks")
+    several = members.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high"), blocks).where("low < high")
+    block = F.pmod(F.xxhash64("node", "band"), F.col("blocks")).cast("int")
+    others = F.array_remove(F.sequence(F.lit(0), F.col("blocks") - 1), F.col("block"))
+    pairs = F.transform(others, lambda x: F.least(x, "block").cast("long") * F.col("blocks") + F.greatest(x, "block"))
+    return (
+        members.join(several, "band").withColumn("block", block)
+        .withColumn("part", F.explode(F.when(F.col("blocks") > 2, pairs).otherwise(F.array(F.lit(0).cast("long")))))
+        .select(F.col("band").alias("group"), "part", "node", "root")
+    )
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
