@@ -9,7 +9,8 @@ grade is the severity; a text whose grade is more likely above 0 than not is tox
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import hashlib
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -84,15 +85,29 @@ def fit_cumulative_link(rows: np.ndarray, columns: np.ndarray, grades: np.ndarra
 
 def _word_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in few_rows(batches):
-        found = [text_words(x) for x in batch.column("text").to_pylist()]
-        longest = [max(w, key=lambda x: (len(x), x), default="") for w in found]
+        found = [sorted(text_words(x)) for x in batch.column("text").to_pylist()]
+        hashes = [hashlib.blake2b(" ".join(w).encode(), digest_size=16).digest() for w in found]
         listed = [sorted({t for x in w for t in terms(x)}) for w in found]
         yield pa.RecordBatch.from_arrays(
-            [batch.column("id"), batch.column("toxic"), pa.array(longest, pa.string()), pa.array(listed, pa.list_(pa.string()))],
-            names=["id", "toxic", "longest", "terms"],
+            [batch.column("id"), batch.column("toxic"), pa.array(hashes, pa.binary()), pa.array(listed, pa.list_(pa.string()))],
+            names=["id", "toxic", "words", "terms"],
         )
 
 
+def _known_terms(places: dict[str, int]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """For each text the ``places`` of those of its terms that have one."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in few_rows(batches):
+            known = [[places[t] for t in x if t in places] for x in batch.column("terms").to_pylist()]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("id"), batch.column("words"), batch.column("toxic"), pa.array(known, pa.list_(pa.int32()))],
+                names=["id", "words", "toxic", "columns"],
+            )
+
+    return run
+
+
 def fit_severity(docs: DataFrame, labels: DataFrame, training_rows: int = TRAINING_ROWS) -> SeverityModel:
     """Fit the model on at most ``training_rows`` rows of ``labels`` (``doc_id``, ``toxic`` 0 or 1).
 
@@ -100,7 +115,7 @@ def fit_severity(docs: DataFrame, labels: DataFrame, training_rows: int = TRAINI
     the words: terms that stand in toxic texts alone are the evidence, and the half of the
     toxic texts with more distinct pieces of it gets grade 2, the other half grade 1.
     Copies of a text would make all of its words look telling, so of texts with the same
-    longest word and label one is used.
+    words and label one is used.
     Without labels of both kinds nothing can be learned, and every text gets severity 0.
     """
     chosen = (
@@ -110,8 +125,8 @@ def fit_severity(docs: DataFrame, labels: DataFrame, training_rows: int = TRAINI
     )
     rows = (
         docs.select("doc_id", "text").join(F.broadcast(chosen), F.col("doc_id") == F.col("id"))
-        .select("id", "toxic", "text").mapInArrow(_word_lists, "id long, toxic int, longest string, terms array<string>")
-        .dropDuplicates(["longest", "toxic"])
+        .select("id", "toxic", "text").mapInArrow(_word_lists, "id long, toxic int, words binary, terms array<string>")
+        .groupBy("words", "toxic").agg(F.min("id").alias("id"), F.first("terms").alias("terms"))
     )
     sample = stored(rows, "labelled")
     n, toxic = sample.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
@@ -125,19 +140,17 @@ def fit_severity(docs: DataFrame, labels: DataFrame, training_rows: int = TRAINI
         .where((evidence >= LEAST_EVIDENCE) & (2 * F.col("bad") > F.col("n")))
         .orderBy(F.desc(evidence), "term").limit(MOST_TERMS)
     )
-    vocabulary = [(r["term"], i, r["bad"] == r["n"] and "*" not in r["term"]) for i, r in enumerate(telling.collect())]
-    known = docs.sparkSession.createDataFrame(vocabulary, "term string, column int, piece boolean")
-    texts = sample.select("id", "toxic").orderBy("id").toArrow()
-    pairs = (
-        sample.select("id", F.explode("terms").alias("term")).join(F.broadcast(known), "term")
-        .select("id", "column", "piece").toArrow()
-    )
-    rows, columns = np.searchsorted(texts["id"].to_numpy(), pairs["id"].to_numpy()), pairs["column"].to_numpy()
+    vocabulary = telling.collect()
+    known = _known_terms({r["term"]: i for i, r in enumerate(vocabulary)})
+    texts = sample.mapInArrow(known, "id long, words binary, toxic int, columns array<int>").orderBy("id", "words").toArrow()
+    found = texts["columns"].combine_chunks()
+    rows, columns = np.repeat(np.arange(n), found.value_lengths().to_numpy()), found.flatten().to_numpy()
+    piece = np.array([r["bad"] == r["n"] and "*" not in r["term"] for r in vocabulary], dtype=bool)
     bad = texts["toxic"].to_numpy()
-    pieces = np.bincount(rows[pairs["piece"].to_numpy()], minlength=len(bad))
+    pieces = np.bincount(rows[piece[columns]], minlength=n)
     grades = bad + (bad & (pieces > np.median(pieces[bad == 1])))
     weights, thresholds = fit_cumulative_link(rows, columns, grades, len(vocabulary))
-    return SeverityModel({t: float(weights[i]) for t, i, _ in vocabulary if weights[i] > 0}, tuple(map(float, thresholds)))
+    return SeverityModel({r["term"]: float(w) for r, w in zip(vocabulary, weights) if w > 0}, tuple(map(float, thresholds)))
 
 
 def _log_likelihood(bad: Column, n: Column, prior: float) -> Column:

@@ -62,6 +62,17 @@ def test_severity_of_held_out_texts(spark):
     assert severity.grade(docs, clean).where("toxic").count() == 0
 
 
+def test_texts_with_a_common_footer_all_teach(spark):
+    # Made-up texts; the insult is an invented word, and the footer holds the longest word of each text.
+    rng = random.Random(4)
+    footer = " unsubscribefromthisextraordinarilylongnewsletter"
+    rows = [(i, " ".join(prose(rng, 30) + ["gruzzle"] * (i % 5 == 0)) + footer, "en", "s") for i in range(200)]
+    labels = spark.createDataFrame([(i, int(i % 5 == 0)) for i in range(150)], "doc_id long, toxic int")
+    docs = documents(spark, rows)
+    found = severity.grade(docs, severity.fit_severity(docs, labels)).where("toxic").select("row.doc_id").collect()
+    assert {r["doc_id"] for r in found} == set(range(0, 200, 5))
+
+
 def test_language_of_held_out_texts(spark):
     rng = random.Random(2)
     rows = [(i, " ".join(prose(rng, rng.randint(15, 200), lang)), lang, "s") for i in range(200) for lang in [("en", "de")[i % 2]]]
