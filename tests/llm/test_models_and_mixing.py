@@ -73,6 +73,17 @@ def test_texts_with_a_common_footer_all_teach(spark):
     assert {r["doc_id"] for r in found} == set(range(0, 200, 5))
 
 
+def test_a_word_of_two_toxic_texts_is_learned(spark):
+    # Made-up texts, one in ten toxic; each invented insult stands in two labelled texts and in one without a label.
+    rng = random.Random(6)
+    insults = ["gruzzle", "blorptic", "vexnard", "quibzot", "zwackel"]
+    rows = [(i, " ".join(prose(rng, 30) + [insults[i // 10 % 5]] * (i % 10 == 0)), "en", "s") for i in range(150)]
+    labels = spark.createDataFrame([(i, int(i % 10 == 0)) for i in range(100)], "doc_id long, toxic int")
+    docs = documents(spark, rows)
+    found = severity.grade(docs, severity.fit_severity(docs, labels)).where("toxic").select("row.doc_id").collect()
+    assert {r["doc_id"] for r in found} >= set(range(100, 150, 10))
+
+
 def test_language_of_held_out_texts(spark):
     rng = random.Random(2)
     rows = [(i, " ".join(prose(rng, rng.randint(15, 200), lang)), lang, "s") for i in range(200) for lang in [("en", "de")[i % 2]]]
