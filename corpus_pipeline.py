@@ -31,8 +31,10 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The first document of each near-duplicate group, by runs of five words; texts without words all stay."""
-    first = near_duplicates(docs).where("first").select("doc_id", "tie").distinct()
-    return take_copies(docs, first.withColumn("copies", F.lit(1)))
+    has_words = F.coalesce(F.col("text").rlike(r"[^ \t\n\x0B\f\r]"), F.lit(False))
+    worded = docs.where(has_words)
+    first = near_duplicates(worded).where("first").select("doc_id", "tie").distinct()
+    return take_copies(worded, first.withColumn("copies", F.lit(1))).union(docs.where(~has_words))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -128,3 +128,9 @@ def test_pipeline_keeps_columns_until_the_last_step(spark, data_root):
         docs = kept
     last = corpus_pipeline.STAGES[-1][1](spark, docs, folder)
     assert last.count() == docs.count() > 0
+
+
+def test_rows_without_words_all_stay(spark):
+    rows = [(None, None, "en", "a"), (None, None, "de", "b"), (1, "", "en", "a"), (1, " \n", "en", "a"), (2, "one two", "en", "a"), (3, "one two", "en", "a")]
+    kept = corpus_pipeline.drop_near_duplicates(spark, documents(spark, rows), "").select("doc_id", "text", "lang", "source")
+    assert sorted(map(tuple, kept.collect()), key=repr) == sorted(rows[:5], key=repr)
