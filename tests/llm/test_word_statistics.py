@@ -150,11 +150,25 @@ def test_base_score_and_counts(spark, pieces):
 
 def test_likelihood_of_held_out_texts(spark, pieces):
     rng = random.Random(1)
-    rows = [(i, " ".join(prose(rng, 100, lang)), lang, "s") for i in range(300) for lang in [("en", "de")[i % 2]]]
-    table = documents(spark, rows)
-    counted = subword_lattice.count_words(table.selectExpr("text", "lang", "doc_id % 3 = 0 as held_out"))
-    found = subword_lattice.score_texts(table, subword_lattice.score_words(counted, pieces)).where("doc_id % 3 = 0").collect()
-    assert sum(r["score"] for r in found) > sum(r["base_score"] for r in found)
+    vocabulary = {lang: prose(rng, 400, lang) for lang in ("en", "de")}
+    # One word in 50 is new.
+    write = lambda lang: [w if rng.random() > 0.02 else prose(rng, 1, lang)[0] + "er" for w in rng.choices(vocabulary[lang], k=100)]
+    rows = [(i, " ".join(write(lang)), lang, "s") for i in range(300) for lang in [("en", "de")[i % 2]]]
+    counted = subword_lattice.count_words(documents(spark, rows).selectExpr("text", "lang", "doc_id % 3 = 0 as held_out"))
+    scores = subword_lattice.score_words(counted, pieces)
+    found = {r["doc_id"]: r for r in subword_lattice.score_texts(documents(spark, rows[::3]), scores).collect()}
+    assert all(r["score"] > r["base_score"] for r in found.values())
+
+
+def test_unseen_words_of_the_language_are_likelier_than_others(spark, pieces):
+    rng = random.Random(2)
+    rows = [(i, " ".join(prose(rng, 100)), "en", "s") for i in range(100)]
+    unseen = [(i, " ".join(w + "tionings" for w in prose(rng, 20)), "en", "s") for i in range(200, 220)]
+    backwards = [(i + 100, text[::-1], lang, source) for i, text, lang, source in unseen]
+    table = documents(spark, [*rows, *unseen, *backwards])
+    scores = subword_lattice.score_words(subword_lattice.count_words(table.selectExpr("text", "lang", "doc_id >= 200 as held_out")), pieces)
+    found = {r["doc_id"]: r["score"] for r in subword_lattice.score_texts(table, scores).collect()}
+    assert all(found[i] > found[i + 100] for i, *_ in unseen)
 
 
 def test_likelihoods_without_training_texts(spark, pieces):
