@@ -290,8 +290,8 @@ def score_words(words: DataFrame, pieces: Pieces) -> Scores:
     frequent = table.where(F.col("total") >= totals["tokens"] * FREQUENT_SHARE).toArrow()
     places = {key: i for i, key in enumerate(frequent["key"].to_pylist())}
     end = (totals["ends"] + 1) / mass
-    overall = 10 ** frequent["score"].to_numpy()
-    overall = np.array([*overall, max(1 - overall.sum() - end, 1 / mass), end])
+    overall = frequent["score"].to_numpy()
+    overall = np.array([*overall, np.log10(max(1 - (10**overall).sum() - end, 1 / mass)), np.log10(end)])
     return Scores(
         table.drop("total"),
         totals["learned"],
@@ -313,7 +313,7 @@ def _language_weights(words: DataFrame, frequent: DataFrame, places: dict[bytes,
     have one place together.  There, the weight is what a language changes in their
     probabilities, which are in the table of words.
     """
-    shares = np.tile(overall[:, None], len(languages) + 1)
+    weights = np.tile(overall[:, None], len(languages) + 1)
     named = [lang for lang in languages if lang is not None]
     found = (
         words.where(F.col("lang").isin(named) | (F.col("lang").isNull() & F.lit(None in languages)))
@@ -324,15 +324,17 @@ def _language_weights(words: DataFrame, frequent: DataFrame, places: dict[bytes,
         .toArrow()
     )
     columns = {lang: i for i, lang in enumerate(languages, 1)}
-    counts = np.zeros(shares.shape)
+    counts = np.zeros(weights.shape)
     for lang, key, learned in zip(*(found[c].to_pylist() for c in ("lang", "key", "learned"))):
         counts[-1 if key is None else places[key], columns[lang]] = learned
     for lang, tokens in languages.items():
         own = counts[:, columns[lang]]
         own[-2] = tokens - own.sum()
-        shares[:, columns[lang]] = FOREIGN_SHARE * overall + (1 - FOREIGN_SHARE) * own / tokens
-    shares[-2] /= overall[-2]
-    return np.log10(shares)
+        with np.errstate(divide="ignore"):
+            own = np.log((1 - FOREIGN_SHARE) * own / tokens)
+        weights[:, columns[lang]] = np.logaddexp(own, np.log(FOREIGN_SHARE) + overall * np.log(10)) / np.log(10)
+    weights[-2] -= overall[-2]
+    return weights
 
 
 def score_texts(docs: DataFrame, scores: Scores) -> DataFrame:
@@ -354,11 +356,12 @@ def score_texts(docs: DataFrame, scores: Scores) -> DataFrame:
                 words = Counter((text.as_py() or "").encode().lower().split())
                 there, times, rest = [len(known) - 1], [1], []
                 for word, n in words.items():
-                    if (place := places.get(word)) is not None:
+                    key = word if len(word) <= LONGEST_KEY else hashlib.sha256(word).hexdigest().encode()
+                    if (place := places.get(key)) is not None:
                         there.append(place)
                         times.append(n)
                     else:
-                        rest.append({"key": word if len(word) <= LONGEST_KEY else hashlib.sha256(word).hexdigest().encode(), "times": n})
+                        rest.append({"key": key, "times": n})
                 there.append(len(known) - 2)
                 times.append(sum(x["times"] for x in rest))
                 by_language = times @ frequent[there]
