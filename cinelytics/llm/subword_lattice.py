@@ -42,11 +42,17 @@ ROUNDS = 2
 PRIOR_PIECES = 1000.0
 #: Distinct words that a task counts before it passes them on.
 COUNTED_WORDS = 200_000
+#: Leading bits of a hash by which pieces are found.
+INDEX_BITS = 18
+#: Words that are taken together.
+JOINED_WORDS = 50_000
 #: Bytes of words for which the lattice is computed at once.
 LATTICE_BYTES = 1 << 20
 
 #: Base of the polynomial hash by which pieces are recognised.
 _BASE = np.uint64(0x9E3779B97F4A7C15)
+#: Spreads the hashes of short strings over all leading bits.
+_MIX = np.uint64(0xD6E8FEB86659FD93)
 
 
 def _prefix_hashes(letters: np.ndarray) -> np.ndarray:
@@ -57,6 +63,11 @@ def _prefix_hashes(letters: np.ndarray) -> np.ndarray:
     return hashes
 
 
+def piece_hash(piece: bytes) -> int:
+    """What :class:`Pieces` knows ``piece`` by."""
+    return int((_prefix_hashes(np.frombuffer(piece, np.uint8).astype(np.uint64)[:, None])[-1] * _MIX)[0])
+
+
 def _log_sum(terms: np.ndarray) -> np.ndarray:
     top = terms.max(axis=0)
     return top + np.log(np.exp(terms - np.where(np.isfinite(top), top, 0)).sum(axis=0))
@@ -68,9 +79,13 @@ class Pieces:
 
     A piece that starts a word begins with a space.  The probabilities of these add up to
     1 in a language, and so do those of all other pieces and of the word's end.
+    ``first`` is the place of the first hash that has given leading bits, or the next
+    ones; ``crowd`` hashes at most have the same.
     """
 
     hashes: np.ndarray
+    first: np.ndarray
+    crowd: int
     starts: np.ndarray
     lengths: np.ndarray
     log_p: np.ndarray
@@ -86,8 +101,11 @@ class Pieces:
         """Where the pieces that may end at ``end`` begin, their places in the vocabulary and log probabilities."""
         lengths = self.lengths[self.lengths <= end]
         powers = np.array([pow(int(_BASE), int(n), 1 << 64) for n in lengths], np.uint64)
-        wanted = hashes[end] - hashes[end - lengths] * powers[:, None]
-        place = np.minimum(np.searchsorted(self.hashes, wanted), len(self.hashes) - 1)
+        wanted = (hashes[end] - hashes[end - lengths] * powers[:, None]) * _MIX
+        place = self.first[wanted >> np.uint64(64 - INDEX_BITS)]
+        for _ in range(self.crowd - 1):
+            place += self.hashes.take(place, mode="clip") < wanted
+        place = np.minimum(place, len(self.hashes) - 1)
         return end - lengths, place, np.where(self.hashes[place] == wanted, log_p[..., place], -np.inf)
 
     def _forward(self, hashes: np.ndarray, log_p: np.ndarray) -> np.ndarray:
@@ -115,11 +133,15 @@ class Pieces:
             before = self._forward(hashes, log_p)
             after = np.full(before.shape, -np.inf)
             after[-1] = 0
+            places, shares = [], []
             for end in range(len(letters), 0, -1):
                 begin, place, edges = self._edges(hashes, end, log_p)
                 onward = edges + after[end]
-                uses += np.bincount(place.ravel(), np.exp(before[begin] + onward - before[-1]).ravel(), len(uses))
+                fits = np.isfinite(edges)
+                places.append(place[fits])
+                shares.append(np.exp((before[begin] + onward - before[-1])[fits]))
                 after[begin] = np.logaddexp(after[begin], onward)
+            uses += np.bincount(np.concatenate(places), np.concatenate(shares), len(uses))
         return uses
 
 
@@ -136,6 +158,18 @@ def _by_length(words: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
                 yield some, np.frombuffer(text, np.uint8).reshape(len(some), -1).T.astype(np.uint64)
 
 
+def _joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in larger batches: the lattice is cheaper for many words of equal length."""
+    some: list[pa.RecordBatch] = []
+    for batch in batches:
+        some.append(batch)
+        if sum(b.num_rows for b in some) >= JOINED_WORDS:
+            yield pa.concat_batches(some)
+            some = []
+    if some:
+        yield pa.concat_batches(some)
+
+
 def load_pieces(path: str) -> Pieces:
     """The pieces of the sentencepiece vocabulary at ``path``, weighted by its scores.
 
@@ -153,12 +187,15 @@ def load_pieces(path: str) -> Pieces:
     for piece in [b" ", *(bytes([b]) for b in range(256) if b != 0x20)]:
         ranks.setdefault(piece, last)
     pieces = list(ranks)
-    hashes = np.array([sum((b + 1) * pow(int(_BASE), len(p) - 1 - i, 1 << 64) for i, b in enumerate(p)) % (1 << 64) for p in pieces], np.uint64)
+    hashes = np.array([piece_hash(p) for p in pieces], np.uint64)
     order = np.argsort(hashes)
     starts = np.array([p.startswith(b" ") for p in pieces])[order]
     lengths = np.array(sorted({len(p) for p in pieces}))
     weights = 1 / (2 + np.array([[ranks[p] for p in pieces]])[:, order])
-    return Pieces(hashes[order], starts, lengths, weights, weights).weighted(weights, weights[:, ~starts].sum(axis=1) / 2)
+    hashes = hashes[order]
+    leading = hashes >> np.uint64(64 - INDEX_BITS)
+    first = np.minimum(np.searchsorted(leading, np.arange(1 << INDEX_BITS, dtype=np.uint64)), len(hashes) - 1).astype(np.int32)
+    return Pieces(hashes, first, int(np.bincount(leading.astype(np.int64)).max()), starts, lengths, weights, weights).weighted(weights, weights[:, ~starts].sum(axis=1) / 2)
 
 
 def count_words(docs: DataFrame) -> DataFrame:
@@ -207,7 +244,7 @@ def fit_pieces(words: DataFrame, pieces: Pieces, languages: dict[str | None, int
 
         def run(batches: Iterator[pa.RecordBatch], pieces: Pieces = pieces) -> Iterator[pa.RecordBatch]:
             uses = np.zeros((count, len(pieces.hashes) + 1))
-            for batch in batches:
+            for batch in _joined(batches):
                 some = defaultdict(list)
                 for lang, word in zip(batch.column("lang").to_pylist(), batch.column("word").to_pylist()):
                     some[languages.get(lang, 0)].append(word)
@@ -271,7 +308,7 @@ def score_words(words: DataFrame, pieces: Pieces) -> Scores:
     unseen = (discount * totals["words"] + 1) / mass
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _joined(batches):
             learned = batch.column("learned").to_numpy()
             spelled = _log_sum(pieces.log_probabilities(batch.column("word").to_pylist()) + shares[:, None]) + np.log(unseen)
             with np.errstate(divide="ignore"):

@@ -107,8 +107,7 @@ def test_every_way_to_write_a_word_counts(pieces):
     known = dict(zip(pieces.hashes.tolist(), pieces.log_p[0]))
 
     def log_p(piece: bytes) -> float:
-        hashes = subword_lattice._prefix_hashes(np.frombuffer(piece, np.uint8).astype(np.uint64)[:, None])
-        return known.get(int(hashes[-1, 0]), -math.inf)
+        return known.get(subword_lattice.piece_hash(piece), -math.inf)
 
     def written(rest: bytes) -> float:
         return 1.0 if not rest else sum(math.exp(log_p(rest[:i])) * written(rest[i:]) for i in range(1, len(rest) + 1))
@@ -120,8 +119,7 @@ def test_every_way_to_write_a_word_counts(pieces):
     sizes = np.zeros(len(pieces.hashes))
     for piece in {w[i:j] for w in (b" the", b" cats") for i in range(5) for j in range(i + 1, 6)}:
         if log_p(piece) > -math.inf:
-            hashes = subword_lattice._prefix_hashes(np.frombuffer(piece, np.uint8).astype(np.uint64)[:, None])
-            sizes[np.searchsorted(pieces.hashes, hashes[-1, 0])] = len(piece)
+            sizes[np.searchsorted(pieces.hashes, np.uint64(subword_lattice.piece_hash(piece)))] = len(piece)
     assert np.isclose(pieces.expected_uses([b"the", b"cats"], 0) @ sizes, 9)
 
 
