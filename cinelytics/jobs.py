@@ -26,11 +26,13 @@ from pyspark.sql import DataFrame, SparkSession
 from cinelytics.plans import akas as akas_plans
 from cinelytics.plans import (
     analytics,
+    credit_refresh,
     credits,
     genres,
     graphs,
     people,
     predictor,
+    publishing,
     quality,
     ratings,
     samples,
@@ -42,6 +44,7 @@ from cinelytics.plans import (
 from cinelytics import streaming
 from cinelytics.session import fresh_work_dir
 from cinelytics.sources import DUMPS, Catalog
+from cinelytics.sources.releases import Release
 
 
 def open_catalog(spark: SparkSession, dump_dir: str, fmt: str = "parquet", persist: bool = False) -> Catalog:
@@ -49,6 +52,11 @@ def open_catalog(spark: SparkSession, dump_dir: str, fmt: str = "parquet", persi
     return Catalog(spark, dump_dir, fmt=fmt, persist=persist)
 
 
+def later_dump(spark: SparkSession, dump_dir: str, fmt: str = "parquet") -> Catalog:
+    """The dumps of a later day under ``dump_dir``, whose names end in ``_next``."""
+    return Catalog(spark, dump_dir, fmt=fmt, suffix="_next")
+
+
 # --- loaders -----------------------------------------------------------------
 
 
@@ -489,10 +497,10 @@ def export_samples(spark, dump_dir, out_dir=None, fraction=samples.DEFAULT_FRACT
 # --- model and snapshots -----------------------------------------------------
 
 
-def rating_predictor(spark, dump_dir, model="linear", fmt="parquet") -> DataFrame:
-    """Predicted ratings of unrated titles from a model trained on rated ones."""
+def rating_predictor(spark, dump_dir, fmt="parquet") -> DataFrame:
+    """Predicted ratings of unrated and held-out titles, learned from the other ratings of the later dump."""
     c = open_catalog(spark, dump_dir, fmt)
-    return predictor.rating_predictor(c.basics, c.ratings, c.principals, model)
+    return predictor.rating_predictor(c.basics, later_dump(spark, dump_dir, fmt).ratings, c.principals)
 
 
 def upsert_ratings_snapshot(spark, dump_dir, store_dir, fmt="parquet") -> DataFrame:
@@ -500,6 +508,25 @@ def upsert_ratings_snapshot(spark, dump_dir, store_dir, fmt="parquet") -> DataFr
     return snapshots.upsert_ratings_snapshot(spark, store_dir, open_catalog(spark, dump_dir, fmt).ratings)
 
 
+# --- publishing and refreshing -------------------------------------------------
+
+
+def publish_catalog(spark, dump_dir, store_dir=None, fmt="parquet") -> DataFrame:
+    """Publish the seven dumps in ``store_dir`` as clean, linked tables; a report with one row for each."""
+    return publishing.publish_catalog(open_catalog(spark, dump_dir, fmt), store_dir or fresh_work_dir(spark, "catalog"))
+
+
+def credits_refresh(spark, dump_dir, store_dir=None, fmt="parquet") -> DataFrame:
+    """Bring the credits stored in ``store_dir`` up to the later dump; a log of what changed.
+
+    A new store takes in the earlier dump first.
+    """
+    store_dir = store_dir or fresh_work_dir(spark, "credits")
+    if Release.current(spark, store_dir) is None:
+        credit_refresh.refresh_credits(spark, store_dir, open_catalog(spark, dump_dir, fmt).raw("title_principals"))
+    return credit_refresh.refresh_credits(spark, store_dir, later_dump(spark, dump_dir, fmt).raw("title_principals"))
+
+
 # --- streaming ---------------------------------------------------------------
 
 
@@ -546,7 +573,7 @@ def streaming_genre_ratings(spark, dump_dir, out_dir=None, fmt="parquet") -> Dat
 
 def available_jobs() -> dict[str, object]:
     """Every public job of this module by name."""
-    skip = {"open_catalog", "available_jobs", "main", "stream_source"}
+    skip = {"open_catalog", "later_dump", "available_jobs", "main", "stream_source"}
     return {
         name: fn
         for name, fn in globals().items()

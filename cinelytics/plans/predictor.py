@@ -1,148 +1,90 @@
-"""Predicting a title's rating from its type, year, runtime, genres and credits.
-
-Features are built with DataFrame operations (one aggregation of the credits
-per title, pivoted over the documented categories) and fed to a Spark ML
-pipeline, so both feature building and training are distributed.  Titles
-with a rating train the model; titles without one are scored.
+"""Predicting a title's rating from its type, year, runtime, genres and leading people.
+
+A title has levels: its type, its decade, a band of runtimes, each genre and each of
+its first credited people.  How much better or worse than the mean the rated titles of
+a level are is one number, so levels need no vocabulary and there may be any number of
+them.  A linear regression then learns how much each kind of level tells.  To be of use
+for titles it hasn't seen, it learns from numbers in which a title's own rating is
+left out.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.evaluation import RegressionEvaluator
-from pyspark.ml.feature import CountVectorizer, Imputer, OneHotEncoder, StringIndexer, VectorAssembler
-from pyspark.ml.regression import GBTRegressor, LinearRegression
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import LinearRegression
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cinelytics.plans.analytics import rated_titles
-
-#: Credit categories the dumps document, used as fixed pivot columns.
-CREDIT_CATEGORIES = (
-    "actor",
-    "actress",
-    "self",
-    "director",
-    "writer",
-    "producer",
-    "composer",
-    "cinematographer",
-    "editor",
-    "casting_director",
-    "production_designer",
-    "archive_footage",
-    "archive_sound",
-)
-
-_NUMERIC = ["startYear", "runtimeMinutes", "credits", "people"] + [f"n_{c}" for c in CREDIT_CATEGORIES]
-
-
-def title_features(basics: DataFrame, principals: DataFrame) -> DataFrame:
-    """One row per title: type, year, runtime, adult flag, genres and credit counts."""
-    per_title = principals.groupBy("tconst").agg(
-        F.count(F.lit(1)).alias("credits"),
-        F.count_distinct("nconst").alias("people"),
-        *[F.count(F.when(F.col("category") == c, F.lit(1))).alias(f"n_{c}") for c in CREDIT_CATEGORIES],
-    )
-    titles = basics.select(
-        "tconst",
-        F.coalesce("titleType", F.lit("unknown")).alias("titleType"),
-        F.col("startYear").cast("double").alias("startYear"),
-        # On a log scale, a runtime of weeks doesn't dominate.
-        F.log1p(F.col("runtimeMinutes").cast("double")).alias("runtimeMinutes"),
-        F.coalesce(F.col("isAdult").cast("double"), F.lit(0.0)).alias("adult"),
-        F.col("startYear").isNull().cast("double").alias("year_missing"),
-        F.col("runtimeMinutes").isNull().cast("double").alias("runtime_missing"),
-        "genres",
+from cinelytics.operators.iterative import materialize
+from cinelytics.operators.skew import salted_lookup
+
+#: Kinds of levels.
+KINDS = ["type", "decade", "runtime", "genre", "person"]
+#: People up to this place in the credits count as leading.
+LEADING = 5
+#: Ratings at the mean that every level has besides its own, so that few titles say little.
+PRIOR_RATINGS = 3.0
+
+
+def title_levels(basics: DataFrame, principals: DataFrame) -> DataFrame:
+    """``tconst``, ``kind`` and ``level`` for everything that a title's rating may depend on."""
+
+    def one(kind: str, value: Column) -> Column:
+        return F.array(F.struct(F.lit(kind).alias("kind"), value.cast("string").alias("level")))
+
+    runtime = F.floor(4 * F.log2(F.when(F.col("runtimeMinutes") > 0, F.col("runtimeMinutes"))))
+    own = F.concat(
+        one("type", F.col("titleType")),
+        one("decade", F.floor(F.col("startYear") / 10)),
+        one("runtime", runtime),
+        F.transform(F.array_distinct("genres"), lambda g: F.struct(F.lit("genre").alias("kind"), g.alias("level"))),
     )
-    out = titles.join(per_title, "tconst", "left")
-    return out.fillna(0, subset=["credits", "people"] + [f"n_{c}" for c in CREDIT_CATEGORIES])
+    of_titles = basics.select("tconst", F.explode(own).alias("one")).select("tconst", "one.kind", "one.level")
+    leading = principals.where(F.col("ordering") <= LEADING).select("tconst", F.lit("person").alias("kind"), F.col("nconst").alias("level"))
+    return of_titles.union(leading.distinct()).where("level is not null")
 
 
-def feature_pipeline(model: str = "linear", seed: int = 7) -> Pipeline:
-    """Indexing, encoding, imputing and a regressor on ``label``.
+def level_means(levels: DataFrame, known: DataFrame) -> DataFrame:
+    """``tconst`` and, for each kind, how far the titles of its levels in ``known`` are from the mean.
 
-    ``linear`` is a ridge-regularised linear model: a few passes over the
-    data, and with no signal it falls back to the mean.  ``gbt`` is a
-    gradient-boosted tree ensemble for non-linear effects, at more passes.
+    ``known`` has ``tconst`` and ``rating`` (less the mean).  A title that is in there
+    doesn't count for itself.  Kinds without a level are 0.
     """
-    imputed = [f"{c}_filled" for c in ("startYear", "runtimeMinutes")]
-    stages = [
-        StringIndexer(inputCol="titleType", outputCol="type_index", handleInvalid="keep"),
-        OneHotEncoder(inputCols=["type_index"], outputCols=["type_vec"], handleInvalid="keep"),
-        CountVectorizer(inputCol="genres", outputCol="genre_vec", binary=True, minDF=1.0),
-        Imputer(inputCols=["startYear", "runtimeMinutes"], outputCols=imputed, strategy="median"),
-        VectorAssembler(
-            inputCols=["type_vec", "genre_vec", "adult", "year_missing", "runtime_missing", *imputed, *_NUMERIC[2:]],
-            outputCol="features",
-        ),
-    ]
-    if model == "gbt":
-        stages.append(GBTRegressor(featuresCol="features", labelCol="label", maxIter=40, maxDepth=5, seed=seed))
-    elif model == "linear":
-        stages.append(LinearRegression(featuresCol="features", labelCol="label", regParam=0.1, elasticNetParam=0.0))
-    else:
-        raise ValueError(f"unknown model {model!r}")
-    return Pipeline(stages=stages)
-
-
-@dataclass
-class RatingModel:
-    """A fitted pipeline with its held-out error and the error of predicting the mean."""
-
-    model: PipelineModel
-    rmse: float
-    baseline_rmse: float
-
-
-def labelled_features(basics: DataFrame, ratings: DataFrame, principals: DataFrame) -> DataFrame:
-    """Features of rated titles with ``label`` = their rating."""
-    rated = rated_titles(ratings).select("tconst", F.col("averageRating").cast("double").alias("label"))
-    return title_features(basics, principals).join(rated, "tconst", "inner")
-
-
-def fit_rating_model(
-    basics: DataFrame,
-    ratings: DataFrame,
-    principals: DataFrame,
-    holdout: float = 0.2,
-    model: str = "linear",
-    seed: int = 7,
-) -> RatingModel:
-    """Fit on rated titles, keeping ``holdout`` of them (by a seeded split) to measure error."""
-    data = labelled_features(basics, ratings, principals).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        train, test = data.randomSplit([1.0 - holdout, holdout], seed=seed)
-        fitted = feature_pipeline(model, seed).fit(train)
-        evaluator = RegressionEvaluator(labelCol="label", predictionCol="prediction", metricName="rmse")
-        rmse = evaluator.evaluate(fitted.transform(test))
-        mean = train.agg(F.avg("label")).first()[0]
-        baseline = evaluator.evaluate(test.withColumn("prediction", F.lit(mean)))
-    finally:
-        data.unpersist()
-    return RatingModel(fitted, rmse, baseline)
-
-
-def rating_predictor(
-    basics: DataFrame, ratings: DataFrame, principals: DataFrame, model: str = "linear", seed: int = 7
-) -> DataFrame:
-    """Train on every rated title and predict a rating (clipped to 1..10) for each unrated title."""
-    # The training rows are read by every pipeline stage; cache them for the fit only.
-    data = labelled_features(basics, ratings, principals).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        fitted = feature_pipeline(model, seed).fit(data)
-    finally:
-        data.unpersist()
-    rated_ids = rated_titles(ratings).select("tconst")
-    unrated = title_features(basics, principals).join(rated_ids, "tconst", "left_anti")
-    scored = fitted.transform(unrated)
-    clipped = F.least(F.greatest(F.col("prediction"), F.lit(1.0)), F.lit(10.0))
-    return scored.select(
-        "tconst",
-        "titleType",
-        F.col("startYear").cast("int").alias("startYear"),
-        clipped.alias("predicted_rating"),
+    keyed = levels.select("tconst", "kind", F.concat_ws(" ", "kind", "level").alias("key"))
+    rated = keyed.join(known, "tconst", "left")
+    sums = rated.where("rating is not null").groupBy("key").agg(F.sum("rating").alias("total"), F.count("*").alias("titles"))
+    own = F.col("rating").isNotNull().cast("int")
+    others = (F.col("total") - F.coalesce("rating", F.lit(0.0))) / (F.col("titles") - own + PRIOR_RATINGS)
+    return (
+        salted_lookup(rated, sums, "key")
+        .withColumn("mean", F.coalesce(others, F.lit(0.0)))
+        .groupBy("tconst")
+        .agg(*[F.coalesce(F.avg(F.when(F.col("kind") == k, F.col("mean"))), F.lit(0.0)).alias(k) for k in KINDS])
     )
+
+
+def is_held_out() -> Column:
+    """Titles whose id ends in 0: their ratings are kept to measure the error with."""
+    return F.coalesce(F.col("tconst").endswith("0"), F.lit(False))
+
+
+def rating_predictor(basics: DataFrame, ratings: DataFrame, principals: DataFrame) -> DataFrame:
+    """Predicted ratings of all titles in ``basics`` that are unrated or held out.
+
+    Returns ``tconst``, ``held_out`` and ``predicted_rating``.  Nothing is learned from the
+    ratings of held-out titles.  A title of which nothing is known gets the mean, and so do
+    all if there is nothing to learn from (5.5 if there is no rating at all).
+    """
+    rated = ratings.where("averageRating is not null").groupBy("tconst").agg(F.avg("averageRating").cast("double").alias("rating"))
+    titles = basics.select("tconst").join(rated, "tconst", "left").withColumn("held_out", F.col("rating").isNotNull() & is_held_out())
+    learned = titles.where("rating is not null and not held_out").select("tconst", "rating").distinct()
+    mean, count = learned.agg(F.coalesce(F.avg("rating"), F.lit(5.5)), F.count("*")).first()
+    known = learned.withColumn("rating", F.col("rating") - mean)
+    means = materialize(level_means(title_levels(basics, principals), known))
+    assembler = VectorAssembler(inputCols=KINDS, outputCol="features")
+    wanted = titles.where("rating is null or held_out").select("tconst", "held_out").join(means, "tconst", "left").fillna(0.0, KINDS)
+    if count == 0:
+        return wanted.select("tconst", "held_out", F.lit(mean).alias("predicted_rating"))
+    model = LinearRegression(labelCol="rating", regParam=0.001, solver="normal").fit(assembler.transform(known.join(means, "tconst", "left").fillna(0.0, KINDS)))
+    weights = [F.lit(float(w)) * F.col(k) for k, w in zip(KINDS, model.coefficients)]
+    return wanted.select("tconst", "held_out", sum(weights, F.lit(mean + float(model.intercept))).alias("predicted_rating"))

@@ -129,10 +129,11 @@ def export_samples(catalog, out_dir: str, fraction=DEFAULT_FRACTION, seed=DEFAUL
     try:
         for table, sample in samples.items():
             rows = sample.count()
-            wire = _EXPORT_SPECS[table].encode(sample)
+            spec = _EXPORT_SPECS[table]
+            wire = spec.encode(sample)
             for fmt in EXPORT_FORMATS:
                 path = f"{out_dir.rstrip('/')}/samples/{table}.sample.{fmt}"
-                write_delimited(wire, path, fmt, files=1)
+                write_delimited(wire, path, fmt, files=1, marked=spec.marked_columns)
                 log.info("wrote %d rows to %s", rows, path)
                 manifest.append((table, fmt, rows))
     finally:

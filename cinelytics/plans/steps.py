@@ -80,7 +80,8 @@ def write_round_trip(spark: SparkSession, dump_dir: str, text_fmt: str, fmt: str
     """
     spec = DUMPS["title_basics"]
     out = fresh_work_dir(spark, f"{text_fmt}-round-trip")
-    write_delimited(spec.encode(_catalog(spark, dump_dir, fmt).basics), f"{out}/{spec.stem}.{text_fmt}", text_fmt, files=None)
+    titles = spec.encode(_catalog(spark, dump_dir, fmt).basics)
+    write_delimited(titles, f"{out}/{spec.stem}.{text_fmt}", text_fmt, files=None, marked=spec.marked_columns)
     return Catalog(spark, out, fmt=text_fmt).basics
 
 

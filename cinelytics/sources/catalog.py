@@ -10,7 +10,8 @@ Dialects
 ``tsv``
     The dumps' own format: tab-separated, one header line, no quoting at all
     (a title may start with an unclosed ``"``), ``\\N`` for a missing value.
-    An empty field stays an empty string and a short line gives true nulls.
+    An empty field stays an empty string; a short line gives true nulls, and so does
+    a field that is the marker twice, which only this library writes.
     Gzipped files are read directly.
 ``csv``
     Comma-separated with RFC-4180 quoting (``"`` doubled inside quotes), as
@@ -28,10 +29,8 @@ from pyspark.sql import functions as F
 
 from cinelytics.session import path_exists
 from cinelytics.sources.schemas import DUMPS, DumpSpec
+from cinelytics.sources.writers import NULL_TEXT
 
-# Spark's CSV reader needs *some* null text; this one never occurs in a dump, so
-# an empty field reads as the empty string rather than as null.
-_NEVER_NULL_TEXT = "\u0000\u0001null\u0001\u0000"
 # Setting the quote character to NUL switches quoting off.
 _NO_QUOTE = "\u0000"
 
@@ -41,7 +40,7 @@ TEXT_DIALECTS: dict[str, dict[str, str]] = {
         "header": "true",
         "quote": _NO_QUOTE,
         "escape": _NO_QUOTE,
-        "nullValue": _NEVER_NULL_TEXT,
+        "nullValue": NULL_TEXT,
         "ignoreLeadingWhiteSpace": "false",
         "ignoreTrailingWhiteSpace": "false",
         "mode": "PERMISSIVE",
@@ -52,7 +51,7 @@ TEXT_DIALECTS: dict[str, dict[str, str]] = {
         "header": "true",
         "quote": '"',
         "escape": '"',
-        "nullValue": _NEVER_NULL_TEXT,
+        "nullValue": NULL_TEXT,
         "ignoreLeadingWhiteSpace": "false",
         "ignoreTrailingWhiteSpace": "false",
         "mode": "PERMISSIVE",

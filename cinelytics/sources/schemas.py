@@ -76,6 +76,11 @@ class DumpSpec:
     def column_names(self) -> list[str]:
         return [c for c, _ in self.columns]
 
+    @property
+    def marked_columns(self) -> list[str]:
+        """Columns that are copied unchanged, so that the missing marker is a value in them."""
+        return [c for c, kind in self.columns if kind == TEXT]
+
     @property
     def wire_schema(self) -> T.StructType:
         """All-text schema in file order, used to read the dump by position."""

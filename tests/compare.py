@@ -9,7 +9,7 @@ import duckdb
 
 from cinelytics.sources import DUMPS
 
-TABLES = (*DUMPS, "title_akas_added")
+TABLES = (*DUMPS, "title_akas_added", "title_principals_next", "title_ratings_next")
 
 
 # Spark result types and the DuckDB types the reference SQL must produce for them.
@@ -21,6 +21,7 @@ SPARK_TO_DUCKDB = {
     "boolean": "BOOLEAN",
     "decimal(3,1)": "DECIMAL(3,1)",
     "array<string>": "VARCHAR[]",
+    "struct<nconst:string,category:string,job:string,characters:string>": "STRUCT(nconst VARCHAR, category VARCHAR, job VARCHAR, characters VARCHAR)",
 }
 
 
@@ -45,6 +46,8 @@ def _norm(v):
     if isinstance(v, (Decimal, float)):
         f = float(v)
         return None if math.isnan(f) else f
+    if isinstance(v, dict):
+        return tuple(_norm(x) for x in v.values())
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     return v
