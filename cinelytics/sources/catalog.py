@@ -10,8 +10,8 @@ Dialects
 ``tsv``
     The dumps' own format: tab-separated, one header line, no quoting at all
     (a title may start with an unclosed ``"``), ``\\N`` for a missing value.
-    An empty field stays an empty string; a short line gives true nulls, and so does
-    a field that is the marker twice, which only this library writes.
+    An empty field and one that a short line lacks are null, and so is the marker
+    twice, which only this library writes.
     Gzipped files are read directly.
 ``csv``
     Comma-separated with RFC-4180 quoting (``"`` doubled inside quotes), as

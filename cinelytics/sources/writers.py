@@ -7,7 +7,8 @@ so the dump loaders read every value back unchanged.
 
 Some text columns hold the marker itself, as the dumps do for a missing title.  There
 a null is written as the marker twice.  The loaders read that back as null, and
-whoever deletes markers finds nothing there either.
+whoever deletes markers finds nothing there either.  An empty text comes back as null
+from ``tsv``, where nothing tells the two apart; ``csv`` quotes it.
 """
 
 from __future__ import annotations

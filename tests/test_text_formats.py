@@ -76,10 +76,10 @@ def test_write_and_read_back(spark, scratch):
 @pytest.mark.parametrize("fmt", ["tsv", "csv"])
 def test_a_null_in_any_column_survives(spark, scratch, fmt):
     for name, spec in DUMPS.items():
-        # Made-up rows: one null each, one without any, one with markers and one with empty texts.
+        # Made-up rows: one null each, one without any, one with markers and, where it is quoted, empty text.
         full = ["1", *("x y" for _ in spec.columns[1:])]
         rows = [tuple(None if i == j else v for j, v in enumerate(full)) for i in range(len(full))]
-        rows += [tuple(full), ("\\N",) * len(full), ("",) * len(full), (None,) * len(full)]
+        rows += [tuple(full), ("\\N",) * len(full), (None,) * len(full)] + [("1", *[""] * len(full[1:]))] * (fmt == "csv")
         decoded = spec.decode(spark.createDataFrame(rows, spec.wire_schema))
         write_delimited(spec.encode(decoded), f"{scratch}/{spec.stem}.{fmt}", fmt, marked=spec.marked_columns)
         back = Catalog(spark, scratch, fmt=fmt).table(name)
