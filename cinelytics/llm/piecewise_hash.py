@@ -1,7 +1,8 @@
 """Context-triggered piecewise hashing: fingerprints of texts that can be compared with each other.
 
 A hash rolls over the last eight bytes of a text.  Wherever its lowest ``s``
-bits are zero, a chunk ends; the block size is ``2 ** s``.  Each chunk gives
+bits are zero, a chunk ends; the block size is ``2 ** s``.  Bytes that ended a
+chunk before don't end another one, so repeated lines weigh little.  Each chunk gives
 one of 64 characters, so the fingerprint is a short string that changes only
 near an edit.  It holds two such strings, for the block size and for its
 double, because an edited text may fall into the neighbouring block size.
@@ -24,8 +25,6 @@ from cinelytics.llm.text import read_table
 
 #: Chunks that a text gets at most on average; the block size is the power of two that fits.
 CHUNKS = 64
-#: After so many chunks, which only a text of short repeats has, the rest is one chunk.
-MAX_CHUNKS = 512
 #: Characters in a row that two strings must share to count as alike.
 COMMON_RUN = 4
 
@@ -41,17 +40,23 @@ def _signature(sums: np.ndarray, ends: np.ndarray) -> str:
     return _ALPHABET[((chunk * _MIX) >> np.uint64(58)).astype(np.intp)].tobytes().decode()
 
 
+def rolling_hash(raw: bytes) -> np.ndarray:
+    """A 40-bit hash of the eight bytes that end at each position."""
+    padded = np.frombuffer(bytes(7) + raw, dtype=np.uint8)
+    last_eight = np.ndarray((len(raw),), dtype="<u8", buffer=padded, strides=(1,))
+    return (last_eight * _MIX) >> np.uint64(24)
+
+
 def fingerprint(text: str) -> str:
     """``block size:characters:characters for the double size``; an empty text gives ``1::``."""
     raw = text.encode()
     if not raw:
         return "1::"
-    padded = np.frombuffer(bytes(7) + raw, dtype=np.uint8)
-    last_eight = np.ndarray((len(raw),), dtype="<u8", buffer=padded, strides=(1,))
-    rolled = (last_eight * _MIX) >> np.uint64(24)
+    rolled = rolling_hash(raw)
     sums = np.cumsum(rolled, dtype=np.uint64)
     bits = (len(raw) // CHUNKS).bit_length()
-    ends = np.flatnonzero((rolled & np.uint64((1 << bits) - 1)) == 0)[:MAX_CHUNKS]
+    ends = np.flatnonzero((rolled & np.uint64((1 << bits) - 1)) == 0)
+    ends = ends[np.sort(np.unique(rolled[ends], return_index=True)[1])]
     double = ends[(rolled[ends] & np.uint64((2 << bits) - 1)) == 0]
     return f"{1 << bits}:{_signature(sums, ends)}:{_signature(sums, double)}"
 
