@@ -38,20 +38,21 @@ def _normal(text: str) -> bytes:
 def fit_dictionaries(docs: DataFrame) -> dict[str, bytes]:
     """A dictionary for each ``lang`` in ``docs`` (``doc_id``, ``text``, ``lang``), from a bounded sample of its texts.
 
-    Texts give equal parts of a dictionary, so that no single long one fills it.  Rows
-    without text or language are left out.
+    All texts of the sample give equal parts of a dictionary, so that no single long one
+    fills it; where a text has more, a hash chooses the place that the part is taken from.
+    Rows without text or language are left out.
     """
     order = W.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id", "tie")
-    share = DICTIONARY_BYTES // TEXTS_PER_LANGUAGE * 4
+    share = DICTIONARY_BYTES // TEXTS_PER_LANGUAGE - 1
+    start = F.pmod("tie", F.greatest(F.length("text") - share, F.lit(0)) + 1).cast("int") + 1
     sample = (
         docs.where("lang is not null and length(text) > 0")
-        .select("lang", "doc_id", F.xxhash64("text").alias("tie"), F.substring("text", 1, share).alias("text"))
+        .withColumn("tie", F.xxhash64("text"))
+        .select("lang", "doc_id", "tie", F.substring(F.col("text"), start, F.lit(share)).alias("text"))
         .withColumn("place", F.row_number().over(order)).where(F.col("place") <= TEXTS_PER_LANGUAGE)
         .groupBy("lang").agg(F.array_sort(F.collect_list(F.struct("place", "text"))).alias("texts"))
     )
-    return {
-        r["lang"]: b" ".join(_normal(x["text"]) for x in r["texts"])[:DICTIONARY_BYTES] for r in sample.collect()
-    }
+    return {r["lang"]: b" ".join(_normal(x["text"])[:share] for x in r["texts"]) for r in sample.collect()}
 
 
 def identify(docs: DataFrame, dictionaries: dict[str, bytes], least_margin: float = 0.0) -> DataFrame:
