@@ -23,8 +23,6 @@ from cinelytics.llm.text import WORD_BYTES, few_rows, read_table, stored
 
 #: Labelled rows that the model is fitted on, at most; which ones depends on a hash of their ids.
 TRAINING_ROWS = 20_000
-#: Terms the model may have, those most telling of the labels first.
-MOST_TERMS = 50_000
 #: Lengths of the beginnings of words that are terms.
 STEMS = (4, 5, 6)
 #: Times log-likelihood by which a term must tell toxic texts from others.
@@ -138,8 +136,9 @@ def fit_severity(docs: DataFrame, labels: DataFrame, training_rows: int = TRAINI
         sample.select("toxic", F.explode("terms").alias("term"))
         .groupBy("term").agg(F.count("*").alias("n"), F.sum("toxic").alias("bad"))
         .where((evidence >= LEAST_EVIDENCE) & (2 * F.col("bad") > F.col("n")))
-        .orderBy(F.desc(evidence), "term").limit(MOST_TERMS)
+        .orderBy(F.desc(evidence), "term")
     )
+    # The words of the training rows bound these.
     vocabulary = telling.collect()
     known = _known_terms({r["term"]: i for i, r in enumerate(vocabulary)})
     texts = sample.mapInArrow(known, "id long, words binary, toxic int, columns array<int>").orderBy("id", "words").toArrow()
