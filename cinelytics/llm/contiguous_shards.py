@@ -5,21 +5,22 @@ that stays whole.  The largest shard is made as small as it can be: a binary
 search over capacities checks greedily whether the ordered groups fit, and the
 cuts are those of the smallest capacity that works.  Groups are summed over
 fixed ranges of the digest first, so what the search reads has the same small
-size for any corpus.  Everything that touches rows is DataFrame functions.
+size for any corpus; it grows with the number of shards alone.  Everything that touches rows is DataFrame functions.
 """
 
 from __future__ import annotations
 
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from cinelytics.llm.text import read_table
 
-#: Digest ranges that the cuts may fall between.
+#: Digest ranges that the cuts may fall between, at least, and for each shard.
 RANGES = 1 << 16
+SHARD_RANGES = 64
 #: Bytes that storing a row takes besides its text.
 ROW_BYTES = 16
 #: Parts in which the rows of one range are numbered, for ranges that hold a very common text.
@@ -82,7 +83,9 @@ def assign_shards(docs: DataFrame, shards: int) -> DataFrame:
     share gets a shard that is larger.  An empty table gives no rows.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
-    place = F.conv(F.substring(F.md5(text), 1, 4), 16, 10).cast("int")
+    ranges = max(RANGES, SHARD_RANGES * shards)
+    # The digest's first 32 bits, spread over the ranges in order.
+    place = F.shiftright(F.conv(F.substring(F.md5(text), 1, 8), 16, 10).cast("long") * ranges, 32).cast("int")
     rows = docs.select(
         F.struct("*").alias("row"),
         (F.octet_length(text).cast("long") + ROW_BYTES).alias("size"),
@@ -91,16 +94,17 @@ def assign_shards(docs: DataFrame, shards: int) -> DataFrame:
         F.pmod(F.xxhash64("doc_id"), F.lit(LANES)).alias("lane"),
     )
     counts = rows.groupBy("place", "lane").agg(F.sum("size").alias("size"), F.count("*").alias("n"))
-    sizes = [0] * RANGES
+    sizes = [0] * ranges
     for r in counts.groupBy("place").agg(F.sum("size").alias("size")).collect():
         sizes[r["place"]] = r["size"]
-    starts = F.array(*(F.lit(x) for x in minimax_cuts(sizes, shards))) if shards > 1 else F.expr("cast(array() as array<int>)")
-
-    def shard(place: Column) -> Column:
-        return F.size(F.filter(starts, lambda x: x <= place))
+    starts = minimax_cuts(sizes, shards) if shards > 1 else []
+    ends = [*starts, ranges]
+    cuts = docs.sparkSession.createDataFrame(list(zip(range(shards), [0, *starts], ends)), "shard int, start int, end int")
+    # One row a range, as many as the driver has summed.
+    shard_of = F.broadcast(cuts.select("shard", F.explode(F.expr("if(start < end, sequence(start, end - 1), array())")).alias("place")))
 
     before = W.partitionBy("shard").orderBy("place", "lane").rowsBetween(W.unboundedPreceding, -1)
-    lanes = counts.select("place", "lane", "n", shard(F.col("place")).alias("shard")).select(
+    lanes = counts.join(shard_of, "place").select(
         "place", "lane", "shard", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("first")
     )
     number = F.row_number().over(W.partitionBy("place", "lane").orderBy("row.doc_id", "text_crc32", "size"))
