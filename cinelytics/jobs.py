@@ -34,6 +34,7 @@ from cinelytics.plans import (
     predictor,
     publishing,
     quality,
+    rating_history,
     ratings,
     samples,
     series,
@@ -454,6 +455,11 @@ def quarantine_malformed_values(spark, dump_dir, quarantine_dir=None, fmt="parqu
     return quality.quarantine_malformed_values(_raw_tables(open_catalog(spark, dump_dir, fmt)), quarantine_dir)
 
 
+def series_on_air(spark, dump_dir, as_of_year=None, fmt="parquet") -> DataFrame:
+    """Number of series on air in each year, by genre."""
+    return series.series_on_air(open_catalog(spark, dump_dir, fmt).basics, as_of_year)
+
+
 # --- samples -----------------------------------------------------------------
 
 
@@ -527,6 +533,13 @@ def credits_refresh(spark, dump_dir, store_dir=None, fmt="parquet") -> DataFrame
     return credit_refresh.refresh_credits(spark, store_dir, later_dump(spark, dump_dir, fmt).raw("title_principals"))
 
 
+def ratings_as_of(spark, dump_dir, store_dir=None, fmt="parquet") -> DataFrame:
+    """Take the earlier and the later ratings dump into the history in ``store_dir``; all of the history."""
+    store_dir = store_dir or fresh_work_dir(spark, "ratings-history")
+    rating_history.take_in_ratings(spark, store_dir, open_catalog(spark, dump_dir, fmt).ratings, 1)
+    return rating_history.take_in_ratings(spark, store_dir, later_dump(spark, dump_dir, fmt).ratings, 2)
+
+
 # --- streaming ---------------------------------------------------------------
 
 
