@@ -46,17 +46,21 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def take_copies(docs: DataFrame, copies: DataFrame) -> DataFrame:
+def take_copies(docs: DataFrame, copies: DataFrame, *also: str) -> DataFrame:
     """Rows of ``docs`` as often as ``copies`` says for their ``doc_id`` and ``tie`` (``xxhash64`` of the text).
 
-    ``copies`` has one row for each pair it takes, with the number for all equal rows together.
+    ``copies`` has one row for each pair it takes, with the number for all equal rows
+    together.  ``also`` names further text columns of both by which rows are told apart.
     """
-    key = (F.coalesce(F.col("doc_id").cast("string"), F.lit("")).alias("id"), F.col("tie"))
-    rows = docs.select(F.struct("*").alias("row"), "doc_id", F.xxhash64("text").alias("tie")).select("row", *key)
-    equal = W.partitionBy("id", "tie").orderBy(F.lit(0))
+    # A missing text differs from an empty one.
+    further = [F.coalesce(F.concat(F.lit("="), c), F.lit("")).alias(f"key_{i}") for i, c in enumerate(also)]
+    key = (F.coalesce(F.col("doc_id").cast("string"), F.lit("")).alias("id"), F.col("tie"), *further)
+    names = ["id", "tie", *(f"key_{i}" for i in range(len(also)))]
+    rows = docs.select(F.struct("*").alias("row"), "doc_id", F.xxhash64("text").alias("tie"), *also).select("row", *key)
+    equal = W.partitionBy(*names).orderBy(F.lit(0))
     one_each = rows.withColumn("nth", F.row_number().over(equal)).where("nth = 1")
     return (
-        one_each.join(copies.select(*key, "copies").where("copies > 0"), ["id", "tie"])
+        one_each.join(copies.where("copies > 0").select(*key, "copies"), names)
         .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
         .select("row.*")
     )

@@ -45,8 +45,9 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents as often as the mix takes them."""
-    taken = mix(stored(with_sizes(docs), "sizes")).groupBy("doc_id", "tie").agg(F.sum("copies").alias("copies"))
-    return take_copies(docs, taken)
+    key = ("doc_id", "tie", "source")
+    taken = mix(stored(with_sizes(docs), "sizes")).groupBy(*key).agg(F.sum("copies").alias("copies"))
+    return take_copies(docs, taken, "source")
 
 
 def cut_into_shards(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 
+import corpus_pipeline
 from cinelytics.llm import compression_language, contiguous_shards, piecewise_hash, severity
 from tests.llm.corpus import documents, prose
 
@@ -54,3 +56,11 @@ def test_all_telling_words_are_learned(spark, monkeypatch):
     model = severity.fit_severity(documents(spark, rows), spark.createDataFrame([(i, i % 2) for i in range(800)], "doc_id long, toxic int"))
     found = severity.grade(documents(spark, rows), model).where("toxic").count()
     assert found >= 390
+
+
+def test_rows_that_differ_in_their_source_alone_are_mixed_apart(spark):
+    rows = [(1, "one two three", "en", source) for source in ["a"] * 40 + ["b"] * 38 + [None] * 2]
+    taken = Counter(r["source"] for r in corpus_pipeline.mix_sources(spark, documents(spark, rows), "").collect())
+    # 80 texts by weights 5, 2 and 1, of which the missing source can give 6 at most.
+    assert taken.total() == 80 and taken[None] == 6
+    assert abs(taken["a"] - 74 * 5 / 7) < 1.5 and abs(taken["b"] - 74 * 2 / 7) < 1.5
