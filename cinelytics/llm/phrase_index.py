@@ -1,33 +1,42 @@
 """Finding benchmark passages in a corpus with a distributed positional inverted index.
 
-Every task indexes the documents it reads: for each benchmark term, the
-postings are the positions where it stands.  A passage of 13 words is looked up
-from its rarest term: that term's few postings, shifted back by its place in
-the passage, are where the passage could begin, and the lists of the other terms
-are intersected with them one after another, rarest first.  What is left are
-exact matches.  With ``slack``, terms may also stand near their place.
-
-Passages come to the tasks in blocks of bounded size, one pass each, so neither
-the corpus nor the benchmark has to fit anywhere as a whole.
+The index is a stored table.  Each task reads its documents in segments of a few
+megabytes and writes, for every term of a segment, the list of positions where
+it stands.  Benchmark passages of 13 words are then looked up by joins: the lists
+of a passage's rarest term say which segments can hold it and where it could
+begin; within a segment, the other terms' lists, shifted by their place in the
+passage, are intersected with these places, rarest first.  What is left are exact
+matches.  With ``slack``, terms may also stand near their place.
+
+Only lists of terms that the benchmark has are read again, and neither the index
+nor the passages are ever gathered in one place.
 """
 
 from __future__ import annotations
 
+import secrets
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from cinelytics.llm.text import read_table, words
+from cinelytics.llm.text import read_table, stored, words
 
 #: Words in a row that count as taken from a benchmark.
 PASSAGE_WORDS = 13
-#: Passages that are looked up in one pass over the corpus, on average.
-BLOCK_PASSAGES = 200_000
-#: Bytes of text that a task indexes at a time.
-INDEX_BYTES = 8 << 20
+#: Passages that are looked up in a segment at a time, on average at most.
+PART_PASSAGES = 200_000
+#: Bytes of text in a segment of the index; a longer text is a segment of its own.
+SEGMENT_BYTES = 8 << 20
+#: Stands in the index for the documents of a segment; no word is empty.
+DOCUMENTS = ""
+
+#: A word, as :func:`cinelytics.llm.text.words` finds it.
+_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 
 def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -35,132 +44,174 @@ def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = []
         for item, text in zip(batch.column("item").to_pylist(), batch.column("text").to_pylist()):
             w = words(text or b"")
-            rows += [(item, b" ".join(w[i : i + PASSAGE_WORDS])) for i in range(max(bool(w), len(w) - PASSAGE_WORDS + 1))]
+            rows += [(item, b" ".join(w[i : i + PASSAGE_WORDS]).decode()) for i in range(max(bool(w), len(w) - PASSAGE_WORDS + 1))]
         items, texts = zip(*rows) if rows else ((), ())
-        yield pa.RecordBatch.from_arrays([pa.array(items, pa.string()), pa.array(texts, pa.binary())], names=["item", "passage"])
+        yield pa.RecordBatch.from_arrays([pa.array(items, pa.string()), pa.array(texts, pa.string())], names=["item", "passage"])
 
 
 def passages(benchmark: DataFrame) -> DataFrame:
     """All runs of 13 words in each item (``item_id``, ``text``); a shorter item is one run, one without words none."""
     items = benchmark.select(F.col("item_id").cast("string").alias("item"), F.col("text").cast("binary").alias("text"))
-    return items.mapInArrow(_passages, "item string, passage binary").distinct()
-
-
-class PassageTable:
-    """A block of passages as arrays of term numbers; 0 stands for words that no passage has."""
-
-    def __init__(self, rows: list[tuple[str | None, bytes]]) -> None:
-        of: dict[bytes, set[str]] = {}
-        for item, passage in rows:
-            of.setdefault(passage, set()).update([item] if item is not None else [])
-        texts = [p.split() for p in of]
-        self.items = [sorted(x) for x in of.values()]
-        self.terms = {w: i + 1 for i, w in enumerate(dict.fromkeys(w for t in texts for w in t))}
-        self.lengths = np.array([len(t) for t in texts], dtype=np.int64)
-        self.matrix = np.zeros((len(texts), PASSAGE_WORDS), dtype=np.int64)
-        for i, t in enumerate(texts):
-            self.matrix[i, : len(t)] = [self.terms[w] for w in t]
-
-
-def _lookup(corpus: np.ndarray, table: PassageTable, slack: int = 0) -> tuple[np.ndarray, np.ndarray]:
-    """Passages found in ``corpus`` (term numbers; -1 between documents): their numbers and first positions."""
-    places = np.argsort(corpus, kind="stable")
-    firsts = np.searchsorted(corpus[places], np.arange(len(table.terms) + 2))
-    counts = np.diff(firsts)
-    frequency = counts[table.matrix]
-    frequency[np.arange(PASSAGE_WORDS) >= table.lengths[:, None]] = np.iinfo(np.int64).max
-    by_rarity = np.argsort(frequency, axis=1, kind="stable")
-    found = np.flatnonzero(frequency.min(axis=1))
-    offset = by_rarity[found, 0]
-    term = table.matrix[found, offset]
-    n = counts[term]
-    nth = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
-    starts = places[np.repeat(firsts[term], n) + nth] - np.repeat(offset, n)
-    found = np.repeat(found, n)
-    inside = (starts >= 0) & (starts + table.lengths[found] <= len(corpus))
-    found, starts = found[inside], starts[inside]
-    for k in range(1, PASSAGE_WORDS):
-        offset = by_rarity[found, k]
-        used = k < table.lengths[found]
-        term = table.matrix[found, offset]
-        at = np.where(used, starts + offset, 0)
-        hit = ~used | (corpus[at] == term)
-        for d in range(1, slack + 1):
-            for near in (at - d, at + d):
-                hit |= corpus[np.clip(near, 0, len(corpus) - 1)] == term
-        found, starts = found[hit], starts[hit]
-    return found, starts
-
-
-def _search(table: PassageTable, slack: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    def found_in(texts: list[bytes | None], spans: list, items: list) -> Iterator[tuple[int, list, list]]:
-        """Number of words, hit spans and items of each text, joined with those of earlier blocks."""
-        number = table.terms.get
-        each = [np.array([number(w, 0) for w in words(t)] if t else [], dtype=np.int64) for t in texts]
-        sizes = np.array([len(x) for x in each])
-        begins = np.cumsum(sizes + 1) - sizes - 1
-        corpus = np.concatenate([y for x in each for y in (x, [-1])]).astype(np.int64)
-        passage, start = _lookup(corpus, table, slack)
-        doc = np.searchsorted(begins, start, side="right") - 1
-        hits: dict[int, list] = {}
-        for p, s, d in zip(passage.tolist(), (start - begins[doc]).tolist(), doc.tolist()):
-            hits.setdefault(d, []).append((s, s + int(table.lengths[p]), p))
-        for i, n in enumerate(sizes.tolist()):
-            own = hits.get(i, ())
-            merged: list[list[int]] = []
-            for s, e in sorted([(s, min(e, n)) for s, e, _ in own] + [(x["start"], x["end"]) for x in spans[i] or ()]):
-                if merged and s <= merged[-1][1]:
-                    merged[-1][1] = max(merged[-1][1], e)
-                else:
-                    merged.append([s, e])
-            names = {name for _, _, p in own for name in table.items[p]} | set(items[i] or ())
-            yield n, [{"start": s, "end": e} for s, e in merged], sorted(names)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        span = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
-        for whole in batches:
-            size = np.cumsum([len(t) if t else 0 for t in whole.column("text").to_pylist()]) // INDEX_BYTES
-            for first, after in zip(cuts := [0, *(np.flatnonzero(np.diff(size)) + 1).tolist()], [*cuts[1:], whole.num_rows]):
-                batch = whole.slice(first, after - first)
-                if not batch.num_rows:
-                    continue
-                got = list(found_in(*(batch.column(c).to_pylist() for c in ("text", "spans", "items"))))
-                n, spans, items = zip(*got)
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("row"), batch.column("text"), pa.array(n, pa.int64()), pa.array(spans, span), pa.array(items, pa.list_(pa.string()))],
-                    names=["row", "text", "n_words", "spans", "items"],
-                )
+    return items.mapInArrow(_passages, "item string, passage string").distinct()
+
+
+def _segment(digests: list[str], texts: list[bytes]) -> pa.RecordBatch:
+    """Index rows of some documents; a free position between two keeps matches inside them."""
+    number: defaultdict[bytes, int] = defaultdict()
+    number.default_factory = number.__len__
+    found = [words(t) for t in texts]
+    sizes = np.array([len(w) for w in found])
+    terms = np.fromiter((number[w] for each in found for w in each), dtype=np.int64, count=sizes.sum())
+    position = np.arange(len(terms)) + np.repeat(np.arange(len(sizes)), sizes)
+    begins = np.concatenate([[0], np.cumsum(sizes + 1)])
+    counts = np.append(np.bincount(terms, minlength=len(number)), len(begins))
+    places = np.concatenate([np.sort(terms << 32 | position) & 0xFFFFFFFF, begins]).astype(np.int32)
+    ends = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)
+    return pa.RecordBatch.from_arrays(
+        [
+            pa.array(np.full(len(counts), secrets.randbits(63))),
+            pa.array([*number, DOCUMENTS.encode()], pa.binary()).cast(pa.string()),
+            pa.array(counts),
+            pa.ListArray.from_arrays(pa.array(ends), pa.array(places)),
+            pa.array([None] * len(number) + [digests], pa.list_(pa.string())),
+        ],
+        names=["segment", "term", "n", "places", "digests"],
+    )
+
+
+def _segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    digests, texts, size = [], [], 0
+    for batch in batches:
+        for digest, text in zip(batch.column("digest"), batch.column("text")):
+            digests.append(digest.as_py())
+            texts.append(text.as_py())
+            size += len(texts[-1])
+            if size >= SEGMENT_BYTES:
+                yield _segment(digests, texts)
+                digests, texts, size = [], [], 0
+    if texts:
+        yield _segment(digests, texts)
+
+
+def build_index(docs: DataFrame) -> DataFrame:
+    """Store the positional index of all texts in ``docs``.
+
+    One row for each ``term`` of each ``segment``: the ascending positions (``places``) where it
+    stands, and their number ``n``.  The term ``DOCUMENTS`` has the positions where the
+    segment's documents begin, the end of the last one, and the texts' ``digests``.
+    """
+    texts = docs.where(F.col("text").isNotNull()).select(F.md5("text").alias("digest"), F.col("text").cast("binary").alias("text"))
+    return stored(
+        texts.mapInArrow(_segments, "segment long, term string, n long, places array<int>, digests array<string>"), "index"
+    )
+
+
+def _by_rarity(index: DataFrame, runs: DataFrame) -> DataFrame:
+    """Passages all of whose terms the index has: ``passage``, ``places`` of its words from the rarest on, the rarest ``term``."""
+    terms = runs.select("passage").distinct().select("passage", F.posexplode(F.split("passage", " ")).alias("place", "term"))
+    known = index.select("term", "n").join(terms.select("term").distinct(), "term").groupBy("term").agg(F.sum("n").alias("n"))
+    ranked = terms.join(known, "term").groupBy("passage").agg(F.array_sort(F.collect_list(F.struct("n", "place", "term"))).alias("ranked"))
+    return ranked.where(F.size("ranked") == F.size(F.split("passage", " "))).select(
+        "passage", F.col("ranked.place").alias("order"), F.col("ranked")[0]["term"].alias("term")
+    )
+
+
+def _intersect(slack: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """Matches in one segment, from its lists and the passages whose rarest term it has."""
+
+    def run(lists: pa.Table, tests: pa.Table) -> pa.Table:
+        number = {t: i for i, t in enumerate(lists["term"].to_pylist())}
+        rows = [
+            (passage, [number[w[i]] for i in order], order)
+            for passage, order in zip(tests["passage"].to_pylist(), tests["order"].to_pylist())
+            if number.keys() >= set(w := passage.split(" "))
+        ]
+        digest, start, end, passage = [], np.empty(0, np.int64), np.empty(0, np.int64), []
+        if rows:
+            places = [x.values.to_numpy() for x in lists["places"]]
+            begins = places[number[DOCUMENTS]].astype(np.int64)
+            digests = lists["digests"][number[DOCUMENTS]].as_py()
+            # All lists in one ascending array: the term's number above, the position below.
+            postings = np.concatenate([np.int64(i) << 32 | p.astype(np.int64) for i, p in enumerate(places)])
+            lengths = np.array([len(order) for _, _, order in rows])
+            terms, shifts = np.zeros((2, len(rows), PASSAGE_WORDS), dtype=np.int64)
+            for i, (_, numbers, order) in enumerate(rows):
+                terms[i, : len(order)], shifts[i, : len(order)] = numbers, order
+            rarest = [places[t] for t in terms[:, 0]]
+            test = np.repeat(np.arange(len(rows)), [len(p) for p in rarest])
+            at = np.concatenate(rarest).astype(np.int64)
+            doc = np.searchsorted(begins, at, side="right") - 1
+            start = at - shifts[test, 0]
+            for k in range(1, PASSAGE_WORDS):
+                term, due = terms[test, k] << 32, start + shifts[test, k]
+                first = np.searchsorted(postings, term | np.maximum(due - slack, begins[doc]))
+                last = term + np.minimum(due + slack, begins[doc + 1] - 2)
+                hit = (k >= lengths[test]) | (postings[np.minimum(first, len(postings) - 1)] <= last) & (first < len(postings))
+                test, doc, start = test[hit], doc[hit], start[hit]
+            end = np.minimum(start + lengths[test], begins[doc + 1] - 1) - begins[doc]
+            start = np.maximum(start - begins[doc], 0)
+            digest, passage = [digests[d] for d in doc], [rows[t][0] for t in test]
+        return pa.table(
+            [pa.array(digest, pa.string()), pa.array(start), pa.array(end), pa.array(passage, pa.string())],
+            names=["digest", "start", "end", "passage"],
+        )
 
     return run
 
 
+def look_up(index: DataFrame, runs: DataFrame, slack: int = 0) -> DataFrame:
+    """Where the texts of ``index`` hold the passages of ``runs``: ``digest`` of the text, ``start``, ``end`` (words), ``passage``."""
+    tests = stored(_by_rarity(index, runs), "passages")
+    parts = 1 + tests.count() // PART_PASSAGES
+    tests = tests.withColumn("part", F.pmod(F.xxhash64("passage"), F.lit(parts)))
+    likely = index.select(F.col("segment").alias("in_segment"), "term").join(tests.withColumnRenamed("part", "in_part"), "term")
+    needed = tests.select("part", F.explode(F.concat(F.split("passage", " "), F.array(F.lit(DOCUMENTS)))).alias("term")).distinct()
+    lists = index.join(needed, "term").select("segment", "part", "term", "places", "digests")
+    return (
+        lists.groupBy("segment", "part")
+        .cogroup(likely.select("in_segment", "in_part", "passage", "order").groupBy("in_segment", "in_part"))
+        .applyInArrow(_intersect(slack), "digest string, start long, end long, passage string")
+    )
+
+
+def _merged(matches: DataFrame) -> DataFrame:
+    """The words of each text that belong to a match, as ranges (``spans``) that don't touch."""
+    by_start = W.partitionBy("digest").orderBy("start", "end")
+    before = F.max("end").over(by_start.rowsBetween(W.unboundedPreceding, -1))
+    fresh = matches.select("digest", "start", "end").distinct().withColumn("fresh", F.coalesce(F.col("start") > before, F.lit(True)))
+    ranges = fresh.withColumn("nth", F.sum(F.col("fresh").cast("int")).over(by_start)).groupBy("digest", "nth")
+    return (
+        ranges.agg(F.min("start").alias("start"), F.max("end").alias("end"))
+        .groupBy("digest")
+        .agg(F.array_sort(F.collect_list(F.struct("start", "end"))).alias("spans"))
+    )
+
+
 def find_passages(docs: DataFrame, benchmark: DataFrame, slack: int = 0) -> DataFrame:
     """Where each row of ``docs`` holds passages of 13 words from ``benchmark``.
 
     Returns ``row`` (a struct of all columns of ``docs``), ``n_words``, ``spans`` (words that
     belong to a passage found, as merged ranges) and ``items`` (``item_id`` as text of the items
     found, sorted).  ``slack`` also finds passages whose words stand up to so many places
-    from where they should, measured from the rarest one.  Null and empty texts have no words.  An item without
-    an id marks words but is not listed.
+    from where they should, measured from the rarest one.  Null and empty texts have no words;
+    repeated rows each give a row; an empty benchmark is found nowhere.  An item without an id
+    marks words but is not listed.
     """
-    blocks = F.lit(0)
-    table = passages(benchmark)
-    n_blocks = 1 + table.count() // BLOCK_PASSAGES
-    if n_blocks > 1:
-        blocks = F.pmod(F.xxhash64("passage"), F.lit(n_blocks))
-    span = "array<struct<start:bigint,end:bigint>>"
+    runs = stored(passages(benchmark), "runs")
+    matches = stored(look_up(build_index(docs), runs, slack), "matches")
+    items = matches.select("digest", "passage").distinct().join(runs, "passage").groupBy("digest").agg(F.array_sort(F.collect_set("item")).alias("items"))
+    found = _merged(matches).join(items, "digest")
     rows = docs.select(
         F.struct("*").alias("row"),
-        F.col("text").cast("binary").alias("text"),
-        F.lit(0).cast("long").alias("n_words"),
-        F.lit(None).cast(span).alias("spans"),
-        F.lit(None).cast("array<string>").alias("items"),
+        F.md5("text").alias("digest"),
+        F.coalesce(F.regexp_count("text", F.lit(_WORD)), F.lit(0)).cast("long").alias("n_words"),
+    )
+    return rows.join(found, "digest", "left").select(
+        "row",
+        "n_words",
+        F.coalesce("spans", F.expr("cast(array() as array<struct<start:bigint,end:bigint>>)")).alias("spans"),
+        F.coalesce("items", F.expr("cast(array() as array<string>)")).alias("items"),
     )
-    kind = f"row {rows.schema['row'].dataType.simpleString()}, text binary, n_words long, spans {span}, items array<string>"
-    for block in range(n_blocks):
-        index = PassageTable([tuple(r) for r in table.where(blocks == block).collect()])
-        rows = rows.mapInArrow(_search(index, slack), kind)
-    return rows.drop("text")
 
 
 def contamination(found: DataFrame) -> DataFrame:
