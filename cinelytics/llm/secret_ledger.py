@@ -11,9 +11,11 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from cinelytics.llm.text import read_table
+from cinelytics.session import fresh_work_dir, path_exists
 
 
 @dataclass(frozen=True)
@@ -46,25 +48,23 @@ RULES_VERSION = 1
 LEDGER = "blob string, rules_version int, findings array<struct<start:int,rule:int,kind:string,end:int>>"
 
 
-def _findings(text: Column, order: int, rule: Rule) -> Column:
-    """Positions of the rule's matches: lengths of the matches and of what lies between them, added up."""
+def _pieces(text: Column, order: int, rule: Rule) -> Column:
+    """The rule's matches in turn: length of the text before each one, its own length, and whether it is a finding."""
     pattern = F.lit(rule.pattern)
     hits = F.regexp_extract_all(text, pattern, F.lit(0))
     judged = F.regexp_extract_all(text, pattern, F.lit(rule.group)) if rule.group else hits
-    pairs = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), hits.alias("hit"), judged.alias("judged"))
-    none = F.expr("cast(array() as array<struct<start:int,rule:int,kind:string,end:int>>)")
-
-    def step(seen: Column, x: Column) -> Column:
-        start = seen["at"] + F.char_length(x["gap"])
-        end = start + F.coalesce(F.char_length(x["hit"]), F.lit(0))
-        found = F.struct(start.alias("start"), F.lit(order).alias("rule"), F.lit(rule.kind).alias("kind"), end.alias("end"))
-        keep = F.coalesce(F.char_length(x["judged"]), F.lit(0)) >= rule.least
-        return F.struct(
-            end.alias("at"), F.when(keep, F.concat(seen["found"], F.array(found))).otherwise(seen["found"]).alias("found")
-        )
-
-    scanned = F.aggregate(pairs, F.struct(F.lit(0).alias("at"), none.alias("found")), step, lambda x: x["found"])
-    return F.when(F.regexp_like(text, F.lit(rule.hint)), scanned).otherwise(none)
+    matches = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), hits.alias("hit"), judged.alias("judged"))
+    lengths = F.transform(
+        matches,
+        lambda x, nth: F.struct(
+            F.lit(order).alias("rule"),
+            nth.alias("nth"),
+            F.char_length(x["gap"]).alias("gap"),
+            F.coalesce(F.char_length(x["hit"]), F.lit(0)).alias("hit"),
+            (F.coalesce(F.char_length(x["judged"]), F.lit(0)) >= rule.least).alias("found"),
+        ),
+    )
+    return F.when(F.regexp_like(text, F.lit(rule.hint)), lengths).otherwise(F.slice(lengths, 1, 0))
 
 
 def scan_unseen(versions: DataFrame, ledger: DataFrame | None = None) -> DataFrame:
@@ -77,8 +77,30 @@ def scan_unseen(versions: DataFrame, ledger: DataFrame | None = None) -> DataFra
     if ledger is not None:
         known = ledger.where(F.col("rules_version") == RULES_VERSION).select("blob")
         blobs = blobs.join(known, "blob", "left_anti")
-    found = F.array_sort(F.concat(*(_findings(F.col("text"), i, r) for i, r in enumerate(RULES))))
-    return blobs.dropDuplicates(["blob"]).select("blob", F.lit(RULES_VERSION).alias("rules_version"), found.alias("findings"))
+    pieces = F.concat(*(_pieces(F.col("text"), i, r) for i, r in enumerate(RULES)))
+    each = blobs.dropDuplicates(["blob"]).select("blob", F.explode_outer(pieces).alias("piece")).select("blob", "piece.*")
+    # A match ends where all lengths up to its own add up to.
+    end = F.sum(F.col("gap") + F.col("hit")).over(W.partitionBy("blob", "rule").orderBy("nth")).cast("int")
+    kind = F.element_at(F.array(*(F.lit(r.kind) for r in RULES)), F.col("rule") + 1)
+    finding = F.struct((F.col("end") - F.col("hit")).alias("start"), "rule", kind.alias("kind"), "end")
+    return (
+        each.withColumn("end", end)
+        .groupBy("blob")
+        .agg(F.array_sort(F.collect_list(F.when(F.col("found"), finding))).alias("findings"))
+        .select("blob", F.lit(RULES_VERSION).alias("rules_version"), "findings")
+    )
+
+
+def update_ledger(versions: DataFrame, path: str) -> DataFrame:
+    """Scan the texts of ``versions`` that the ledger stored at ``path`` lacks, add them to it, and return all of it.
+
+    The ledger is created where there is none.  Each of its rows holds by itself, so a run that
+    breaks off leaves a right ledger; a text that two runs scan at once is returned once.
+    """
+    spark = versions.sparkSession
+    known = spark.read.schema(LEDGER).parquet(path) if path_exists(spark, path) else None
+    scan_unseen(versions, known).write.mode("append").parquet(path)
+    return spark.read.schema(LEDGER).parquet(path).dropDuplicates(["blob", "rules_version"])
 
 
 def findings_by_path(versions: DataFrame, ledger: DataFrame) -> DataFrame:
@@ -105,7 +127,11 @@ def findings_by_path(versions: DataFrame, ledger: DataFrame) -> DataFrame:
     )
 
 
-def secrets_by_document(spark: SparkSession, folder: str) -> DataFrame:
-    """Secrets in all ``documents`` of ``folder``, for a ledger that begins empty."""
+def secrets_by_document(spark: SparkSession, folder: str, ledger_dir: str | None = None) -> DataFrame:
+    """Secrets in all ``documents`` of ``folder``.
+
+    With ``ledger_dir``, the ledger kept there spares the texts that earlier runs scanned;
+    otherwise it begins empty, in the cluster's shared folder.
+    """
     docs = read_table(spark, folder, "documents")
-    return findings_by_path(docs, scan_unseen(docs))
+    return findings_by_path(docs, update_ledger(docs, ledger_dir or fresh_work_dir(spark, "secret-ledger")))
