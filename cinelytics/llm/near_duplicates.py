@@ -162,6 +162,17 @@ def group_labels(sets: list[np.ndarray], labels: np.ndarray, percent: int) -> np
         labels[np.isin(labels, labels[linked])] = labels[x]
 
 
+def _once(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows whose ``node`` the task hasn't passed on before: copies of a row don't travel further."""
+    seen: set[int] = set()
+    for batch in batches:
+        fresh = []
+        for node in batch.column("node").to_pylist():
+            fresh.append(node not in seen)
+            seen.add(node)
+        yield batch.filter(pa.array(fresh, pa.bool_()))
+
+
 def _compare(size: int, percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Links between the rows of each ``part`` of each ``group``, as one link from each row to the first of its component."""
 
@@ -181,6 +192,8 @@ def _compare(size: int, percent: int) -> Callable[[Iterator[pa.RecordBatch]], It
                     if nodes:
                         yield links()
                     key, nodes, known, sets = (group, part), [], [], []
+                if nodes and nodes[-1] == node:
+                    continue
                 nodes.append(node)
                 known.append(root)
                 sets.append(shingle_set(text, size, hashes))
@@ -243,13 +256,15 @@ def _verified_links(texts: DataFrame, classes: DataFrame, buckets: DataFrame, si
     found = texts.alias("t").join(
         heads.alias("h"), F.col("t.doc_id").eqNullSafe(F.col("h.doc_id")) & (F.col("t.tie") == F.col("h.tie"))
     )
-    members = stored(found.select("group", "parts", "members", "node", "n_shingles", "text"), "candidates")
+    found = found.select("group", "parts", "members", "node", "n_shingles", "text")
+    # Repeated rows all match the head of their set; one of them is enough.
+    members = stored(found.mapInArrow(_once, found.schema), "candidates")
 
     def compared(rows: DataFrame) -> DataFrame:
         return (
             rows.select("group", "part", "node", "root", "text")
             .repartition("group", "part")
-            .sortWithinPartitions("group", "part")
+            .sortWithinPartitions("group", "part", "node")
             .mapInArrow(_compare(size, percent), "a long, b long")
         )
 

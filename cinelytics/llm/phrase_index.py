@@ -187,10 +187,10 @@ def _merged(matches: DataFrame) -> DataFrame:
     )
 
 
-def find_passages(docs: DataFrame, benchmark: DataFrame, slack: int = 0) -> DataFrame:
+def find_passages(docs: DataFrame, benchmark: DataFrame, slack: int = 0, columns: tuple[str, ...] = ("*",)) -> DataFrame:
     """Where each row of ``docs`` holds passages of 13 words from ``benchmark``.
 
-    Returns ``row`` (a struct of all columns of ``docs``), ``n_words``, ``spans`` (words that
+    Returns ``row`` (a struct of ``columns`` of ``docs``, by default all), ``n_words``, ``spans`` (words that
     belong to a passage found, as merged ranges) and ``items`` (``item_id`` as text of the items
     found, sorted).  ``slack`` also finds passages whose words stand up to so many places
     from where they should, measured from the rarest one.  Null and empty texts have no words;
@@ -202,7 +202,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, slack: int = 0) -> Data
     items = matches.select("digest", "passage").distinct().join(runs, "passage").groupBy("digest").agg(F.array_sort(F.collect_set("item")).alias("items"))
     found = _merged(matches).join(items, "digest")
     rows = docs.select(
-        F.struct("*").alias("row"),
+        F.struct(*columns).alias("row"),
         F.md5("text").alias("digest"),
         F.coalesce(F.regexp_count("text", F.lit(_WORD)), F.lit(0)).cast("long").alias("n_words"),
     )
@@ -224,8 +224,8 @@ def contamination(found: DataFrame) -> DataFrame:
 
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Benchmark passages in all ``documents`` of ``folder``: counts for each document, and whether it is contaminated."""
-    docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    return contamination(find_passages(docs, read_table(spark, folder, "benchmark"))).select(
+    found = find_passages(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"), columns=("doc_id",))
+    return contamination(found).select(
         "row.doc_id",
         "n_words",
         "n_hit",
