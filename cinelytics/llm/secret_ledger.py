@@ -64,7 +64,8 @@ def _pieces(text: Column, order: int, rule: Rule) -> Column:
             (F.coalesce(F.char_length(x["judged"]), F.lit(0)) >= rule.least).alias("found"),
         ),
     )
-    return F.when(F.regexp_like(text, F.lit(rule.hint)), lengths).otherwise(F.slice(lengths, 1, 0))
+    none = F.expr("cast(array() as array<struct<rule:int,nth:int,gap:int,hit:int,found:boolean>>)")
+    return F.when(F.regexp_like(text, F.lit(rule.hint)), lengths).otherwise(none)
 
 
 def scan_unseen(versions: DataFrame, ledger: DataFrame | None = None) -> DataFrame:
