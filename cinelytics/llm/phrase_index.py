@@ -15,7 +15,6 @@ nor the passages are ever gathered in one place.
 from __future__ import annotations
 
 import secrets
-from collections import defaultdict
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -24,20 +23,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from cinelytics.llm.text import read_table, stored, words
+from cinelytics.llm.text import WORD_BYTES, read_table, stored, words
 
 #: Words in a row that count as taken from a benchmark.
 PASSAGE_WORDS = 13
 #: Passages that are looked up in a segment at a time, on average at most.
 PART_PASSAGES = 200_000
 #: Bytes of text in a segment of the index; a longer text is a segment of its own.
-SEGMENT_BYTES = 8 << 20
+SEGMENT_BYTES = 16 << 20
 #: Stands in the index for the documents of a segment; no word is empty.
 DOCUMENTS = ""
 
-#: A word, as :func:`cinelytics.llm.text.words` finds it.
-_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
-
 
 def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
@@ -57,23 +53,28 @@ def passages(benchmark: DataFrame) -> DataFrame:
 
 def _segment(digests: list[str], texts: list[bytes]) -> pa.RecordBatch:
     """Index rows of some documents; a free position between two keeps matches inside them."""
-    number: defaultdict[bytes, int] = defaultdict()
-    number.default_factory = number.__len__
-    found = [words(t) for t in texts]
-    sizes = np.array([len(w) for w in found])
-    terms = np.fromiter((number[w] for each in found for w in each), dtype=np.int64, count=sizes.sum())
+    joined = b" ".join(texts).translate(WORD_BYTES)
+    in_word = np.concatenate([[0x20], np.frombuffer(joined, np.uint8), [0x20]]) != 0x20
+    edges = np.flatnonzero(in_word[1:] != in_word[:-1])
+    starts, lengths = edges[::2], edges[1::2] - edges[::2]
+    # All words without the spaces between them are the buffer of a text array.
+    offsets = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
+    letters = pa.py_buffer(joined.translate(None, b" "))
+    found = pa.StringArray.from_buffers(len(starts), pa.py_buffer(offsets), letters).dictionary_encode()
+    terms = found.indices.to_numpy().astype(np.int64)
+    sizes = np.diff(np.searchsorted(starts, np.cumsum([len(t) + 1 for t in texts])), prepend=0)
     position = np.arange(len(terms)) + np.repeat(np.arange(len(sizes)), sizes)
     begins = np.concatenate([[0], np.cumsum(sizes + 1)])
-    counts = np.append(np.bincount(terms, minlength=len(number)), len(begins))
+    counts = np.append(np.bincount(terms, minlength=len(found.dictionary)), len(begins))
     places = np.concatenate([np.sort(terms << 32 | position) & 0xFFFFFFFF, begins]).astype(np.int32)
     ends = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)
     return pa.RecordBatch.from_arrays(
         [
             pa.array(np.full(len(counts), secrets.randbits(63))),
-            pa.array([*number, DOCUMENTS.encode()], pa.binary()).cast(pa.string()),
+            pa.concat_arrays([found.dictionary, pa.array([DOCUMENTS])]),
             pa.array(counts),
             pa.ListArray.from_arrays(pa.array(ends), pa.array(places)),
-            pa.array([None] * len(number) + [digests], pa.list_(pa.string())),
+            pa.array([None] * len(found.dictionary) + [digests], pa.list_(pa.string())),
         ],
         names=["segment", "term", "n", "places", "digests"],
     )
@@ -187,6 +188,10 @@ def _merged(matches: DataFrame) -> DataFrame:
     )
 
 
+def _count_words(texts: pa.Array) -> pa.Array:
+    return pa.array([len(words(t.as_py() or b"")) for t in texts], pa.int64())
+
+
 def find_passages(docs: DataFrame, benchmark: DataFrame, slack: int = 0, columns: tuple[str, ...] = ("*",)) -> DataFrame:
     """Where each row of ``docs`` holds passages of 13 words from ``benchmark``.
 
@@ -204,7 +209,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, slack: int = 0, columns
     rows = docs.select(
         F.struct(*columns).alias("row"),
         F.md5("text").alias("digest"),
-        F.coalesce(F.regexp_count("text", F.lit(_WORD)), F.lit(0)).cast("long").alias("n_words"),
+        F.arrow_udf(_count_words, "long")(F.col("text").cast("binary")).alias("n_words"),
     )
     return rows.join(found, "digest", "left").select(
         "row",
