@@ -110,12 +110,17 @@ def collaboration_components(principals: DataFrame) -> DataFrame:
     return salted_lookup(labels, sizes, "component", "inner").select("nconst", "component", "component_size")
 
 
+def _numbered(ids: DataFrame, number: str) -> DataFrame:
+    """Distinct ids with a number each; written once, so that the numbers never change."""
+    return materialize(ids.distinct().withColumn(number, F.monotonically_increasing_id()))
+
+
 def person_rank(
     principals: DataFrame,
     damping: float = DAMPING,
     tolerance: float = 1e-5,
     max_rounds: int = 300,
-    check_every: int = 3,
+    check_every: int = 1,
 ) -> DataFrame:
     """Stationary importance of each linked performer in the weighted co-acting graph.
 
@@ -124,43 +129,57 @@ def person_rank(
     ``W(u)`` sums ``u``'s weights.  Per title the passed amounts are summed
     once, and every performer on it receives that sum minus its own share:
     exactly ``sum_u score(u) * w(u, v) / W(u)`` without forming any pair.
-    Performers with no link are left out.  Iterates
-    ``score = (1 - d)/N + d * received`` until the largest relative change of
-    a round is below ``tolerance`` (the remaining error is then within about
+    Performers with no link are left out.
+
+    Solves ``score = (1 - d)/N + d * received``.  Weights are symmetric, so a
+    round can go further than the equation's right side, by the Chebyshev
+    iteration for eigenvalues between ``-d`` and ``d``: the error shrinks to
+    0.56 of itself a round at ``d = 0.85``, not to 0.85.  Rounds end when the
+    two sides of the equation differ by less than ``tolerance``, relative to
+    the score (the remaining error is then within about
     ``tolerance * d / (1 - d)``), measured every ``check_every`` rounds.
-    Every round is
-    checkpointed: a round's plan reads the previous scores several times, so
-    without a cut the plan would grow exponentially.
+    Every round is checkpointed: a round's plan reads the previous scores
+    several times, so without a cut the plan would grow exponentially.
+    Performers and titles are numbered first, since each round sorts by them.
     """
-    of_title = Window.partitionBy("tconst")
-    sized = acting_edges(principals).withColumn("size", F.count(F.lit(1)).over(of_title))
-    links = materialize(sized.where(F.col("size") >= 2))
-    weights = links.groupBy("nconst").agg(F.sum(F.col("size") - 1).cast("double").alias("W"))
-    state = materialize(weights.withColumn("score", F.lit(None).cast("double")))
-    n = state.count()
+    by_title = Window.partitionBy("tconst")
+    sized = acting_edges(principals).withColumn("size", F.count(F.lit(1)).over(by_title))
+    named = materialize(sized.where(F.col("size") >= 2))
+    people = _numbered(named.select("nconst"), "person")
+    n = people.count()
     if n == 0:
-        return state.select("nconst", "score")
-    links = links.select("nconst", "tconst")
-    hot = hot_keys(links, "nconst")
+        return people.select("nconst", F.lit(None).cast("double").alias("score"))
+    links = named.join(_numbered(named.select("tconst"), "title"), "tconst")
+    links = materialize(salted_lookup(links, people, "nconst", "inner", hot_keys(named, "nconst")).select("person", "title", "size"))
+    weights = links.groupBy("person").agg(F.sum(F.col("size") - 1).cast("double").alias("W"))
+    start = F.lit(1.0 / n)
+    state = materialize(weights.select("person", "W", start.alias("score"), start.alias("previous")))
+    links = links.select("person", "title")
+    hot = hot_keys(links, "person")
+    of_title = Window.partitionBy("title")
     base = (1.0 - damping) / n
-    state = state.withColumn("score", F.lit(1.0 / n))
+    step = 1.0
     for i in range(max_rounds):
-        contribution = state.select("nconst", (F.col("score") / F.col("W")).alias("c"))
-        share = salted_lookup(links, contribution, "nconst", "inner", hot)
+        contribution = state.select("person", (F.col("score") / F.col("W")).alias("c"))
+        share = salted_lookup(links, contribution, "person", "inner", hot)
         passed = share.withColumn("r", F.sum("c").over(of_title) - F.col("c"))
-        received = passed.groupBy("nconst").agg(F.sum("r").alias("r"))
-        nxt = state.join(received, "nconst", "left").select(
-            "nconst",
-            "W",
-            (F.lit(base) + F.lit(damping) * F.coalesce("r", F.lit(0.0))).alias("score"),
-            F.col("score").alias("previous"),
+        received = passed.groupBy("person").agg(F.sum("r").alias("r"))
+        right_side = F.lit(base) + F.lit(damping) * F.col("r")
+        state = materialize(
+            state.join(received, "person").select(
+                "person",
+                "W",
+                (F.lit(step) * (right_side - F.col("previous")) + F.col("previous")).alias("score"),
+                F.col("score").alias("previous"),
+                # No final score is below the base, though one on the way may be.
+                (F.abs(right_side - F.col("score")) / F.greatest(F.col("score"), F.lit(base))).alias("change"),
+            )
         )
-        nxt = materialize(nxt)
-        state = nxt.drop("previous")
+        step = 1.0 / (1.0 - damping**2 * (step / 4 if i else 0.5))
         if (i + 1) % check_every:
             continue
-        delta = nxt.agg(F.max(F.abs(F.col("score") - F.col("previous")) / F.col("previous"))).first()[0]
+        delta = state.agg(F.max("change")).first()[0]
         log.info("rank round %d: largest relative change %.3g", i + 1, delta)
-        if delta is not None and delta < tolerance:
-            return state.select("nconst", "score")
+        if delta < tolerance:
+            return state.join(people, "person").select("nconst", "score")
     raise RuntimeError(f"scores still change by more than {tolerance} after {max_rounds} rounds")

@@ -127,3 +127,12 @@ def test_rank_at_the_default_tolerance(principals):
     exact = {r["nconst"]: r["score"] for r in graphs.person_rank(principals, tolerance=1e-12).collect()}
     assert got.keys() == exact.keys()
     assert all(abs(got[u] - exact[u]) < 1e-4 * exact[u] for u in exact)
+
+
+def test_rank_needs_few_rounds(spark):
+    # A made-up chain of performers, each on a title with the next; its scores settle slowly.
+    rows = [(f"t{i}", 1, f"nm{i + d:03}", "actor", None, None) for i in range(60) for d in (0, 1)]
+    schema = "tconst string, ordering int, nconst string, category string, job string, characters string"
+    got = graphs.person_rank(spark.createDataFrame(rows, schema), max_rounds=24).collect()
+    assert len(got) == 61
+    assert abs(sum(r["score"] for r in got) - 1.0) < 1e-9
