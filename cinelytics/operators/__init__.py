@@ -14,7 +14,7 @@ from cinelytics.operators.aggregates import (
     group_mean,
     join_values,
 )
-from cinelytics.operators.layout import log_partitions, partition_spread, repartition_table
+from cinelytics.operators.layout import log_partitions, partition_spread, repartition_table, spread_by
 from cinelytics.operators.ranking import (
     bucket_end,
     bucket_of_position,
@@ -84,6 +84,7 @@ __all__ = [
     "sample_seeded",
     "sample_threshold",
     "semi_join",
+    "spread_by",
     "top_k",
     "union_all",
 ]

@@ -17,6 +17,15 @@ def repartition_table(df: DataFrame, partitions: int | None = None, *keys: str)
     return df.repartition(int(partitions), *keys)
 
 
+def spread_by(df: DataFrame, *keys: str) -> DataFrame:
+    """Redistribute rows by key over all of the session's shuffle partitions.
+
+    Without a number, Spark merges partitions by their compressed size until about one
+    per core is left, and a task that then groups whole rows needs many times that size.
+    """
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def partition_spread(df: DataFrame, stage: str) -> DataFrame:
     """One row ``(stage, partitions, rows)``: non-empty partitions and total rows.
 

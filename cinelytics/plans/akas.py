@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinelytics.functions import NULL_MARKER
-from cinelytics.operators import hot_keys, salted_lookup, semi_join
+from cinelytics.operators import hot_keys, salted_lookup, semi_join, spread_by
 from cinelytics.operators.skew import SAMPLE_FRACTION
 from cinelytics.sources.schemas import duckdb_decoded_views
 
@@ -68,7 +68,7 @@ def title_name_index(basics: DataFrame, akas: DataFrame) -> DataFrame:
     localized = semi_join(akas.select(F.col("titleId").alias("tconst"), F.col("title").alias("name")), basics, "tconst")
     names = own.unionByName(localized).where(F.col("name") != NULL_MARKER)
     # One shuffle by title serves both the distinct names and the words of each title.
-    words = _with_words(names.repartition("tconst").dropDuplicates())
+    words = _with_words(spread_by(names, "tconst").dropDuplicates())
     index = words.groupBy("tconst", "word").agg(F.count(F.lit(1)).alias("names"))
     titles = index.groupBy("word").agg(F.count(F.lit(1)).alias("titles"))
     sample = basics.sample(SAMPLE_FRACTION, 17).select("tconst", F.col("primaryTitle").alias("name"))

@@ -62,3 +62,11 @@ def test_ranks_read_only_needed_columns(spark, tables):
     # Positions come from rows written before; the ranks' histogram needs the rating alone.
     assert "ReadSchema: struct<averageRating:string>" in plan
     assert "numVotes" not in plan
+
+
+@pytest.mark.parametrize("name", ["title_name_index"])
+def test_grouped_rows_use_all_shuffle_partitions(spark, tables, name):
+    # Spark merges partitions by compressed size unless their number is given.
+    plan = _plan(getattr(jobs, name)(spark, tables))
+    assert "REPARTITION_BY_NUM" in plan
+    assert "REPARTITION_BY_COL" not in plan
