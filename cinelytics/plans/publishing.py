@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cinelytics.operators.iterative import materialize
+from cinelytics.operators.layout import spread_by
 from cinelytics.operators.skew import salted_lookup
 from cinelytics.sources.catalog import Catalog
 from cinelytics.sources.releases import Release
@@ -44,7 +45,7 @@ def mark_orphans(catalog: Catalog, table: str) -> DataFrame:
     """The distinct decoded rows of ``table``, with ``orphan``: whether an id of theirs leads nowhere."""
     lists = {c for c, kind in DUMPS[table].columns if kind == LIST}
     # Equal rows have equal keys, so they are found in the partitions that the next join uses.
-    rows = catalog.table(table).repartition(DUMPS[table].key[0]).dropDuplicates()
+    rows = spread_by(catalog.table(table), DUMPS[table].key[0]).dropDuplicates()
     missing = [F.lit(False)]
     for column, target in LINKS[table].items():
         if column not in lists:
@@ -95,7 +96,9 @@ def publish_catalog(catalog: Catalog, store: str) -> DataFrame:
         total = catalog.raw(table).count()
         report.append((table, total, total - kept - orphaned, orphaned, kept, listed - (left or 0)))
     release.publish()
-    return catalog.spark.createDataFrame(report, REPORT_SCHEMA)
+    columns = [c.split() for c in REPORT_SCHEMA.split(", ")]
+    lines = [F.struct(*[F.lit(v).cast(kind).alias(c) for v, (c, kind) in zip(line, columns)]) for line in report]
+    return catalog.spark.range(1).select(F.inline(F.array(*lines)))
 
 
 def _read(spark: SparkSession, store: str, table: str, orphan: bool) -> DataFrame:

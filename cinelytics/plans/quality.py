@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinelytics.functions import NULL_MARKER, parse_int, parse_rating
-from cinelytics.operators import union_all
+from cinelytics.operators import spread_by, union_all
 from cinelytics.sources import DUMPS
 from cinelytics.sources.schemas import FLAG, RATING, WHOLE, duckdb_decoded_views
 
@@ -63,7 +63,7 @@ def duplicate_key_report(raw_tables: Mapping[str, DataFrame]) -> DataFrame:
         key = list(DUMPS[table].key)
         # One shuffle by key: whole rows group within their key's partition,
         # so both counts below reuse the same partitioning.
-        by_row = df.repartition(*key).groupBy(*[F.col(f"`{c}`") for c in df.columns]).agg(
+        by_row = spread_by(df, *key).groupBy(*[F.col(f"`{c}`") for c in df.columns]).agg(
             F.count(F.lit(1)).alias("c")
         )
         by_key = by_row.groupBy(*key).agg(F.sum("c").alias("c"), F.count(F.lit(1)).alias("d"))
