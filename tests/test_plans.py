@@ -64,7 +64,7 @@ def test_ranks_read_only_needed_columns(spark, tables):
     assert "numVotes" not in plan
 
 
-@pytest.mark.parametrize("name", ["title_name_index", "career_span", "duplicate_key_report"])
+@pytest.mark.parametrize("name", ["title_name_index", "career_span", "duplicate_key_report", "person_filmography"])
 def test_grouped_rows_use_all_shuffle_partitions(spark, tables, name):
     # Spark merges partitions by compressed size unless their number is given.
     plan = _plan(getattr(jobs, name)(spark, tables))
