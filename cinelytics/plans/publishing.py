publish_catalog: shuffle whole rows only once

Symptom: publish_catalog shuffled 693 MB for 0.09 GB of tables.
Evidence: Credits crossed the network three times as whole rows: for a sample that looks for frequent people, for finding copies and for the lookup of people. Crews and people were shuffled again to shorten their lists.
Fix: Only the ids travel to the tables they point to, and those that lead nowhere come back to the rows. List elements are removed where copies were just dropped, before the rows are written.
Effect: at 1 GB of input CPU 1624 -> 1482 s, shuffle 7.31 -> 4.76 GB, spill 0.00 -> 0.00 GB, read 1.95 -> 2.08 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 579 -> 353 MB; at 6 GB of input CPU 5664 -> 5018 s, shuffle 44.42 -> 29.29 GB, spill 0.00 -> 0.00 GB, read 11.81 -> 12.48 GB, longest task 20 -> 24 s, peak JVM execution memory of a task 579 -> 671 MB; with hot keys, at 1 GB of input CPU 1688 -> 1503 s, shuffle 7.24 -> 4.66 GB, spill 0.00 -> 0.00 GB, read 1.92 -> 2.04 GB, longest task 8 -> 16 s, peak JVM execution memory of a task 579 -> 378 MB.

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from cinelytics.operators.iterative import materialize
 from cinelytics.operators.layout import spread_by
-from cinelytics.operators.skew import salted_lookup
+from cinelytics.operators.skew import hot_keys, salted_lookup
 from cinelytics.sources.catalog import Catalog
 from cinelytics.sources.releases import Release
 from cinelytics.sources.schemas import DUMPS, LIST, duckdb_decoded_views
@@ -41,34 +41,66 @@ def _ids(catalog: Catalog, dump: str, name: str) -> DataFrame:
     return catalog.table(dump).select(F.col(DUMPS[dump].key[0]).alias(name)).distinct()
 
 
+def _lists(table: str) -> list[str]:
+    """The lists of ``table`` whose elements point to another dump."""
+    return [c for c, kind in DUMPS[table].columns if kind == LIST and c in LINKS[table]]
+
+
+def _rows(catalog: Catalog, table: str) -> tuple[DataFrame, str]:
+    """The decoded rows of ``table``, and the column by which what is missing from their lists finds them.
+
+    That is the key, if a row without one is an orphan anyway.  No join finds a null key,
+    so the others get a hash of all columns, ``__row``.
+    """
+    rows, key = catalog.table(table), DUMPS[table].key[0]
+    if key in LINKS[table] or not _lists(table):
+        return rows, key
+    return rows.withColumn("__row", F.xxhash64(*rows.columns)), "__row"
+
+
 def mark_orphans(catalog: Catalog, table: str) -> DataFrame:
     """The distinct decoded rows of ``table``, with ``orphan``: whether an id of theirs leads nowhere."""
-    lists = {c for c, kind in DUMPS[table].columns if kind == LIST}
-    # Equal rows have equal keys, so they are found in the partitions that the next join uses.
-    rows = spread_by(catalog.table(table), DUMPS[table].key[0]).dropDuplicates()
-    missing = [F.lit(False)]
-    for column, target in LINKS[table].items():
-        if column not in lists:
-            found = f"__{column}_found"
-            known = _ids(catalog, target, column).withColumn(found, F.lit(True))
-            # A title has a bounded number of rows; a person or a series may have a tenth of all.
-            own_key = column == DUMPS[table].key[0]
-            rows = rows.join(known, column, "left") if own_key else salted_lookup(rows, known, column)
-            missing.append(F.col(found).isNull())
-    return rows.select(*DUMPS[table].column_names, reduce(or_, missing).alias("orphan"))
-
-
-def drop_missing_ids(catalog: Catalog, table: str, rows: DataFrame) -> DataFrame:
-    """``rows`` of ``table`` without the list elements that lead nowhere; the others keep their order."""
-    lists = {c: LINKS[table][c] for c, kind in DUMPS[table].columns if kind == LIST and c in LINKS[table]}
-    (target,) = set(lists.values())
-    # A hash of the whole row: should two rows share it, both lose the same missing ids, as they must.
-    keyed = rows.withColumn("__row", F.xxhash64(*rows.columns))
-    listed = keyed.select("__row", F.explode(F.array_distinct(F.concat(*lists))).alias("id"))
-    missing = listed.select("id").distinct().join(_ids(catalog, target, "id"), "id", "left_anti")
-    gone = salted_lookup(listed, missing, "id", "inner").groupBy("__row").agg(F.collect_set("id").alias("__gone"))
-    kept = {c: F.filter(c, lambda x: ~F.coalesce(F.array_contains("__gone", x), F.lit(False))) for c in lists}
-    return keyed.join(gone, "__row", "left").withColumns(kept).select(*rows.columns)
+    rows, place = _rows(catalog, table)
+    ids = [c for c in LINKS[table] if c not in _lists(table)]
+    # Equal rows have equal ids, so they are found in the partitions that the next join uses.
+    rows = spread_by(rows, *ids or [place]).dropDuplicates()
+    if not ids:
+        return rows.withColumn("orphan", F.lit(False))
+    known = {c: _ids(catalog, LINKS[table][c], c).withColumn(f"__{c}_found", F.lit(True)) for c in ids}
+    missing = reduce(or_, [F.col(f"__{c}_found").isNull() for c in ids])
+    if len(ids) == 1:
+        return rows.join(known[ids[0]], ids, "left").select(*rows.columns, missing.alias("orphan"))
+    # Rows with several ids stay where they are: only the ids are sent to each dump they point to.
+    links = catalog.table(table).select(*ids).dropna()
+    for column in ids:
+        # A title has a bounded number of rows; a person or a series may have a tenth of all.
+        own_key = column == DUMPS[table].key[0]
+        hot = [] if own_key else hot_keys(catalog.table(table), column)
+        links = salted_lookup(links, known[column], column, hot=hot)
+    lost = links.where(missing).select(*ids).distinct().withColumn("__lost", F.lit(True))
+    orphan = reduce(or_, [F.col(c).isNull() for c in ids], F.col("__lost").isNotNull())
+    # Distinct ids are spread evenly: a hash table of them takes less memory than sorting the rows.
+    return rows.join(lost.hint("shuffle_hash"), ids, "left").select(*rows.columns, orphan.alias("orphan"))
+
+
+def drop_missing_ids(catalog: Catalog, table: str, marked: DataFrame) -> DataFrame:
+    """The rows of :func:`mark_orphans`, those to publish without the list elements that lead nowhere.
+
+    The other elements keep their order.  ``removed`` says how many were taken out of a row.
+    """
+    lists = _lists(table)
+    (target,) = {LINKS[table][c] for c in lists}
+    rows, place = _rows(catalog, table)
+    listed = rows.select(place, F.explode(F.array_distinct(F.concat(*lists))).alias("id"))
+    known = _ids(catalog, target, "id").withColumn("__found", F.lit(True))
+    missing = salted_lookup(listed, known, "id").where("__found is null")
+    # Should two rows share a place, both lose the same missing ids, as they must.
+    gone = missing.groupBy(place).agg(F.collect_set("id").alias("__gone"))
+    stays = F.col("orphan") | F.col("__gone").isNull()
+    kept = {c: F.when(stays, F.col(c)).otherwise(F.filter(c, lambda x: ~F.array_contains("__gone", x))) for c in lists}
+    removed = sum((F.size(c) - F.size(kept[c]) for c in lists), F.lit(0))
+    columns = [kept[c].alias(c) if c in lists else F.col(c) for c in DUMPS[table].column_names]
+    return marked.join(gone, place, "left").select(*columns, "orphan", removed.alias("removed"))
 
 
 def publish_catalog(catalog: Catalog, store: str) -> DataFrame:
@@ -83,18 +115,15 @@ def publish_catalog(catalog: Catalog, store: str) -> DataFrame:
     report = []
     for table in DUMPS:
         rows = mark_orphans(catalog, table)
-        lists = [c for c, kind in DUMPS[table].columns if kind == LIST and c in LINKS[table]]
-        elements = sum((F.when(~F.col("orphan"), F.size(c)).otherwise(0) for c in lists), F.lit(0))
-        listed = 0
-        if lists:
-            rows = materialize(rows)
-            listed = rows.agg(F.sum(elements)).first()[0] or 0
-            published, orphans = rows.where("not orphan"), rows.where("orphan")
-            rows = drop_missing_ids(catalog, table, published).unionByName(orphans)
+        removed = 0
+        if _lists(table):
+            rows = materialize(drop_missing_ids(catalog, table, rows))
+            removed = rows.agg(F.sum("removed")).first()[0] or 0
+            rows = rows.drop("removed")
         written = release.write(table, rows, by="orphan")
-        kept, orphaned, left = written.agg(F.count_if(~F.col("orphan")), F.count_if("orphan"), F.sum(elements)).first()
+        kept, orphaned = written.agg(F.count_if(~F.col("orphan")), F.count_if("orphan")).first()
         total = catalog.raw(table).count()
-        report.append((table, total, total - kept - orphaned, orphaned, kept, listed - (left or 0)))
+        report.append((table, total, total - kept - orphaned, orphaned, kept, removed))
     release.publish()
     columns = [c.split() for c in REPORT_SCHEMA.split(", ")]
     lines = [F.struct(*[F.lit(v).cast(kind).alias(c) for v, (c, kind) in zip(line, columns)]) for line in report]

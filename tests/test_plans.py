@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import contextlib
 import io
+import re
 
 import pytest
 
 from cinelytics import jobs
+from cinelytics.plans import publishing
+from cinelytics.sources import Catalog
 
 
 def _plan(df) -> str:
@@ -70,3 +73,13 @@ def test_grouped_rows_use_all_shuffle_partitions(spark, tables, name):
     plan = _plan(getattr(jobs, name)(spark, tables))
     assert "REPARTITION_BY_NUM" in plan
     assert "REPARTITION_BY_COL" not in plan
+
+
+def test_published_credits_are_shuffled_once(spark, tables):
+    # As for tables too large to broadcast.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(publishing.mark_orphans(Catalog(spark, tables), "title_principals"))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert len(re.findall(r"Exchange\nInput .*characters", plan)) == 1

@@ -41,6 +41,16 @@ def test_rows_that_lead_nowhere_are_set_aside(spark, scratch):
     assert publishing.read_orphans(spark, store, "title_crew").first()["directors"] == ["nm3"]
 
 
+def test_people_without_an_id_lose_their_missing_titles_only(spark, scratch):
+    # Made-up people: three have no id, two of them are copies.
+    people = [(None, "A", M, M, "", "tt3,tt1,tt3")] * 2 + [(None, "B", M, M, "", "tt2,tt4"), ("nm1", "C", M, M, "", M)]
+    catalog = write_tables(spark, scratch, TABLES | {"name_basics": people})
+    found = {r["table_name"]: tuple(r)[1:] for r in publishing.publish_catalog(catalog, f"{scratch}/store").collect()}
+    assert found["name_basics"] == (4, 1, 0, 3, 3)
+    published = publishing.read_published(spark, f"{scratch}/store", "name_basics").collect()
+    assert {r["primaryName"]: r["knownForTitles"] for r in published} == {"A": ["tt1"], "B": ["tt2"], "C": []}
+
+
 def test_every_published_id_leads_to_a_published_row(spark, data_root, scratch):
     catalog = Catalog(spark, f"{data_root}/odd")
     assert_same_rows(publishing.publish_catalog(catalog, scratch), publishing.PUBLISH_CATALOG_SQL, f"{data_root}/odd")
