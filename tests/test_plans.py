@@ -75,11 +75,19 @@ def test_grouped_rows_use_all_shuffle_partitions(spark, tables, name):
     assert "REPARTITION_BY_COL" not in plan
 
 
-def test_published_credits_are_shuffled_once(spark, tables):
-    # As for tables too large to broadcast.
+@pytest.fixture
+def large_tables(spark, tables):
+    """Plans as for tables too large to broadcast."""
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        plan = _plan(publishing.mark_orphans(Catalog(spark, tables), "title_principals"))
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    yield tables
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_published_credits_are_shuffled_once(spark, large_tables):
+    plan = _plan(publishing.mark_orphans(Catalog(spark, large_tables), "title_principals"))
     assert len(re.findall(r"Exchange\nInput .*characters", plan)) == 1
+
+
+def test_titles_are_not_shuffled_with_each_credit(spark, large_tables):
+    plan = _plan(jobs.person_filmography(spark, large_tables))
+    assert len(re.findall(r"Exchange\nInput .*primaryTitle", plan)) == 1

@@ -175,13 +175,14 @@ def test_titles_by_hand(spark):
     assert rows(ratings.vote_bands_by_type(basics, rated)) == [("tvEpisode", "5-9", 1, 6.0), ("tvSeries", "10-99", 1, 7.5)]
 
     credits = spark.createDataFrame(
-        [("t1", "n1", "self", '["A \\"B\\"", "A"]'), ("t1", "n1", "actor", '["A"]'), ("t2", "n2", "actor", '{"a": 1}')],
+        [("t1", "n1", "self", '["A \\"B\\"", "A"]'), ("t1", "n1", "actor", '["A"]'), ("t2", "n2", "actor", '{"a": 1}'), ("t2", None, "actor", None), (None, "n1", "self", None)],
         "tconst string, nconst string, category string, characters string",
     )
     crew = spark.createDataFrame([("t1", ["n1", "n1"], None)], "tconst string, directors array<string>, writers array<string>")
     names = spark.createDataFrame([("n1", "One"), ("n1", "One")], "nconst string, primaryName string")
     assert rows(people.person_filmography(credits, crew, names, basics, rated)) == [
         ("n1", "t1", "One", "Été at Sea", "tvSeries", 2001, Decimal("7.5"), ["actor", "director", "self"], ["A", 'A "B"']),
+        ("n1", None, "One", None, None, None, None, ["self"], []),
         ("n2", "t2", None, "At Sea", "tvEpisode", None, Decimal("6.0"), ["actor"], []),
     ]
 
