near_duplicates: sketch many texts at a time

Symptom: Grouping near duplicates took 693 CPU seconds per GB of documents, 500 of them in Python.
Evidence: The step that sketches texts took most of the time. It drew hashes for one text after the other, in dozens of calls on small arrays for each.
Fix: Up to 64 texts now take each round of draws together, within a fixed number of shingles so that memory stays bounded. The sketches are exactly the same.
Effect: at 0.6 GB of input CPU 863 -> 611 s, shuffle 1.44 -> 1.44 GB, spill 0.00 -> 0.00 GB, read 1.72 -> 1.72 GB, longest task 53 -> 27 s, peak JVM execution memory of a task 236 -> 236 MB; at 6 GB of input CPU 6533 -> 4089 s, shuffle 16.30 -> 16.30 GB, spill 0.00 -> 0.00 GB, read 18.26 -> 18.26 GB, longest task 114 -> 78 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 0.6 GB of input CPU 1224 -> 1034 s, shuffle 0.81 -> 0.81 GB, spill 0.00 -> 0.00 GB, read 0.80 -> 0.80 GB, longest task 58 -> 62 s, peak JVM execution memory of a task 202 -> 202 MB.

@@ -32,6 +32,9 @@ from cinelytics.llm.text import few_rows, read_table, stored
 #: Pairs with a similarity of 0.8 miss every band with a probability of about 1e-7.
 BANDS = 40
 BAND_ROWS = 5
+#: Texts, and shingles of theirs, that are sketched together.
+SKETCHED_SETS = 64
+SKETCHED_SHINGLES = 1 << 16
 #: Shingles that a task compares at a time; a larger group is split.
 PART_SHINGLES = 1 << 21
 #: Members of a split group that go to every part, on average.
@@ -70,46 +73,58 @@ def shingle_set(utf8: bytes | None, size: int, hashes: dict[bytes, int]) -> np.n
     return np.unique(runs)
 
 
-def sketch(shingles: np.ndarray, places: int) -> np.ndarray:
-    """Fast similarity sketch of a set that isn't empty: one hash for each place."""
-    smallest = np.full(places, _UNFILLED)
+def sketches(sets: list[np.ndarray], places: int) -> np.ndarray:
+    """Fast similarity sketches of sets that aren't empty: a row for each, with one hash for each place.
+
+    All sets take a round together, and those whose places are filled leave.
+    """
+    smallest = np.full(len(sets) * places, _UNFILLED)
+    shingles = np.concatenate(sets)
+    first = np.repeat(np.arange(len(sets)) * places, [len(s) for s in sets])
     for turn in range(2 * places):
         drawn = _mixed(shingles ^ _mixed(np.array([turn + 1], dtype=np.uint64)))
         if turn < places:
-            place = ((drawn >> np.uint64(32)) * np.uint64(places) >> np.uint64(32)).astype(np.intp)
-            if turn:
-                aimed = smallest[place] == _UNFILLED
-                place, drawn = place[aimed], drawn[aimed]
+            place = first + ((drawn >> np.uint64(32)) * np.uint64(places) >> np.uint64(32)).astype(np.intp)
         else:
-            # In the later rounds all shingles aim at one place, which therefore can't stay empty.
-            place = np.full(len(drawn), turn - places)
-            drawn = drawn[smallest[place] == _UNFILLED]
-            place = place[: len(drawn)]
-        np.minimum.at(smallest, place, drawn)
-        if not (smallest == _UNFILLED).any():
+            # In the later rounds all shingles of a set aim at one place, which therefore can't stay empty.
+            place = first + (turn - places)
+        aimed = smallest[place] == _UNFILLED
+        np.minimum.at(smallest, place[aimed], drawn[aimed])
+        waiting = (smallest.reshape(-1, places) == _UNFILLED).any(axis=1)[first // places]
+        shingles, first = shingles[waiting], first[waiting]
+        if not len(shingles):
             break
-    return smallest
+    return smallest.reshape(-1, places)
+
+
+def band_values(sets: list[np.ndarray]) -> list[np.ndarray | None]:
+    """The values of all bands for each set; an empty set has none."""
+    values: list[np.ndarray | None] = [None] * len(sets)
+    filled = [i for i, s in enumerate(sets) if len(s)]
+    while filled:
+        # A few sets at a time, so that what is derived from them stays small.
+        ends = np.cumsum([len(sets[i]) for i in filled])
+        some = filled[: max(1, np.searchsorted(ends, SKETCHED_SHINGLES, side="right"))]
+        filled = filled[len(some) :]
+        keys = np.arange(BANDS, dtype=np.uint64)
+        rows = sketches([sets[i] for i in some], BANDS * BAND_ROWS).reshape(len(some), BANDS, BAND_ROWS)
+        for k in range(BAND_ROWS):
+            keys = _mixed(keys + rows[:, :, k])
+        for i, key in zip(some, keys.view(np.int64)):
+            values[i] = key
+    return values
 
 
 def _sketches(size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = _WordHashes()
-        numbers = np.arange(BANDS, dtype=np.uint64)
-        for batch in few_rows(batches):
-            counts, sets, bands = [], [], []
-            for text in batch.column("text").to_pylist():
-                shingles = shingle_set(text, size, hashes)
-                counts.append(len(shingles))
-                sets.append(hashlib.blake2b(shingles.tobytes(), digest_size=16).digest())
-                key = numbers
-                if len(shingles):
-                    for column in sketch(shingles, BANDS * BAND_ROWS).reshape(BANDS, BAND_ROWS).T:
-                        key = _mixed(key + column)
-                bands.append(key.view(np.int64) if len(shingles) else None)
+        for batch in few_rows(batches, SKETCHED_SETS):
+            sets = [shingle_set(text, size, hashes) for text in batch.column("text").to_pylist()]
+            digests = [hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets]
             yield pa.RecordBatch.from_arrays(
                 [
-                    batch.column("doc_id"), batch.column("tie"), pa.array(counts, pa.int64()), pa.array(sets, pa.binary()),
-                    pa.array(bands, pa.list_(pa.int64())),
+                    batch.column("doc_id"), batch.column("tie"), pa.array([len(s) for s in sets], pa.int64()),
+                    pa.array(digests, pa.binary()), pa.array(band_values(sets), pa.list_(pa.int64())),
                 ],
                 names=["doc_id", "tie", "n_shingles", "shingles", "bands"],
             )
